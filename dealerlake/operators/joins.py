@@ -1,0 +1,35 @@
+"""Joins to lookup tables, broadcasting only sides whose size has been checked."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup side that is shipped whole to every executor.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has no more than ``max_rows`` rows.
+
+    Reads at most ``max_rows + 1`` rows per partition (an early-stopping limit), never
+    the whole table, and brings only the count to the driver.
+    """
+    return df.select(F.lit(1).alias("_one")).limit(max_rows + 1).count() <= max_rows
+
+
+def bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when its row count is within ``max_rows``.
+
+    Otherwise it is returned unmarked and Spark plans a shuffle join, with adaptive
+    execution splitting skewed keys.
+    """
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
+
+
+def lookup_join(big: DataFrame, small: DataFrame, on: str | Sequence[str] | Column,
+                how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join a large table to a lookup table, broadcasting the lookup side if it is small."""
+    return big.join(bounded(small, max_rows), on, how)
