@@ -17,7 +17,7 @@ def _col(c: Column | str) -> Column:
 def parse_day_month_year(c: Column | str) -> Column:
     """``D.M.YYYY`` / ``DD.MM.YYYY`` text to a date; NULL unless it is a real calendar date."""
     c = _col(c)
-    return F.when(c.rlike(DAY_MONTH_YEAR), F.try_to_date(c, F.lit("d.M.yyyy")))
+    return F.when(c.rlike(DAY_MONTH_YEAR), F.try_to_date(c, "d.M.yyyy"))
 
 
 def parse_clock_seconds(c: Column | str) -> Column:
