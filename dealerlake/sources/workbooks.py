@@ -1,0 +1,298 @@
+"""Spreadsheet workbooks (``.xlsx``) as long tables of cells, and back.
+
+An ``.xlsx`` file is a zip of XML parts. Reading keeps values only (no styles or
+formulas): every non-empty cell becomes a row ``(path, sheet, sheet_idx, row, col, value)``
+with 0-based positions and the sheet's order in the workbook. Files are parsed on the
+executors, one file per task, with a streaming XML parser; everything after cell
+extraction stays in Spark.
+
+Writing streams each group's rows into its own workbook, so no group is held in memory.
+"""
+
+from __future__ import annotations
+
+import io
+import os
+import re
+import uuid
+import zipfile
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from xml.etree import ElementTree as ET
+from xml.sax.saxutils import escape
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from dealerlake.sources.tables import MARKET_CELLS
+
+MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
+
+# Largest number of data rows one worksheet holds (Excel's row limit minus the header).
+MAX_SHEET_ROWS = 1_048_575
+
+_REF = re.compile(r"([A-Z]+)(\d+)")
+# Characters XML 1.0 cannot carry.
+_ILLEGAL_XML = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f]")
+
+
+def column_index(letters: str) -> int:
+    """0-based column index of a column name such as ``A`` or ``AB``."""
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n - 1
+
+
+def column_letters(index: int) -> str:
+    """Column name of a 0-based index."""
+    out = ""
+    index += 1
+    while index:
+        index, rem = divmod(index - 1, 26)
+        out = chr(65 + rem) + out
+    return out
+
+
+# ---------------------------------------------------------------- reading
+
+def _q(tag: str) -> str:
+    return f"{{{MAIN_NS}}}{tag}"
+
+
+def _text_of(elem) -> str:
+    return "".join(t.text or "" for t in elem.iter(_q("t")))
+
+
+def workbook_cells(data: bytes) -> Iterator[tuple[str, int, int, int, str]]:
+    """Non-empty cells of one workbook as ``(sheet, sheet_idx, row, col, value)``."""
+    with zipfile.ZipFile(io.BytesIO(data)) as zf:
+        names = set(zf.namelist())
+        shared: list[str] = []
+        if "xl/sharedStrings.xml" in names:
+            with zf.open("xl/sharedStrings.xml") as fh:
+                for _, el in ET.iterparse(fh):
+                    if el.tag == _q("si"):
+                        shared.append(_text_of(el))
+                        el.clear()
+        rels = {}
+        with zf.open("xl/_rels/workbook.xml.rels") as fh:
+            for rel in ET.parse(fh).getroot():
+                rels[rel.get("Id")] = rel.get("Target")
+        with zf.open("xl/workbook.xml") as fh:
+            sheets = ET.parse(fh).getroot().find(_q("sheets"))
+        for idx, sheet in enumerate(sheets if sheets is not None else []):
+            target = rels.get(sheet.get(f"{{{REL_NS}}}id"), "")
+            part = target.lstrip("/") if target.startswith("/") else "xl/" + target
+            if part not in names:
+                continue
+            name = sheet.get("name")
+            with zf.open(part) as fh:
+                for _, el in ET.iterparse(fh):
+                    if el.tag != _q("c"):
+                        continue
+                    ref = _REF.match(el.get("r", ""))
+                    kind = el.get("t")
+                    if kind == "inlineStr":
+                        is_el = el.find(_q("is"))
+                        value = _text_of(is_el) if is_el is not None else None
+                    else:
+                        v = el.find(_q("v"))
+                        value = v.text if v is not None else None
+                        if value is not None and kind == "s":
+                            value = shared[int(value)]
+                    el.clear()
+                    if ref is None or value is None or value == "":
+                        continue
+                    yield name, idx, int(ref.group(2)) - 1, column_index(ref.group(1)), value
+
+
+def read_workbook_cells(files: DataFrame) -> DataFrame:
+    """Cells of workbooks given as rows of ``(path, content)``; unreadable files give none."""
+
+    def parse(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows = []
+            for path, content in zip(pdf["path"], pdf["content"]):
+                try:
+                    for sheet, idx, r, c, v in workbook_cells(bytes(content)):
+                        rows.append((path, sheet, idx, r, c, v))
+                except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError):
+                    continue
+            yield pd.DataFrame(rows, columns=["path", "sheet", "sheet_idx", "row", "col", "value"])
+
+    return files.select("path", "content").mapInPandas(parse, MARKET_CELLS)
+
+
+def read_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx") -> DataFrame:
+    """Cells of every workbook under ``folder`` (recursively) matching ``glob``.
+
+    Spark's binary-file source skips names starting with ``_`` or ``.``; such files must
+    be renamed or passed through :func:`read_workbook_cells` by the caller.
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+             .option("recursiveFileLookup", "true").load(folder))
+    return read_workbook_cells(files)
+
+
+# ---------------------------------------------------------------- writing
+
+_CONTENT_TYPES = (
+    '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+    '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
+    '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
+    '<Default Extension="xml" ContentType="application/xml"/>'
+    '<Override PartName="/xl/workbook.xml" '
+    'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.sheet.main+xml"/>'
+    '{sheets}</Types>')
+_SHEET_TYPE = ('<Override PartName="/xl/worksheets/sheet{n}.xml" '
+               'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/>')
+_ROOT_RELS = (
+    '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+    f'<Relationships xmlns="{PKG_REL_NS}">'
+    '<Relationship Id="rId1" Type="http://schemas.openxmlformats.org/officeDocument/2006/'
+    'relationships/officeDocument" Target="xl/workbook.xml"/></Relationships>')
+
+
+def _cell_xml(ref: str, value) -> str:
+    if value is None or (isinstance(value, float) and value != value):
+        return ""
+    if isinstance(value, (bool, np.bool_)):
+        return f'<c r="{ref}" t="b"><v>{int(value)}</v></c>'
+    if isinstance(value, (int, np.integer)):
+        return f'<c r="{ref}"><v>{int(value)}</v></c>'
+    if isinstance(value, (float, np.floating)):
+        return f'<c r="{ref}"><v>{float(value)!r}</v></c>'
+    text = _ILLEGAL_XML.sub("", str(value))
+    if text == "":
+        return ""
+    return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(text)}</t></is></c>'
+
+
+class WorkbookWriter:
+    """Streams rows into an ``.xlsx`` file, starting a new sheet every ``MAX_SHEET_ROWS``."""
+
+    def __init__(self, target, header: Sequence[str], sheet_name: str = "dane"):
+        self._zf = zipfile.ZipFile(target, "w", compression=zipfile.ZIP_DEFLATED)
+        self._header = list(header)
+        self._base = sheet_name
+        self._sheets: list[str] = []
+        self._fh = None
+        self._row = 0
+        self.rows = 0
+        self._new_sheet()
+
+    def _new_sheet(self) -> None:
+        self._close_sheet()
+        n = len(self._sheets) + 1
+        self._sheets.append(self._base if n == 1 else f"{self._base} {n}")
+        self._fh = self._zf.open(f"xl/worksheets/sheet{n}.xml", "w")
+        self._fh.write(('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+                        f'<worksheet xmlns="{MAIN_NS}"><sheetData>').encode())
+        self._row = 0
+        self._write(self._header)
+
+    def _write(self, values: Sequence) -> None:
+        self._row += 1
+        cells = "".join(_cell_xml(f"{column_letters(i)}{self._row}", v)
+                        for i, v in enumerate(values))
+        self._fh.write(f'<row r="{self._row}">{cells}</row>'.encode())
+
+    def append(self, values: Sequence) -> None:
+        if self._row > MAX_SHEET_ROWS:
+            self._new_sheet()
+        self._write(values)
+        self.rows += 1
+
+    def _close_sheet(self) -> None:
+        if self._fh is not None:
+            self._fh.write(b"</sheetData></worksheet>")
+            self._fh.close()
+            self._fh = None
+
+    def close(self) -> None:
+        self._close_sheet()
+        n = len(self._sheets)
+        self._zf.writestr("[Content_Types].xml", _CONTENT_TYPES.format(
+            sheets="".join(_SHEET_TYPE.format(n=i) for i in range(1, n + 1))))
+        self._zf.writestr("_rels/.rels", _ROOT_RELS)
+        sheets = "".join(f'<sheet name="{escape(s)}" sheetId="{i}" r:id="rId{i}"/>'
+                         for i, s in enumerate(self._sheets, 1))
+        self._zf.writestr("xl/workbook.xml", (
+            '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+            f'<workbook xmlns="{MAIN_NS}" xmlns:r="{REL_NS}"><sheets>{sheets}</sheets></workbook>'))
+        rels = "".join(
+            f'<Relationship Id="rId{i}" Type="{REL_NS}/worksheet" Target="worksheets/sheet{i}.xml"/>'
+            for i in range(1, n + 1))
+        self._zf.writestr("xl/_rels/workbook.xml.rels", (
+            '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+            f'<Relationships xmlns="{PKG_REL_NS}">{rels}</Relationships>'))
+        self._zf.close()
+
+
+EXPORT_RESULT = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("rows", T.LongType()),
+    T.StructField("bytes", T.LongType()),
+])
+
+
+def export_workbooks(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
+                     out_dir: str, name: Callable[..., str],
+                     order: Sequence[str] = (), groups: DataFrame | None = None) -> DataFrame:
+    """Write one workbook per group of ``keys`` into ``out_dir``; return what was written.
+
+    ``name(*key_values)`` gives each file's name. Rows are clustered by the keys and
+    streamed into the workbook in ``order``; a group never has to fit in memory. When
+    ``groups`` (a table of key values) is given, groups without rows still get a
+    header-only workbook. A retried task rewrites the same names, so the export can be
+    rerun safely. ``out_dir`` must be reachable from every executor.
+    """
+    keys, columns = list(keys), list(columns)
+    data = df.select(*keys, *[F.col(c).alias(f"_v{i}") for i, c in enumerate(columns)],
+                     F.lit(False).alias("_empty"))
+    if groups is not None:
+        filler = groups.select(*keys).distinct().join(df.select(*keys).distinct(), keys,
+                                                      "left_anti")
+        filler = filler.select(*keys, *[F.lit(None).cast(df.schema[c].dataType).alias(f"_v{i}")
+                                        for i, c in enumerate(columns)],
+                               F.lit(True).alias("_empty"))
+        data = data.unionByName(filler)
+    sort_cols = keys + [f"_v{columns.index(c)}" for c in order]
+    data = data.repartition(*keys).sortWithinPartitions(*sort_cols)
+
+    def write(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        os.makedirs(out_dir, exist_ok=True)
+        current, writer, tmp, final = None, None, None, None
+        done = []
+
+        def finish():
+            writer.close()
+            os.replace(tmp, final)
+            done.append((os.path.basename(final), writer.rows, os.path.getsize(final)))
+
+        for pdf in batches:
+            key_frame = pdf[keys].astype(object).where(pdf[keys].notna(), None)
+            values = pdf[[f"_v{i}" for i in range(len(columns))]].astype(object)
+            values = values.where(values.notna(), None)
+            for kv, row, empty in zip(key_frame.itertuples(index=False, name=None),
+                                      values.itertuples(index=False, name=None),
+                                      pdf["_empty"]):
+                if kv != current:
+                    if writer is not None:
+                        finish()
+                    current = kv
+                    final = os.path.join(out_dir, name(*kv))
+                    tmp = f"{final}.{uuid.uuid4().hex}.tmp"
+                    writer = WorkbookWriter(tmp, columns)
+                if not empty:
+                    writer.append(row)
+        if writer is not None:
+            finish()
+        yield pd.DataFrame(done, columns=["file_name", "rows", "bytes"])
+
+    return data.mapInPandas(write, EXPORT_RESULT)
