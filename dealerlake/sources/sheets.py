@@ -1,0 +1,29 @@
+"""Named-column tables read from long cell tables of spreadsheets."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def read_sheet_table(cells: DataFrame, header_row: int, columns: Sequence[str],
+                     sheet: str | None = None) -> DataFrame:
+    """Rows below ``header_row`` as named columns, taken from the header's labels.
+
+    ``cells`` is a long table ``(path, sheet, sheet_idx, row, col, value)``. The header
+    row gives each column index its label; only the listed labels are kept. The sheet is
+    the one named ``sheet``, else the first sheet of each workbook. Output: ``path``,
+    ``row`` (0-based sheet row) and one string column per label.
+    """
+    if sheet is not None:
+        picked = cells.where(F.col("sheet") == F.lit(sheet))
+    else:
+        first = cells.groupBy("path").agg(F.min("sheet_idx").alias("sheet_idx"))
+        picked = cells.join(first, ["path", "sheet_idx"], "left_semi")
+    header = (picked.where((F.col("row") == header_row) & F.col("value").isin(list(columns)))
+              .select("path", "col", F.col("value").alias("label")))
+    body = picked.where(F.col("row") > header_row).join(header, ["path", "col"], "inner")
+    return (body.groupBy("path", "row").pivot("label", list(columns))
+            .agg(F.first("value")))

@@ -22,6 +22,7 @@ from xml.sax.saxutils import escape
 
 import numpy as np
 import pandas as pd
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -234,6 +235,14 @@ class WorkbookWriter:
         self._zf.close()
 
 
+def _filesystem(uri: str):
+    """A pyarrow file system and path for a local path or a URI (``file:``, ``s3://``...)."""
+    if "://" not in uri:
+        uri = uri[len("file:"):] if uri.startswith("file:") else uri
+        return pafs.LocalFileSystem(), os.path.abspath(uri)
+    return pafs.FileSystem.from_uri(uri)
+
+
 EXPORT_RESULT = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("rows", T.LongType()),
@@ -266,14 +275,16 @@ def export_workbooks(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
     data = data.repartition(*keys).sortWithinPartitions(*sort_cols)
 
     def write(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.makedirs(out_dir, exist_ok=True)
-        current, writer, tmp, final = None, None, None, None
+        fs, base = _filesystem(out_dir)
+        fs.create_dir(base, recursive=True)
+        current, writer, stream, tmp, final = None, None, None, None, None
         done = []
 
         def finish():
             writer.close()
-            os.replace(tmp, final)
-            done.append((os.path.basename(final), writer.rows, os.path.getsize(final)))
+            stream.close()
+            fs.move(tmp, final)
+            done.append((final.rsplit("/", 1)[-1], writer.rows, fs.get_file_info(final).size))
 
         for pdf in batches:
             key_frame = pdf[keys].astype(object).where(pdf[keys].notna(), None)
@@ -286,9 +297,10 @@ def export_workbooks(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
                     if writer is not None:
                         finish()
                     current = kv
-                    final = os.path.join(out_dir, name(*kv))
+                    final = f"{base}/{name(*kv)}"
                     tmp = f"{final}.{uuid.uuid4().hex}.tmp"
-                    writer = WorkbookWriter(tmp, columns)
+                    stream = fs.open_output_stream(tmp)
+                    writer = WorkbookWriter(stream, columns)
                 if not empty:
                     writer.append(row)
         if writer is not None:
