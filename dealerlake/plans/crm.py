@@ -511,3 +511,11 @@ FROM counts ORDER BY rank, login
 """
 
 EVENTS_MERGE_SQL = CURRENT_EVENTS_SQL
+
+EVENT_COUNTS_ALL_DATES_SQL = f"""
+WITH cur AS ({CURRENT_EVENTS_SQL})
+SELECT lower(employees_collection) AS employees_collection, lower(event_type_id) AS event_type_id,
+       count(*) AS event_count
+FROM cur WHERE client_id IN (SELECT client_id FROM crm_clients) AND event_type_id IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -481,3 +481,10 @@ SELECT CAST(pos - n - 1 AS INTEGER), "user", category, start_date, start_seconds
        duration_seconds FROM o WHERE pos > n - 5
 ORDER BY 1
 """
+
+USER_CATEGORY_HOURS_SQL = f"""
+WITH e AS ({PARSED_ENTRIES_SQL})
+SELECT "user", category, coalesce(sum(duration_seconds), 0) / 3600.0 AS hours,
+       count(duration_seconds) AS entries
+FROM e WHERE "user" IS NOT NULL AND category IS NOT NULL GROUP BY 1, 2
+"""

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dealerlake.session import ensure_importable
 from dealerlake.sources.tables import MARKET_CELLS
 
 MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -126,6 +127,7 @@ def read_workbook_cells(files: DataFrame) -> DataFrame:
                     continue
             yield pd.DataFrame(rows, columns=["path", "sheet", "sheet_idx", "row", "col", "value"])
 
+    ensure_importable(files.sparkSession)
     return files.select("path", "content").mapInPandas(parse, MARKET_CELLS)
 
 
@@ -307,4 +309,5 @@ def export_workbooks(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
             finish()
         yield pd.DataFrame(done, columns=["file_name", "rows", "bytes"])
 
+    ensure_importable(df.sparkSession)
     return data.mapInPandas(write, EXPORT_RESULT)
