@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from dealerlake.functions.text import first_match, replace_literals, rest_of_line
 from dealerlake.operators.joins import bounded
 from dealerlake.sources.mail import extract_attachments, select_report_messages
+from dealerlake.sources.sheets import read_sheet_table
 from dealerlake.sources.tables import read_table
 
 HIGH_VALUE_THRESHOLD = 1_000_000
@@ -36,6 +37,11 @@ TAX_ID_PATTERN = r"(?s)\d{3}.\d{3}.\d{2}.\d{2}"
 DIGIT_RUN = r"\d+"
 POSTAL_CODE_PATTERN = r"\d{2}-\d{3}"
 
+# Columns read from the tender sheet: its header labels (on the ninth row) and our names.
+SHEET_HEADER_ROW = 8
+SHEET_COLUMNS = (("Data dodania", "added_on"), ("Przedmiot", "subject"),
+                 ("Organizator", "organizer"), ("Wartość przetargu", "value"), ("Wynik", "result"))
+
 REPORT_COLUMNS = ["report_date", "message_id", "sheet_row", "subject", "organizer",
                   "high_value", "tax_id", "postal_code", "winner_region", "winner_city",
                   "winner_name", "result"]
@@ -47,6 +53,20 @@ def above(c: str, threshold: float):
     return F.when(~F.isnan(v) & (v > F.lit(threshold)), v)
 
 
+def read_tender_sheets(cells: DataFrame) -> DataFrame:
+    """Tender rows of attachment sheets given as a long cell table.
+
+    The header sits on the ninth row; only the five report columns are kept and renamed.
+    Output: ``path``, ``sheet_row`` and ``added_on``, ``subject``, ``organizer``, ``value``
+    (a number) and ``result``.
+    """
+    labels = [label for label, _ in SHEET_COLUMNS]
+    table = read_sheet_table(cells, SHEET_HEADER_ROW, labels)
+    out = table.select("path", F.col("row").alias("sheet_row"),
+                       *[F.col(f"`{label}`").alias(name) for label, name in SHEET_COLUMNS])
+    return out.withColumn("value", F.col("value").try_cast("double"))
+
+
 def notice_fields(rows: DataFrame, threshold: float = HIGH_VALUE_THRESHOLD) -> DataFrame:
     """Add the extracted winner fields and the masked high value to tender sheet rows.
 

@@ -173,7 +173,10 @@ def _cell_xml(ref: str, value) -> str:
     text = _ILLEGAL_XML.sub("", str(value))
     if text == "":
         return ""
-    return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(text)}</t></is></c>'
+    # A carriage return is written as a character reference: XML readers turn a raw
+    # "\r\n" into "\n", which would change the text.
+    body = escape(text).replace("\r", "&#13;")
+    return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{body}</t></is></c>'
 
 
 class WorkbookWriter:
@@ -311,3 +314,107 @@ def export_workbooks(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
 
     ensure_importable(df.sparkSession)
     return data.mapInPandas(write, EXPORT_RESULT)
+
+
+class CellWorkbookWriter:
+    """Streams a long cell table, sorted by sheet, row and column, into an ``.xlsx``."""
+
+    def __init__(self, target):
+        self._zf = zipfile.ZipFile(target, "w", compression=zipfile.ZIP_DEFLATED)
+        self._sheets: list[str] = []
+        self._fh = None
+        self._row = None
+        self._cells: list[str] = []
+
+    def _flush_row(self) -> None:
+        if self._row is not None:
+            self._fh.write(f'<row r="{self._row + 1}">{"".join(self._cells)}</row>'.encode())
+        self._row, self._cells = None, []
+
+    def _close_sheet(self) -> None:
+        if self._fh is not None:
+            self._flush_row()
+            self._fh.write(b"</sheetData></worksheet>")
+            self._fh.close()
+            self._fh = None
+
+    def start_sheet(self, name: str) -> None:
+        self._close_sheet()
+        self._sheets.append(name)
+        n = len(self._sheets)
+        self._fh = self._zf.open(f"xl/worksheets/sheet{n}.xml", "w")
+        self._fh.write(('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+                        f'<worksheet xmlns="{MAIN_NS}"><sheetData>').encode())
+
+    def cell(self, row: int, col: int, value) -> None:
+        if row != self._row:
+            self._flush_row()
+            self._row = row
+        self._cells.append(_cell_xml(f"{column_letters(col)}{row + 1}", value))
+
+    def close(self) -> None:
+        self._close_sheet()
+        n = len(self._sheets)
+        self._zf.writestr("[Content_Types].xml", _CONTENT_TYPES.format(
+            sheets="".join(_SHEET_TYPE.format(n=i) for i in range(1, n + 1))))
+        self._zf.writestr("_rels/.rels", _ROOT_RELS)
+        sheets = "".join(f'<sheet name="{escape(s)}" sheetId="{i}" r:id="rId{i}"/>'
+                         for i, s in enumerate(self._sheets, 1))
+        self._zf.writestr("xl/workbook.xml", (
+            '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+            f'<workbook xmlns="{MAIN_NS}" xmlns:r="{REL_NS}"><sheets>{sheets}</sheets></workbook>'))
+        rels = "".join(
+            f'<Relationship Id="rId{i}" Type="{REL_NS}/worksheet" Target="worksheets/sheet{i}.xml"/>'
+            for i in range(1, n + 1))
+        self._zf.writestr("xl/_rels/workbook.xml.rels", (
+            '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+            f'<Relationships xmlns="{PKG_REL_NS}">{rels}</Relationships>'))
+        self._zf.close()
+
+
+def export_cell_workbooks(cells: DataFrame, out_dir: str,
+                          name: Callable[[str], str]) -> DataFrame:
+    """Write a long cell table ``(path, sheet, sheet_idx, row, col, value)`` back to one
+    workbook per ``path``, named ``name(path)``, in ``out_dir``; sheets keep their order.
+
+    Cells are clustered by path and sorted by position, then streamed into each file, so
+    no workbook is held in memory. Returns one row per file written.
+    """
+    data = (cells.select("path", "sheet", "sheet_idx", "row", "col", "value")
+            .repartition("path").sortWithinPartitions("path", "sheet_idx", "row", "col"))
+
+    def write(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        fs, base = _filesystem(out_dir)
+        fs.create_dir(base, recursive=True)
+        state = {"path": None, "sheet": None, "writer": None, "stream": None, "tmp": None,
+                 "final": None, "rows": 0}
+        done = []
+
+        def finish():
+            state["writer"].close()
+            state["stream"].close()
+            fs.move(state["tmp"], state["final"])
+            done.append((state["final"].rsplit("/", 1)[-1], state["rows"],
+                         fs.get_file_info(state["final"]).size))
+
+        for pdf in batches:
+            for path, sheet, idx, r, c, v in pdf.itertuples(index=False, name=None):
+                if path != state["path"]:
+                    if state["writer"] is not None:
+                        finish()
+                    final = f"{base}/{name(path)}"
+                    tmp = f"{final}.{uuid.uuid4().hex}.tmp"
+                    stream = fs.open_output_stream(tmp)
+                    state.update(path=path, sheet=None, writer=CellWorkbookWriter(stream),
+                                 stream=stream, tmp=tmp, final=final, rows=0)
+                if idx != state["sheet"]:
+                    state["writer"].start_sheet(sheet)
+                    state["sheet"] = idx
+                state["writer"].cell(int(r), int(c), v)
+                state["rows"] += 1
+        if state["writer"] is not None:
+            finish()
+        yield pd.DataFrame(done, columns=["file_name", "rows", "bytes"])
+
+    ensure_importable(cells.sparkSession)
+    return data.mapInPandas(write, EXPORT_RESULT)
