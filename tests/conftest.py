@@ -11,6 +11,14 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+def table_folders():
+    """The table folders the report comparisons run on: sf0.01 and, when present, the
+    small copy with nulls, repeated rows and repeated keys."""
+    root = data_root()
+    names = ["sf0.01"] + (["odd"] if os.path.isdir(os.path.join(root, "odd")) else [])
+    return [os.path.join(root, n) for n in names]
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="dealerlake-tests-")
@@ -25,11 +33,6 @@ def sf001():
     return os.path.join(data_root(), "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def sf0001():
-    return os.path.join(data_root(), "sf0.001")
-
-
 @pytest.fixture
 def scratch_dir():
     return tempfile.mkdtemp(prefix="dealerlake-run-")
