@@ -1,0 +1,47 @@
+import os
+
+from pyspark.sql import functions as F
+
+from dealerlake.sources.sheets import read_sheet_table
+from dealerlake.sources.tables import MARKET_CELLS
+from dealerlake.sources.workbooks import (column_index, column_letters, export_cell_workbooks,
+                                          export_workbooks, read_workbooks)
+
+
+def test_column_names_round_trip():
+    for i in (0, 25, 26, 27, 51, 52, 701, 702, 16383):
+        assert column_index(column_letters(i)) == i
+    assert column_letters(0) == "A" and column_letters(27) == "AB"
+
+
+def test_cells_round_trip_through_workbooks(spark, scratch_dir):
+    # Made-up cells: Polish letters, markup characters, line ends, far columns, two sheets.
+    cells = [("a", "Spis treści", 0, 0, 0, "Zażółć <gęślą> & \"jaźń\""),
+             ("a", "Spis treści", 0, 5, 60, "line\r\nnext\nthird"),
+             ("a", "06", 1, 0, 0, " 3.0"), ("a", "06", 1, 2, 47, "x"),
+             ("b", "dane", 0, 1, 1, "-")]
+    df = spark.createDataFrame(cells, MARKET_CELLS)
+    written = export_cell_workbooks(df, scratch_dir, lambda p: f"{p}.xlsx").collect()
+    assert sorted((r.file_name, r.rows) for r in written) == [("a.xlsx", 4), ("b.xlsx", 1)]
+    back = read_workbooks(spark, scratch_dir).withColumn(
+        "path", F.regexp_extract("path", r"([^/]+)\.xlsx$", 1))
+    assert sorted(map(tuple, back.collect())) == sorted(cells)
+
+
+def test_unreadable_files_give_no_cells(spark, scratch_dir):
+    with open(os.path.join(scratch_dir, "broken.xlsx"), "wb") as fh:
+        fh.write(b"not a zip")
+    assert read_workbooks(spark, scratch_dir).count() == 0
+
+
+def test_grouped_export_and_sheet_table(spark, scratch_dir):
+    df = spark.createDataFrame([("k1", 2, "b"), ("k1", 1, "a"), ("k2", 3, None)],
+                               "k string, n int, s string")
+    out = export_workbooks(df, ["k"], ["n", "s"], scratch_dir, lambda k: f"{k}.xlsx",
+                           order=["n"]).collect()
+    assert sorted((r.file_name, r.rows) for r in out) == [("k1.xlsx", 2), ("k2.xlsx", 1)]
+    cells = read_workbooks(spark, scratch_dir)
+    table = read_sheet_table(cells, 0, ["n", "s"]).withColumn(
+        "path", F.regexp_extract("path", r"([^/]+)\.xlsx$", 1))
+    assert sorted(map(tuple, table.collect())) == [
+        ("k1", 1, "1", "a"), ("k1", 2, "2", "b"), ("k2", 1, "3", None)]
