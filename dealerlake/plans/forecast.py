@@ -19,8 +19,8 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dealerlake.operators.materialize import materialize
 from dealerlake.plans.market import clean_job
-from dealerlake.session import shared_dir
 
 CODED_FEATURES = ("region", "type", "section")
 FEATURE_COLUMNS = ["year", "month", "region_code", "type_code", "section_code"]
@@ -129,15 +129,13 @@ class ForecastRun:
 
     def __init__(self, clean: DataFrame, trees: int = TREES, seed: int = SEED):
         spark = clean.sparkSession
-        shared_dir(spark)
-        # The clean table feeds the codes, the split, training and the grid: checkpoint it
-        # to the shared folder once, which also cuts its long lineage.
-        # Spread it over the session's shuffle partitions first, so tree training (which
-        # works per partition) uses every executor.
+        # The clean rows feed the codes, the split, training and the grid: write them once
+        # to the shared folder, spread over the session's shuffle partitions so that tree
+        # training (which works per partition) uses every executor.
         parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self.clean = (modelling_rows(clean).repartition(parts, "path", "row", "col")
-                      .checkpoint(eager=True))
-        self.codes = label_encoding(clean).checkpoint(eager=True)
+        self.clean = materialize(modelling_rows(clean).repartition(parts, "path", "row", "col"),
+                                 "forecast-rows")
+        self.codes = materialize(label_encoding(self.clean), "forecast-codes")
         rows = encode(self.clean, self.codes).withColumn("is_test", split_flag(seed))
         self.train = rows.where(~F.col("is_test"))
         self.test = rows.where(F.col("is_test"))

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from dealerlake.functions.numeric import parse_decimal_text
 from dealerlake.operators.joins import bounded
+from dealerlake.operators.materialize import materialize
 from dealerlake.operators.ranking import top_per_group
 from dealerlake.sources.tables import read_table
 
@@ -132,72 +133,101 @@ def month_sheets(catalog: DataFrame, cells: DataFrame) -> DataFrame:
         "path", "sheet", "sheet_idx")
 
 
-# ---------------------------------------------------------------- 3. brand rows
+# ---------------------------------------------------------------- 3. sheet summary
 
-def marker_rows(sheets: DataFrame, cells: DataFrame, marker: str = BRAND_MARKER) -> DataFrame:
-    """Per chosen sheet and block anchor, the first row whose anchor cell holds the marker.
+REGION_ROWS = tuple(range(FIRST_REGION_ROW, LAST_REGION_ROW + 1))
+ANCHORS = tuple(a for a, _ in BLOCKS)
+VALUE_COLS = tuple(c for _, cs in BLOCKS for c in cs)
+
+
+def sheet_summary(sheets: DataFrame, cells: DataFrame, marker: str = BRAND_MARKER) -> DataFrame:
+    """One row per chosen sheet with its layout labels, found in a single aggregation.
 
-    The match ignores case and all white space; ``marker_row`` is NULL when no row has it.
+    Columns: ``marker_rows`` (per block, the first row whose anchor cell holds the brand
+    marker, ignoring case and white space), ``types`` (per block, the anchor cell of row 0)
+    and ``regions`` (column 0 of the region rows). Every aggregate is a fixed-size min/max,
+    so Spark combines map-side and even a huge sheet never gathers its cells in one place.
     """
-    anchors = [a for a, _ in BLOCKS]
     squeezed = F.lower(F.regexp_replace("value", r"(?U)\s+", ""))
-    hits = (cells.where(F.col("col").isin(anchors) & squeezed.contains(marker.lower()))
-            .join(sheets.select("path", "sheet_idx"), ["path", "sheet_idx"], "left_semi")
-            .groupBy("path", "sheet_idx", F.col("col").alias("anchor_col"))
-            .agg(F.min("row").alias("marker_row")))
-    grid = sheets.select("path", "sheet_idx",
-                         F.explode(F.array(*[F.lit(a) for a in anchors])).alias("anchor_col"))
-    return grid.join(hits, ["path", "sheet_idx", "anchor_col"], "left").select(
-        "path", "sheet_idx", "anchor_col", "marker_row")
+    hit = squeezed.contains(marker.lower())
+    c, r = F.col("col"), F.col("row")
+    picked = (cells.where(c.isin(list(ANCHORS)))
+              .join(sheets.select("path", "sheet_idx"), ["path", "sheet_idx"], "left_semi"))
+    aggs = ([F.min(F.when((c == a) & hit, r)).alias(f"_m{a}") for a in ANCHORS]
+            + [F.max(F.when((c == a) & (r == TYPE_ROW), F.col("value"))).alias(f"_t{a}")
+               for a in ANCHORS]
+            + [F.max(F.when((c == REGION_COL) & (r == k), F.col("value"))).alias(f"_r{k}")
+               for k in REGION_ROWS])
+    found = picked.groupBy("path", "sheet_idx").agg(*aggs)
+    out = sheets.select("path", "sheet_idx").join(found, ["path", "sheet_idx"], "left")
+    return out.select(
+        "path", "sheet_idx",
+        F.array(*[F.col(f"_m{a}") for a in ANCHORS]).alias("marker_rows"),
+        F.array(*[F.col(f"_t{a}") for a in ANCHORS]).alias("types"),
+        F.array(*[F.col(f"_r{k}") for k in REGION_ROWS]).alias("regions"))
+
+
+def marker_rows(sheets: DataFrame, cells: DataFrame, marker: str = BRAND_MARKER) -> DataFrame:
+    """Per chosen sheet and block anchor, the first row whose anchor cell holds the marker
+    (ignoring case and all white space); NULL when no row has it."""
+    summary = sheet_summary(sheets, cells, marker)
+    anchors = F.array(*[F.lit(a) for a in ANCHORS])
+    return summary.select("path", "sheet_idx", F.posexplode(anchors).alias("_b", "anchor_col"),
+                          "marker_rows").select(
+        "path", "sheet_idx", "anchor_col",
+        F.element_at("marker_rows", F.col("_b") + 1).alias("marker_row"))
 
 
 # ---------------------------------------------------------------- 4. unpivot
 
+def _used_blocks(marker_array: Column) -> Column:
+    """Number of leading blocks that have a brand row (a gap ends the used blocks)."""
+    gaps = F.array_position(F.transform(marker_array, lambda m: m.isNull()), F.lit(True))
+    return F.when(gaps == 0, F.lit(len(BLOCKS))).otherwise(gaps - 1)
+
+
 def market_history(catalog: DataFrame, cells: DataFrame,
                    marker: str = BRAND_MARKER) -> DataFrame:
     """One fact row per used block, value column and region row of each loaded sheet.
 
-    A block is used only when it and every block to its left have a brand row. Type,
-    size class, region, quantity and brand count are looked up by position with
-    equi-joins on ``(path, sheet_idx, row, col)``; a missing cell gives NULL.
+    A block is used only when it and every block to its left have a brand row. The cells
+    are read in two aggregations: one per sheet (layout labels and brand rows), one per
+    value column (size class, brand count and the sixteen region-row values as fixed
+    columns). The grid of expected columns drives the output, so a missing cell gives NULL.
     """
-    spark = cells.sparkSession
     sheets = month_sheets(catalog, cells)
-    markers = marker_rows(sheets, cells, marker)
-    anchors = spark.createDataFrame([(i, a) for i, (a, _) in enumerate(BLOCKS)],
-                                    "block_no int, anchor_col int")
-    blocks = markers.join(F.broadcast(anchors), "anchor_col")
-    first_gap = (blocks.where(F.col("marker_row").isNull()).groupBy("path", "sheet_idx")
-                 .agg(F.min("block_no").alias("first_gap")))
-    used = (blocks.join(first_gap, ["path", "sheet_idx"], "left")
-            .where(F.col("block_no") < F.coalesce("first_gap", F.lit(len(BLOCKS))))
-            .drop("first_gap"))
+    summary = sheet_summary(sheets, cells, marker)
     period = catalog.select("path", F.col("year").cast("int").alias("year"),
                             F.col("month").cast("int").alias("month"))
-    cols = used.join(F.broadcast(_layout(spark)), ["block_no", "anchor_col"]).join(
-        period, "path")
-
-    c = cells.select("path", "sheet_idx", "row", "col", "value")
-    type_cells = c.where(F.col("row") == TYPE_ROW).select(
-        "path", "sheet_idx", F.col("col").alias("anchor_col"), F.col("value").alias("type"))
-    section_cells = c.where(F.col("row") == SECTION_ROW).select(
-        "path", "sheet_idx", "col", F.col("value").alias("section"))
-    brand_cells = c.select("path", "sheet_idx", F.col("row").alias("marker_row"), "col",
-                           F.col("value").alias("brand_text"))
-    cols = (cols.join(type_cells, ["path", "sheet_idx", "anchor_col"], "left")
-            .join(section_cells, ["path", "sheet_idx", "col"], "left")
-            .join(brand_cells, ["path", "sheet_idx", "marker_row", "col"], "left"))
-
-    grid = cols.withColumn("row", F.explode(F.sequence(F.lit(FIRST_REGION_ROW),
-                                                       F.lit(LAST_REGION_ROW))))
-    in_rows = F.col("row").between(FIRST_REGION_ROW, LAST_REGION_ROW)
-    region_cells = c.where((F.col("col") == REGION_COL) & in_rows).select(
-        "path", "sheet_idx", "row", F.col("value").alias("region"))
-    value_cols = [v for _, vs in BLOCKS for v in vs]
-    value_cells = c.where(in_rows & F.col("col").isin(value_cols)).select(
-        "path", "sheet_idx", "row", "col", F.col("value").alias("quantity_text"))
-    out = (grid.join(region_cells, ["path", "sheet_idx", "row"], "left")
-           .join(value_cells, ["path", "sheet_idx", "row", "col"], "left"))
+    layout = F.array(*[F.struct(F.lit(i).alias("block_no"), F.lit(a).alias("anchor_col"),
+                                F.lit(v).alias("col"))
+                       for i, (a, vs) in enumerate(BLOCKS) for v in vs])
+    cols = (summary.withColumn("_used", _used_blocks(F.col("marker_rows")))
+            .select("path", "sheet_idx", "types", "regions", "marker_rows",
+                    F.explode(F.filter(layout, lambda e: e["block_no"] < F.col("_used")))
+                    .alias("b"))
+            .select("path", "sheet_idx", "regions", F.col("b.col").alias("col"),
+                    F.element_at("types", F.col("b.block_no") + 1).alias("type"),
+                    F.element_at("marker_rows", F.col("b.block_no") + 1).alias("marker_row"))
+            .join(period, "path"))
+
+    r = F.col("row")
+    wanted = (cells.select("path", "sheet_idx", "row", "col", "value")
+              .where(F.col("col").isin(list(VALUE_COLS)))
+              .join(cols.select("path", "sheet_idx", "col", "marker_row"),
+                    ["path", "sheet_idx", "col"], "inner")
+              .where((r == SECTION_ROW) | r.between(FIRST_REGION_ROW, LAST_REGION_ROW)
+                     | (r == F.col("marker_row"))))
+    per_col = wanted.groupBy("path", "sheet_idx", "col").agg(
+        F.max(F.when(r == SECTION_ROW, F.col("value"))).alias("section"),
+        F.max(F.when(r == F.col("marker_row"), F.col("value"))).alias("brand_text"),
+        *[F.max(F.when(r == k, F.col("value"))).alias(f"_v{k}") for k in REGION_ROWS])
+    grid = cols.join(per_col, ["path", "sheet_idx", "col"], "left")
+    values = F.array(*[F.col(f"_v{k}") for k in REGION_ROWS])
+    out = grid.select("*", F.posexplode(values).alias("_i", "quantity_text")).select(
+        "path", (F.col("_i") + FIRST_REGION_ROW).cast("int").alias("row"), "col", "year",
+        "month", F.element_at("regions", F.col("_i") + 1).alias("region"), "type", "section",
+        "quantity_text", "brand_text")
     return out.select(*HISTORY_COLUMNS)
 
 
@@ -460,8 +490,18 @@ def history_job(spark: SparkSession, folder: str) -> DataFrame:
     return market_history(file_catalog(_files(spark, folder)), _cells(spark, folder))
 
 
+def raw_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw fact table of ``folder``, written once for the cleaning stage."""
+    return materialize(history_job(spark, folder), "market-history")
+
+
 def clean_job(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_market(history_job(spark, folder), read_table(spark, folder, "section_fixes"))
+    return clean_market(raw_history(spark, folder), read_table(spark, folder, "section_fixes"))
+
+
+def clean_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean fact table of ``folder``, written once for the reports built on it."""
+    return materialize(clean_job(spark, folder), "market-clean")
 
 
 def catalog_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -482,11 +522,11 @@ def ingest_status_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quantity_fill_job(spark: SparkSession, folder: str) -> DataFrame:
-    return quantity_fill_report(history_job(spark, folder))
+    return quantity_fill_report(raw_history(spark, folder))
 
 
 def section_audit_job(spark: SparkSession, folder: str) -> DataFrame:
-    history = history_job(spark, folder)
+    history = raw_history(spark, folder)
     return section_label_audit(history, clean_market(
         history, read_table(spark, folder, "section_fixes")))
 
@@ -496,12 +536,12 @@ def profile_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def describe_job(spark: SparkSession, folder: str) -> DataFrame:
-    return describe_numeric(clean_job(spark, folder), ["year", "month", "quantity",
+    return describe_numeric(clean_table(spark, folder), ["year", "month", "quantity",
                                                        "brand_quantity"])
 
 
 def null_ratio_job(spark: SparkSession, folder: str) -> DataFrame:
-    history = history_job(spark, folder)
+    history = raw_history(spark, folder)
     return null_ratios(history, clean_market(history, read_table(spark, folder,
                                                                  "section_fixes")))
 
@@ -511,11 +551,11 @@ def null_mask_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_section_average_job(spark: SparkSession, folder: str) -> DataFrame:
-    return monthly_section_average(clean_job(spark, folder))
+    return monthly_section_average(clean_table(spark, folder))
 
 
 def top_section_job(spark: SparkSession, folder: str) -> DataFrame:
-    return top_section_per_month(monthly_section_average(clean_job(spark, folder)))
+    return top_section_per_month(monthly_section_average(clean_table(spark, folder)))
 
 
 def mean_of_top_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -523,31 +563,31 @@ def mean_of_top_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def yearly_trend_job(spark: SparkSession, folder: str) -> DataFrame:
-    return yearly_trend(clean_job(spark, folder))
+    return yearly_trend(clean_table(spark, folder))
 
 
 def seasonality_job(spark: SparkSession, folder: str) -> DataFrame:
-    return seasonality(clean_job(spark, folder))
+    return seasonality(clean_table(spark, folder))
 
 
 def month_series_job(spark: SparkSession, folder: str) -> DataFrame:
-    return month_series(clean_job(spark, folder))
+    return month_series(clean_table(spark, folder))
 
 
 def quantity_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
-    return quantity_quantiles(clean_job(spark, folder))
+    return quantity_quantiles(clean_table(spark, folder))
 
 
 def year_dimension_job(spark: SparkSession, folder: str) -> DataFrame:
-    return year_dimension(clean_job(spark, folder))
+    return year_dimension(clean_table(spark, folder))
 
 
 def region_dimension_job(spark: SparkSession, folder: str) -> DataFrame:
-    return region_dimension(clean_job(spark, folder))
+    return region_dimension(clean_table(spark, folder))
 
 
 def type_section_dimension_job(spark: SparkSession, folder: str) -> DataFrame:
-    return type_section_dimension(clean_job(spark, folder))
+    return type_section_dimension(clean_table(spark, folder))
 
 
 # ---------------------------------------------------------------- reference SQL
