@@ -235,22 +235,30 @@ def monthly_activity(clients: DataFrame, events: DataFrame) -> DataFrame:
     return _ordered(out, "month", "event_type_id")
 
 
-# Groups whose sketch estimate is below this are counted exactly.
+# Groups whose sketch estimate is below this are recounted exactly.
 EXACT_BELOW = 32
 
 
-def distinct_clients_approx(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct clients per month and (lower-cased) employee list.
+def distinct_clients_approx(events: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct clients per month and (lower-cased) employee list, within a relative error.
 
-    A HyperLogLog++ sketch per group (relative error ``rsd``) answers large groups. Groups
-    estimated below ``EXACT_BELOW`` clients are recounted exactly: after a map-side
-    distinct they hold only a handful of (group, client) pairs, so the exact pass is cheap
-    and small counts are never off by a hash collision.
+    By default the count is exact and planned in two aggregations: (group, client) pairs
+    are deduplicated map-side, so each pair crosses the network at most once per task
+    however many events repeat it (one busy client collapses to one pair), and the final
+    count keeps a fixed-size buffer. With many small groups this is cheaper than a sketch,
+    whose buffer (kilobytes per group) outweighs the pairs it summarises.
+
+    With ``rsd`` set, each group gets a HyperLogLog++ sketch of that relative error
+    instead, for few groups with very many clients; groups estimated below
+    ``EXACT_BELOW`` are then recounted exactly, so small counts are never off.
     """
     keyed = events.select(month_start("event_date").alias("month"),
                           F.lower("employees_collection").alias("employees_collection"),
                           "client_id")
     keys = ["month", "employees_collection"]
+    if rsd is None:
+        pairs = keyed.select(*keys, "client_id").distinct()
+        return pairs.groupBy(*keys).agg(F.count("client_id").alias("approx_clients"))
     approx = keyed.groupBy(*keys).agg(
         F.approx_count_distinct("client_id", rsd).alias("approx_clients"))
     small = approx.where(F.col("approx_clients") < EXACT_BELOW).select(*keys)

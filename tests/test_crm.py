@@ -130,10 +130,12 @@ def test_leaderboard_ranks_ties_together(spark):
         ("a.x", 2, 1), ("b.y", 2, 1), ("c.z", 1, 3)]
 
 
+@pytest.mark.parametrize("rsd", [None, 0.01])
 @pytest.mark.parametrize("folder", table_folders())
-def test_distinct_clients_approx_within_error(spark, folder):
+def test_distinct_clients_approx_within_error(spark, folder, rsd):
+    events = crm._events(spark, folder)
     got = {(r.month, r.employees_collection): r.approx_clients
-           for r in crm.distinct_clients_approx_job(spark, folder).collect()}
+           for r in crm.distinct_clients_approx(events, rsd).collect()}
     _, exact = duck_rows(folder, """
         SELECT CAST(date_trunc('month', event_date) AS DATE), lower(employees_collection),
                count(DISTINCT client_id) FROM crm_events GROUP BY 1, 2""")
