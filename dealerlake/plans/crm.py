@@ -271,6 +271,25 @@ def distinct_clients_approx(events: DataFrame, rsd: float | None = None) -> Data
         .alias("approx_clients"))
 
 
+def client_last_contact(clients: DataFrame, events: DataFrame) -> DataFrame:
+    """Per client, the last activity-type event and the days from it to the log's end.
+
+    The log's end is the latest ``event_date`` among current events, so the report does not
+    depend on when it runs. Clients without any activity have NULL dates and days.
+    """
+    ev = current_events(events)
+    log_end = ev.agg(F.max("event_date")).scalar()
+    last = (ev.where(equals_any_ci("event_type_id", ACTIVITY_TYPES))
+            .groupBy("client_id").agg(F.max("event_date").alias("last_activity"),
+                                      F.count(F.lit(1)).alias("activities")))
+    out = clients.select("client_id", "short_name", "city").join(last, "client_id", "left")
+    return out.select(
+        "client_id", "short_name", "city", "last_activity",
+        F.coalesce("activities", F.lit(0)).cast("long").alias("activities"),
+        F.datediff(log_end.cast("date"), F.col("last_activity").cast("date"))
+        .alias("days_since"))
+
+
 def split_logins(c: str = "employees_collection"):
     """Distinct trimmed, lower-cased logins of a comma-separated list (empty parts dropped)."""
     parts = F.transform(F.split(F.col(c), ","), lambda p: F.lower(F.trim(p)))
@@ -384,6 +403,10 @@ def rep_leaderboard_job(spark: SparkSession, folder: str,
     return rep_leaderboard(_clients(spark, folder), _events(spark, folder), start, end)
 
 
+def client_last_contact_job(spark: SparkSession, folder: str) -> DataFrame:
+    return client_last_contact(_clients(spark, folder), _events(spark, folder))
+
+
 def events_merge_job(spark: SparkSession, folder: str) -> DataFrame:
     return merge_events(None, _events(spark, folder))
 
@@ -527,3 +550,14 @@ SELECT lower(employees_collection) AS employees_collection, lower(event_type_id)
 FROM cur WHERE client_id IN (SELECT client_id FROM crm_clients) AND event_type_id IS NOT NULL
 GROUP BY 1, 2
 """
+
+CLIENT_LAST_CONTACT_SQL = f"""
+WITH cur AS ({CURRENT_EVENTS_SQL}),
+endd AS (SELECT max(event_date) AS log_end FROM cur),
+last AS (SELECT client_id, max(event_date) AS last_activity, count(*) AS activities FROM cur
+         WHERE lower(event_type_id) IN ('offer', 'visit', 'contact', 'note') GROUP BY 1)
+SELECT c.client_id, c.short_name, c.city, l.last_activity, CAST(coalesce(l.activities, 0) AS BIGINT) AS activities,
+       CAST(date_diff('day', CAST(l.last_activity AS DATE), CAST((SELECT log_end FROM endd) AS DATE)) AS INTEGER)
+         AS days_since
+FROM crm_clients c LEFT JOIN last l ON l.client_id = c.client_id
+"""

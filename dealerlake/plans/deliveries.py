@@ -99,6 +99,18 @@ def rep_month_counts(sales: DataFrame, by_rep: DataFrame, territories: DataFrame
                       F.coalesce("units", F.lit(0.0)).alias("units"))
 
 
+def unowned_machines(master: DataFrame, territories: DataFrame) -> DataFrame:
+    """Machines per month and region that no representative owns, so they can be assigned.
+
+    A NULL region counts as unowned; regions are compared exactly, as the routing does.
+    """
+    owned = territories.select("region").where(F.col("region").isNotNull()).distinct()
+    rows = master.join(bounded(owned), "region", "left_anti")
+    return rows.groupBy("source_month", "region").agg(
+        F.count(F.lit(1)).alias("machines"),
+        F.coalesce(F.sum("quantity"), F.lit(0.0)).alias("units"))
+
+
 # ---------------------------------------------------------------- outputs
 
 def write_by_month(df: DataFrame, path: str, keys: Sequence[str] = ("source_month",),
@@ -179,6 +191,10 @@ def workbooks_export_job(spark: SparkSession, folder: str) -> DataFrame:
     return export_delivery_workbooks(_sales(spark, folder), _territories(spark, folder), out_dir)
 
 
+def unowned_machines_job(spark: SparkSession, folder: str) -> DataFrame:
+    return unowned_machines(delivery_master(_sales(spark, folder)), _territories(spark, folder))
+
+
 def rep_month_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     sales, terr = _sales(spark, folder), _territories(spark, folder)
     return rep_month_counts(sales, delivery_by_rep(delivery_master(sales), terr), terr)
@@ -230,3 +246,10 @@ SELECT g.source_month, g.rep, CAST(coalesce(c.machines, 0) AS BIGINT) AS machine
        CAST(coalesce(c.units, 0) AS DOUBLE) AS units
 FROM g LEFT JOIN c ON g.source_month = c.source_month AND g.rep = c.rep
 """
+
+DELIVERY_UNOWNED_MACHINES_SQL = f"""
+WITH m AS ({DELIVERY_MASTER_SQL})
+SELECT source_month, region, count(*) AS machines, CAST(coalesce(sum(quantity), 0) AS DOUBLE) AS units
+FROM m WHERE region IS NULL OR region NOT IN (SELECT region FROM territories WHERE region IS NOT NULL)
+GROUP BY 1, 2
+"""

@@ -385,6 +385,25 @@ def section_label_audit(history: DataFrame, clean: DataFrame) -> DataFrame:
     return audit(history, "raw").unionByName(audit(clean, "clean"))
 
 
+def brand_share(clean: DataFrame) -> DataFrame:
+    """The tracked brand's share of registrations per year, month, type and size class.
+
+    A sheet's brand count sits once per value column but is repeated on each region row of
+    the fact table, so it is taken once per (file, column) before adding up; totals add
+    the region rows. Columns without a brand count (label ``Other``) are left out of both
+    sides.
+    """
+    per_column = (clean.where(F.col("brand_quantity").isNotNull() & F.col("type").isNotNull()
+                              & F.col("section").isNotNull())
+                  .groupBy("path", "col", "year", "month", "type", "section")
+                  .agg(F.max("brand_quantity").alias("brand_units"),
+                       F.sum("quantity").alias("total_units")))
+    out = per_column.groupBy("year", "month", "type", "section").agg(
+        F.sum("brand_units").alias("brand_units"), F.sum("total_units").alias("total_units"))
+    return out.withColumn("brand_share", F.try_divide(F.col("brand_units"),
+                                                      F.nullif(F.col("total_units"), F.lit(0.0))))
+
+
 # ---------------------------------------------------------------- dimensions
 
 def numbered(values: DataFrame, c: str, id_col: str) -> DataFrame:
@@ -578,6 +597,10 @@ def quantity_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
     return quantity_quantiles(clean_table(spark, folder))
 
 
+def brand_share_job(spark: SparkSession, folder: str) -> DataFrame:
+    return brand_share(clean_table(spark, folder))
+
+
 def year_dimension_job(spark: SparkSession, folder: str) -> DataFrame:
     return year_dimension(clean_table(spark, folder))
 
@@ -772,3 +795,14 @@ SELECT path, "row", col, region IS NULL AS region_null, type IS NULL AS type_nul
        quantity_text IS NULL AS quantity_null, brand_text IS NULL AS brand_null
 FROM ({MARKET_HISTORY_SQL})
 """
+
+MARKET_BRAND_SHARE_SQL = f"""
+WITH c AS ({CLEAN_MARKET_SQL}),
+pc AS (SELECT path, col, year, month, type, section, max(brand_quantity) AS brand_units,
+              sum(quantity) AS total_units
+       FROM c WHERE brand_quantity IS NOT NULL AND type IS NOT NULL AND section IS NOT NULL
+       GROUP BY 1, 2, 3, 4, 5, 6)
+SELECT year, month, type, section, sum(brand_units) AS brand_units, sum(total_units) AS total_units,
+       sum(brand_units) / nullif(sum(total_units), 0) AS brand_share
+FROM pc GROUP BY 1, 2, 3, 4
+"""

@@ -22,6 +22,7 @@ REPORTS = [
     (crm.monthly_activity_job, crm.MONTHLY_ACTIVITY_SQL, False),
     (crm.rep_leaderboard_job, crm.REP_LEADERBOARD_SQL, False),
     (crm.events_merge_job, crm.EVENTS_MERGE_SQL, False),
+    (crm.client_last_contact_job, crm.CLIENT_LAST_CONTACT_SQL, False),
 ]
 
 

@@ -15,6 +15,7 @@ REPORTS = [
     (d.by_rep_job, d.DELIVERY_BY_REP_SQL),
     (d.region_coverage_job, d.DELIVERY_REGION_COVERAGE_SQL),
     (d.rep_month_counts_job, d.DELIVERY_REP_MONTH_COUNTS_SQL),
+    (d.unowned_machines_job, d.DELIVERY_UNOWNED_MACHINES_SQL),
 ]
 
 

@@ -25,6 +25,7 @@ REPORTS = [
     (m.type_section_dimension_job, m.TYPE_SECTION_DIMENSION_SQL),
     (m.section_audit_job, m.SECTION_LABEL_AUDIT_SQL),
     (m.null_mask_job, m.MARKET_NULL_MASK_SQL),
+    (m.brand_share_job, m.MARKET_BRAND_SHARE_SQL),
 ]
 
 
