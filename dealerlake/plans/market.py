@@ -114,6 +114,14 @@ def file_catalog(files: DataFrame) -> DataFrame:
     return out.withColumn("chosen", F.coalesce(valid & first, F.lit(False)))
 
 
+def split_canonical_name(name: Column) -> tuple[Column, Column]:
+    """Year and month (as integers) from a canonical ``analiza_mb_<year>_<month>.xlsx`` name."""
+    stem = F.regexp_replace(name, r"\.xlsx$", "")
+    parts = F.split(stem, "_")
+    return (F.try_element_at(parts, F.lit(3)).try_cast("int"),
+            F.try_element_at(parts, F.lit(4)).try_cast("int"))
+
+
 # ---------------------------------------------------------------- 2. month sheets
 
 def month_sheets(catalog: DataFrame, cells: DataFrame) -> DataFrame:
@@ -125,8 +133,8 @@ def month_sheets(catalog: DataFrame, cells: DataFrame) -> DataFrame:
     chosen = catalog.where("chosen").select("path", "month")
     sheets = (cells.join(bounded(chosen.select("path")), "path", "left_semi")
               .select("path", "sheet", "sheet_idx").distinct())
-    name = F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES_CAPITALISED]),
-                        F.col("month").cast("int"))
+    name = F.try_element_at(F.array(*[F.lit(m) for m in MONTH_NAMES_CAPITALISED]),
+                            F.col("month").try_cast("int"))
     cand = sheets.join(chosen, "path").where(
         F.col("sheet").contains(F.col("month")) | F.col("sheet").contains(name))
     return top_per_group(cand, ["path"], [F.col("sheet_idx")]).select(
@@ -424,6 +432,12 @@ def region_dimension(clean: DataFrame) -> DataFrame:
     return numbered(clean, "region", "region_id")
 
 
+def month_dimension(spark: SparkSession) -> DataFrame:
+    """The twelve months: ``month_id`` 1-12 and the zero-padded ``month`` label."""
+    return spark.range(1, 13).select(F.col("id").cast("int").alias("month_id"),
+                                     F.lpad(F.col("id").cast("string"), 2, "0").alias("month"))
+
+
 def type_section_dimension(clean: DataFrame) -> DataFrame:
     """Distinct ``type section`` labels; NULL when either part is missing."""
     return clean.select(F.concat("type", F.lit(" "), "section").alias("label")).distinct()

@@ -128,3 +128,32 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType = TIME_E
     return (spark.read.schema(schema)
             .option("header", True).option("sep", sep).option("encoding", "UTF-8")
             .option("mode", "PERMISSIVE").csv(path))
+
+
+def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
+    """A table registered in the session's catalog, such as ``crm.clients``."""
+    return spark.table(name)
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str,
+              lower_bound: int, upper_bound: int, partitions: int,
+              properties: dict[str, str] | None = None) -> DataFrame:
+    """A database table read in ``partitions`` parallel ranges of ``partition_column``.
+
+    Filters and column choices on the result are pushed into the database queries.
+    """
+    return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower_bound,
+                           upperBound=upper_bound, numPartitions=partitions,
+                           properties=properties or {})
+
+
+def write_table(df: DataFrame, path: str, fmt: str = "parquet",
+                partition_by: tuple[str, ...] = ()) -> None:
+    """Save a stage result for later stages; with ``partition_by``, rewriting replaces only
+    the partitions present in ``df``."""
+    writer = df.write.mode("overwrite").format(fmt)
+    if fmt == "csv":
+        writer = writer.option("header", True)
+    if partition_by:
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+    writer.save(path)
