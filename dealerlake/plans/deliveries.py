@@ -115,9 +115,14 @@ def unowned_machines(master: DataFrame, territories: DataFrame) -> DataFrame:
 
 def write_by_month(df: DataFrame, path: str, keys: Sequence[str] = ("source_month",),
                    order: Sequence[str] = ("category", "section")) -> None:
-    """One sorted output per month (and rep); rewriting a month replaces only its outputs."""
+    """One sorted output per month (and rep); rewriting a month replaces only its outputs.
+
+    The rows are range-partitioned on the keys and the sort columns together, so a month
+    holding much of the data is split over several tasks (and files, numbered in sort
+    order) instead of landing in one.
+    """
     keys = list(keys)
-    (df.repartition(*keys).sortWithinPartitions(*keys, *order)
+    (df.orderBy(*keys, *order)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*keys).parquet(path))
 

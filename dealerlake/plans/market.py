@@ -322,8 +322,11 @@ def quantity_fill_report(history: DataFrame) -> DataFrame:
 
 
 def write_clean(clean: DataFrame, path: str) -> None:
-    """Write the clean table partitioned by year and month; a month rewrite replaces it only."""
-    (clean.repartition("year", "month").sortWithinPartitions("year", "month", "path", "row", "col")
+    """Write the clean table partitioned by year and month; a month rewrite replaces it only.
+
+    Range partitioning on the full fact key spreads a large month over several tasks.
+    """
+    (clean.orderBy("year", "month", "path", "row", "col")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "month").parquet(path))
 

@@ -130,8 +130,12 @@ def value_quantiles(sheet_rows: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 
 def write_daily_reports(report: DataFrame, path: str) -> None:
-    """One report per report date; rewriting a date replaces only that date."""
-    (report.repartition("report_date").sortWithinPartitions("report_date", "sheet_row")
+    """One report per report date; rewriting a date replaces only that date.
+
+    Range partitioning on (date, message, row) spreads a date with many rows over several
+    tasks, each writing a sorted part of that date's report.
+    """
+    (report.orderBy("report_date", "message_id", "sheet_row")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("report_date").parquet(path))
 

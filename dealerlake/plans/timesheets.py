@@ -87,9 +87,7 @@ def ingest_exports(spark: SparkSession, export_path: str, entries_path: str,
 
 # ---------------------------------------------------------------- calendar and totals
 
-def working_calendar(entries: DataFrame) -> DataFrame:
-    """Fridays, other days and expected hours over the days anyone logged time (one row)."""
-    days = entries.select("start_date").where(F.col("start_date").isNotNull()).distinct()
+def _calendar_from_days(days: DataFrame) -> DataFrame:
     is_friday = F.weekday("start_date") == 4
     return days.agg(
         F.count(F.when(is_friday, 1)).alias("fridays"),
@@ -100,6 +98,12 @@ def working_calendar(entries: DataFrame) -> DataFrame:
              .cast("long").alias("expected_hours"))
 
 
+def working_calendar(entries: DataFrame) -> DataFrame:
+    """Fridays, other days and expected hours over the days anyone logged time (one row)."""
+    days = entries.select("start_date").where(F.col("start_date").isNotNull()).distinct()
+    return _calendar_from_days(days)
+
+
 def _hours(seconds: Column) -> Column:
     return F.coalesce(F.sum(seconds), F.lit(0)) / F.lit(3600.0)
 
@@ -131,16 +135,25 @@ def hours_by_user_category(entries: DataFrame) -> DataFrame:
     return out.orderBy(F.col("user").asc_nulls_first(), F.col("hours").desc())
 
 
-def _reported(entries: DataFrame) -> DataFrame:
-    return (entries.where(F.col("user").isNotNull()).groupBy("user")
-            .agg(_hours(F.col("duration_seconds")).alias("reported")))
+def _user_days(entries: DataFrame) -> DataFrame:
+    """Seconds per (user, start day): one pass that feeds both the calendar and the totals."""
+    return entries.groupBy("user", "start_date").agg(
+        F.sum("duration_seconds").alias("_seconds"))
+
+
+def _reported_and_calendar(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    per_day = _user_days(entries)
+    reported = (per_day.where(F.col("user").isNotNull()).groupBy("user")
+                .agg(_hours(F.col("_seconds")).alias("reported")))
+    days = per_day.select("start_date").where(F.col("start_date").isNotNull()).distinct()
+    return reported, _calendar_from_days(days)
 
 
 def unrecorded_hours(entries: DataFrame) -> DataFrame:
     """Per user, reported hours against the calendar's expected hours (one decimal)."""
-    cal = working_calendar(entries)
+    reported, cal = _reported_and_calendar(entries)
     expected = cal.select(F.col("expected_hours").cast("double")).scalar()
-    return _reported(entries).select(
+    return reported.select(
         "user", round_half_even("reported", 1).alias("reported_hours"),
         expected.alias("expected_hours"),
         round_half_even(expected - F.col("reported"), 1).alias("unrecorded_hours"))
@@ -148,10 +161,10 @@ def unrecorded_hours(entries: DataFrame) -> DataFrame:
 
 def daily_averages(entries: DataFrame) -> DataFrame:
     """Expected, reported and unrecorded hours per shared working day, unrounded."""
-    cal = working_calendar(entries)
+    reported, cal = _reported_and_calendar(entries)
     expected = cal.select(F.col("expected_hours").cast("double")).scalar()
     days = cal.select(F.col("working_days").cast("double")).scalar()
-    return _reported(entries).select(
+    return reported.select(
         "user", F.try_divide(expected, days).alias("daily_expected"),
         F.try_divide(F.col("reported"), days).alias("daily_reported"),
         F.try_divide(expected - F.col("reported"), days).alias("daily_unrecorded"))
@@ -195,14 +208,20 @@ def hours_pivot(entries: DataFrame, categories: Sequence[str] = CHART_CATEGORIES
 
 
 def hourly_crosstab(entries: DataFrame, first_hour: int = 8, last_hour: int = 16) -> DataFrame:
-    """Entries per user, category and end-hour bin; every pair gets all bins, zero-filled."""
-    ev = _categorised(entries).withColumn("bin_no", F.floor(F.col("end_seconds") / 3600)
-                                          .cast("int"))
-    counts = (ev.where(F.col("bin_no").between(first_hour, last_hour))
-              .groupBy("user", "category", "bin_no").agg(F.count(F.lit(1)).alias("entries")))
-    grid = (ev.select("user", "category").distinct()
+    """Entries per user, category and end-hour bin; every pair gets all bins, zero-filled.
+
+    One aggregation counts entries per (user, category, bin), with entries outside the
+    bins kept under a NULL bin so their pair still appears; the grid of bins is built
+    from that small result.
+    """
+    hour = F.floor(F.col("end_seconds") / 3600).cast("int")
+    binned = F.when(hour.between(first_hour, last_hour), hour)
+    counts = (_categorised(entries).groupBy("user", "category", binned.alias("bin_no"))
+              .agg(F.count(F.lit(1)).alias("entries")))
+    grid = (counts.select("user", "category").distinct()
             .withColumn("bin_no", F.explode(F.sequence(F.lit(first_hour), F.lit(last_hour)))))
-    out = grid.join(counts, ["user", "category", "bin_no"], "left")
+    out = grid.join(counts.where(F.col("bin_no").isNotNull()), ["user", "category", "bin_no"],
+                    "left")
     return out.select("user", "category", "bin_no",
                       F.concat(F.col("bin_no").cast("string"), F.lit(":00")).alias("bin"),
                       F.coalesce("entries", F.lit(0)).cast("long").alias("entries"))

@@ -150,3 +150,13 @@ def test_quantity_quantiles_rank_error(spark, folder):
             v = getattr(got[typ], name)
             lo, hi = sum(x < v for x in values), sum(x <= v for x in values)
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+
+
+def test_clean_table_rewrite_replaces_only_its_months(spark, sf001, scratch_dir):
+    clean = m.clean_table(spark, sf001)
+    m.write_clean(clean, scratch_dir)
+    first = clean.select("year", "month").distinct().orderBy("year", "month").first()
+    one_month = clean.where((F.col("year") == first.year) & (F.col("month") == first.month))
+    m.write_clean(one_month.limit(5), scratch_dir)
+    back = spark.read.parquet(scratch_dir)
+    assert back.count() == clean.count() - one_month.count() + 5

@@ -80,3 +80,12 @@ def test_value_quantiles_rank_error_within_one_percent(spark, folder):
             hi = sum(1 for x in values if x <= v)
             target = q * n
             assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_daily_reports_are_written_per_date(spark, sf001, scratch_dir):
+    report = t.report_job(spark, sf001)
+    t.write_daily_reports(report, scratch_dir)
+    back = spark.read.parquet(scratch_dir)
+    dates = {r.report_date for r in report.select("report_date").distinct().collect()}
+    assert back.count() == report.count()
+    assert {r.report_date for r in back.select("report_date").distinct().collect()} == dates
