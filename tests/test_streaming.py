@@ -89,12 +89,13 @@ def test_tender_stream_replaces_a_date_with_a_newer_mail(spark, sf001, scratch_d
 def test_timesheet_stream_counts_each_file_once(spark, sf001, scratch_dir):
     raw = read_table(spark, sf001, "time_entries")
     src = os.path.join(scratch_dir, "src")
+    root, ck = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "ck")
+    # The second export lands after the first run; the restart must take only the new
+    # file, and a third run with nothing new must change nothing.
     for i, part in enumerate(raw.randomSplit([0.5, 0.5], seed=7)):
         part.coalesce(1).write.option("header", True).option("sep", ";").csv(
             os.path.join(src, f"export-{i}"))
-    root, ck = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "ck")
-    stream = stimes.export_stream(spark, f"{src}/*", "*.csv")
-    run_to_end(stimes.start_hours(stream, root, ck))
+        run_to_end(stimes.start_hours(stimes.export_stream(spark, f"{src}/*", "*.csv"), root, ck))
     run_to_end(stimes.start_hours(stimes.export_stream(spark, f"{src}/*", "*.csv"), root, ck))
     got = stimes.read_hours(spark, root)
     want = timesheets.user_category_hours(timesheets.parse_entries(raw)[0])
