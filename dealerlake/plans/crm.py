@@ -411,7 +411,7 @@ def events_merge_job(spark: SparkSession, folder: str) -> DataFrame:
     return merge_events(None, _events(spark, folder))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same reports in SQL
 # The same reports written in plain SQL over the input tables (DuckDB dialect), used by
 # the tests as an independent statement of what each report returns.
 

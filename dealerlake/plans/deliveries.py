@@ -205,7 +205,7 @@ def rep_month_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     return rep_month_counts(sales, delivery_by_rep(delivery_master(sales), terr), terr)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same reports in SQL
 # The same reports in plain SQL over the input tables (DuckDB dialect), used by the tests.
 
 DELIVERY_MASTER_SQL = """

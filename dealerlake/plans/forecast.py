@@ -191,7 +191,7 @@ def sales_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
     return ForecastRun(clean_job(spark, folder)).forecast()
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same reports in SQL
 
 def _clean_sql() -> str:
     from dealerlake.plans.market import CLEAN_MARKET_SQL

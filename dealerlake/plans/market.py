@@ -630,7 +630,7 @@ def type_section_dimension_job(spark: SparkSession, folder: str) -> DataFrame:
     return type_section_dimension(clean_table(spark, folder))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same reports in SQL
 # The pipeline in plain SQL over the input tables (DuckDB dialect), used by the tests as
 # an independent statement of what each stage returns.
 

@@ -174,7 +174,7 @@ def value_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
     return value_quantiles(_rows(spark, folder))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same reports in SQL
 # The same reports in plain SQL (DuckDB dialect), used by the tests.
 
 TENDER_MESSAGE_SELECT_SQL = r"""

@@ -333,7 +333,7 @@ def hours_by_weekday_job(spark: SparkSession, folder: str) -> DataFrame:
     return hours_by_weekday(_entries(spark, folder))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same reports in SQL
 # The same reports in plain SQL over the raw ``time_entries`` table (DuckDB dialect),
 # used by the tests as an independent statement of what each report returns.
 
