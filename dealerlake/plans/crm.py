@@ -22,8 +22,10 @@ from dealerlake.functions.temporal import month_start, week_start
 from dealerlake.functions.text import (contains_all_ci, contains_any_ci, contains_ci,
                                        equals_any_ci)
 from dealerlake.operators.joins import bounded
+from dealerlake.operators.materialize import materialize
 from dealerlake.operators.ranking import rank_counts
 from dealerlake.operators.versions import latest_version
+from dealerlake.sources.paths import child_names
 from dealerlake.sources.tables import read_table
 
 # Event types that count as client activities in the sales-support reports.
@@ -323,6 +325,42 @@ def merge_events(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return current_events(rows)
 
 
+# Events per id range of the current-state table: each range is one partition folder.
+EVENT_RANGE_WIDTH = 100_000
+
+
+def upsert_current_events(table_path: str, batch: DataFrame,
+                          range_width: int = EVENT_RANGE_WIDTH) -> None:
+    """Apply an extract batch to the current-state event table stored at ``table_path``.
+
+    The table is partitioned by ranges of ``event_id``; only the ranges the batch touches
+    are read (partition pruning), merged with the batch (newest ``modified_at`` wins, older
+    or equal versions change nothing) and rewritten, so a daily extract costs its own
+    size plus the ranges it updates, not the whole table. The merge is staged in the
+    shared folder first, so the table is never read and overwritten by the same job.
+    Applying a batch twice, or batches in another order, leaves the same table.
+    """
+    spark = batch.sparkSession
+    keyed = batch.select(*EVENT_COLUMNS).withColumn(
+        "event_range", F.floor(F.col("event_id") / range_width).cast("long"))
+    # The touched range numbers: one small value per range, never the events themselves.
+    touched = [r[0] for r in keyed.select("event_range").distinct().collect()]
+    if not touched:
+        return
+    rows = keyed
+    if any(name.startswith("event_range=") for name in child_names(table_path)):
+        stored = spark.read.parquet(table_path).where(F.col("event_range").isin(touched))
+        rows = stored.select(*EVENT_COLUMNS, "event_range").unionByName(keyed)
+    merged = materialize(latest_version(rows, "event_id", "modified_at"), "crm-upsert")
+    (merged.orderBy("event_range", "event_id").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("event_range")
+     .parquet(table_path))
+
+
+def read_current_state(spark: SparkSession, table_path: str) -> DataFrame:
+    return spark.read.parquet(table_path).select(*EVENT_COLUMNS)
+
+
 # ---------------------------------------------------------------- jobs over a folder
 
 def _clients(spark: SparkSession, folder: str) -> DataFrame:

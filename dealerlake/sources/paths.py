@@ -1,0 +1,28 @@
+"""File-system access for paths given as local folders or URIs (``file:``, ``s3://``...)."""
+
+from __future__ import annotations
+
+import os
+
+import pyarrow.fs as pafs
+
+
+def filesystem_for(uri: str) -> tuple[pafs.FileSystem, str]:
+    """A pyarrow file system and the path within it."""
+    if "://" not in uri:
+        uri = uri[len("file:"):] if uri.startswith("file:") else uri
+        return pafs.LocalFileSystem(), os.path.abspath(uri)
+    return pafs.FileSystem.from_uri(uri)
+
+
+def is_folder(uri: str) -> bool:
+    fs, path = filesystem_for(uri)
+    return fs.get_file_info(path).type == pafs.FileType.Directory
+
+
+def child_names(uri: str) -> list[str]:
+    """Names of the entries directly inside a folder (empty when it does not exist)."""
+    if not is_folder(uri):
+        return []
+    fs, path = filesystem_for(uri)
+    return [info.base_name for info in fs.get_file_info(pafs.FileSelector(path))]

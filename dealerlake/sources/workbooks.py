@@ -22,12 +22,12 @@ from xml.sax.saxutils import escape
 
 import numpy as np
 import pandas as pd
-import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dealerlake.session import ensure_importable
+from dealerlake.sources.paths import filesystem_for
 from dealerlake.sources.tables import MARKET_CELLS
 
 MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -240,14 +240,6 @@ class WorkbookWriter:
         self._zf.close()
 
 
-def _filesystem(uri: str):
-    """A pyarrow file system and path for a local path or a URI (``file:``, ``s3://``...)."""
-    if "://" not in uri:
-        uri = uri[len("file:"):] if uri.startswith("file:") else uri
-        return pafs.LocalFileSystem(), os.path.abspath(uri)
-    return pafs.FileSystem.from_uri(uri)
-
-
 EXPORT_RESULT = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("rows", T.LongType()),
@@ -280,7 +272,7 @@ def export_workbooks(df: DataFrame, keys: Sequence[str], columns: Sequence[str],
     data = data.repartition(*keys).sortWithinPartitions(*sort_cols)
 
     def write(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        fs, base = _filesystem(out_dir)
+        fs, base = filesystem_for(out_dir)
         fs.create_dir(base, recursive=True)
         current, writer, stream, tmp, final = None, None, None, None, None
         done = []
@@ -384,7 +376,7 @@ def export_cell_workbooks(cells: DataFrame, out_dir: str,
             .repartition("path").sortWithinPartitions("path", "sheet_idx", "row", "col"))
 
     def write(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        fs, base = _filesystem(out_dir)
+        fs, base = filesystem_for(out_dir)
         fs.create_dir(base, recursive=True)
         state = {"path": None, "sheet": None, "writer": None, "stream": None, "tmp": None,
                  "final": None, "rows": 0}

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from dealerlake.sources.workbooks import _filesystem
+from dealerlake.sources.paths import child_names
 
 BATCH_COLUMN = "batch_id"
 
@@ -23,12 +22,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 
 def _has_batches(root: str) -> bool:
-    fs, base = _filesystem(root)
-    info = fs.get_file_info(base)
-    if info.type != pafs.FileType.Directory:
-        return False
-    return any(i.base_name.startswith(f"{BATCH_COLUMN}=")
-               for i in fs.get_file_info(pafs.FileSelector(base)))
+    return any(name.startswith(f"{BATCH_COLUMN}=") for name in child_names(root))
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:

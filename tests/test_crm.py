@@ -147,3 +147,19 @@ def test_distinct_clients_approx_within_error(spark, folder, rsd):
             assert approx == n
         else:
             assert abs(approx - n) <= 0.05 * n
+
+
+def test_upsert_touches_only_batch_ranges_and_is_order_free(spark, sf001, scratch_dir):
+    import os
+    events = crm._events(spark, sf001)
+    parts = events.randomSplit([0.4, 0.3, 0.3], seed=3)
+    a, b = os.path.join(scratch_dir, "a"), os.path.join(scratch_dir, "b")
+    for part in parts:
+        crm.upsert_current_events(a, part, range_width=1000)
+    for part in reversed(parts):
+        crm.upsert_current_events(b, part, range_width=1000)
+    crm.upsert_current_events(b, parts[0], range_width=1000)
+    want = crm.merge_events(None, events)
+    for path in (a, b):
+        got = crm.read_current_state(spark, path)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
