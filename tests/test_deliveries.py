@@ -104,3 +104,15 @@ def test_workbook_export_gives_every_rep_a_file(spark, scratch_dir):
     cells = read_workbooks(spark, scratch_dir).where(F.col("path").endswith("_AB.xlsx"))
     sections = [r.value for r in cells.where("col = 1 and row > 0").orderBy("row").collect()]
     assert sections == ["S1", "S2"]
+
+
+def test_full_export_has_a_file_per_month_and_rep(spark, sf001, scratch_dir):
+    sales, terr = d._sales(spark, sf001), d._territories(spark, sf001)
+    files = d.export_delivery_workbooks(sales, terr, scratch_dir).collect()
+    months = sales.select("source_month").distinct().count()
+    reps = terr.select("rep").distinct().count()
+    assert len(files) == months * (1 + reps)
+    master = d.delivery_master(sales)
+    rep_rows = sum(r.rows for r in files if r.file_name.count("_") == 2)
+    assert sum(r.rows for r in files) - rep_rows == master.count()
+    assert rep_rows == d.delivery_by_rep(master, terr).count()

@@ -51,3 +51,11 @@ def test_forecast_rows_are_grid_rows_with_plausible_levels(run, clean):
 def test_rounding_is_half_to_even(spark):
     df = spark.createDataFrame([(0.5,), (1.5,), (2.5,)], "prediction double")
     assert [r.v for r in df.select(F.rint("prediction").cast("long").alias("v")).collect()] == [0, 2, 2]
+
+
+def test_fit_summary_lists_every_feature(run):
+    rows = run.fit_summary().collect()
+    assert [r.feature for r in rows] == fc.FEATURE_COLUMNS
+    assert all(r.num_trees == fc.TREES for r in rows)
+    assert abs(sum(r.importance for r in rows) - 1.0) < 1e-6
+    assert rows[0].train_rows == run.train.count()
