@@ -7,17 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup side that is shipped whole to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest lookup side (in rows) that is shipped whole to every executor.
+BROADCAST_MAX_ROWS = 500_000
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has no more than ``max_rows`` rows.
 
-    Reads at most ``max_rows + 1`` rows per partition (an early-stopping limit), never
-    the whole table, and brings only the count to the driver.
+    ``take`` scans partitions incrementally (one, then a growing number) and stops as soon
+    as ``max_rows + 1`` rows are found, so the check costs at most that many rows of a
+    one-column projection, however large the table is.
     """
-    return df.select(F.lit(1).alias("_one")).limit(max_rows + 1).count() <= max_rows
+    return len(df.select(F.lit(1).alias("_one")).take(max_rows + 1)) <= max_rows
 
 
 def bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
