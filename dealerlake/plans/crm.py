@@ -42,6 +42,12 @@ def current_events(events: DataFrame) -> DataFrame:
     return latest_version(events, "event_id", "modified_at")
 
 
+def _current(events: DataFrame, versioned: bool) -> DataFrame:
+    """The events to report on: the latest versions of an extract, or, when ``versioned``
+    is false, a current-state table used as it is (it holds one row per event already)."""
+    return current_events(events) if versioned else events
+
+
 def with_known_client(events: DataFrame, clients: DataFrame) -> DataFrame:
     """Events whose client is in the client master (a semi-join: no client columns)."""
     return events.join(bounded(clients.select("client_id")), "client_id", "left_semi")
@@ -103,9 +109,9 @@ def client_directory(clients: DataFrame, area_id: str) -> DataFrame:
 # ---------------------------------------------------------------- event lists
 
 def event_counts(clients: DataFrame, events: DataFrame, staff: Sequence[str],
-                 start: datetime, end: datetime) -> DataFrame:
+                 start: datetime, end: datetime, versioned: bool = True) -> DataFrame:
     """Events per employee list and event type for the listed staff over a period."""
-    ev = with_known_client(current_events(events), clients)
+    ev = with_known_client(_current(events, versioned), clients)
     ev = ev.where(F.col("event_type_id").isNotNull()
                   & contains_any_ci("employees_collection", staff)
                   & in_period("event_date", start, end))
@@ -116,9 +122,9 @@ def event_counts(clients: DataFrame, events: DataFrame, staff: Sequence[str],
 
 
 def employee_events(clients: DataFrame, events: DataFrame, employee: str,
-                    start: datetime, end: datetime) -> DataFrame:
+                    start: datetime, end: datetime, versioned: bool = True) -> DataFrame:
     """One employee's client activities in a period, with client details."""
-    ev = current_events(events).where(
+    ev = _current(events, versioned).where(
         equals_any_ci("event_type_id", ACTIVITY_TYPES)
         & contains_ci("employees_collection", employee)
         & in_period("event_date", start, end))
@@ -128,9 +134,10 @@ def employee_events(clients: DataFrame, events: DataFrame, employee: str,
     return _ordered(out, "employees_collection", "event_type_id")
 
 
-def event_search(clients: DataFrame, events: DataFrame, terms: Sequence[str]) -> DataFrame:
+def event_search(clients: DataFrame, events: DataFrame, terms: Sequence[str],
+                 versioned: bool = True) -> DataFrame:
     """Client activities whose description mentions every term (ignoring case), any date."""
-    ev = current_events(events).where(
+    ev = _current(events, versioned).where(
         equals_any_ci("event_type_id", ACTIVITY_TYPES) & contains_all_ci("description", terms))
     ev = with_client(ev, clients, ["short_name", "full_name", "city", "area_name"])
     out = ev.select("event_id", "client_id", "short_name", "employees_collection",
@@ -139,11 +146,12 @@ def event_search(clients: DataFrame, events: DataFrame, terms: Sequence[str]) ->
     return _ordered(out, "employees_collection", "event_type_id")
 
 
-def client_offers(clients: DataFrame, events: DataFrame, client_id: int) -> DataFrame:
+def client_offers(clients: DataFrame, events: DataFrame, client_id: int,
+                  versioned: bool = True) -> DataFrame:
     """Every offer made to one client, oldest first, with the day it was made."""
     # The client filter must follow the version choice: a later version may move the
     # event to another client.
-    ev = current_events(events).where((F.col("client_id") == F.lit(client_id))
+    ev = _current(events, versioned).where((F.col("client_id") == F.lit(client_id))
                                       & equals_any_ci("event_type_id", ["offer"]))
     ev = with_client(ev, clients.where(F.col("client_id") == F.lit(client_id)), ["short_name"])
     out = (ev.orderBy(F.col("event_date").asc_nulls_first(),
@@ -157,13 +165,14 @@ def client_offers(clients: DataFrame, events: DataFrame, client_id: int) -> Data
 # ---------------------------------------------------------------- KPIs
 
 def support_kpis(clients: DataFrame, events: DataFrame, staff: Sequence[str],
-                 start: datetime, end: datetime, days: int = 5) -> DataFrame:
+                 start: datetime, end: datetime, days: int = 5,
+                 versioned: bool = True) -> DataFrame:
     """Activity count and daily rate per employee list and activity type over a period.
 
     ``daily`` is the count divided by the number of working days, rounded to one decimal
     with halves away from zero.
     """
-    ev = current_events(events).where(
+    ev = _current(events, versioned).where(
         equals_any_ci("event_type_id", ACTIVITY_TYPES)
         & contains_any_ci("employees_collection", staff)
         & in_period("event_date", start, end))
@@ -176,7 +185,8 @@ def support_kpis(clients: DataFrame, events: DataFrame, staff: Sequence[str],
 
 
 def on_behalf_kpis(clients: DataFrame, events: DataFrame, staff: Sequence[str],
-                   start: datetime, end: datetime, days: int = 5) -> DataFrame:
+                   start: datetime, end: datetime, days: int = 5,
+                 versioned: bool = True) -> DataFrame:
     """Per author, events of any type entered on behalf of someone else, with a daily rate.
 
     An event counts when some staff login is in ``added_by_employee_id`` but not in
@@ -186,7 +196,7 @@ def on_behalf_kpis(clients: DataFrame, events: DataFrame, staff: Sequence[str],
     for s in staff:
         entered_for_other = entered_for_other | (
             contains_ci("added_by_employee_id", s) & ~contains_ci("employees_collection", s))
-    ev = current_events(events).where(
+    ev = _current(events, versioned).where(
         F.col("event_type_id").isNotNull()
         & F.col("added_by_employee_id").isNotNull()
         & F.col("employees_collection").isNotNull()
@@ -200,13 +210,13 @@ def on_behalf_kpis(clients: DataFrame, events: DataFrame, staff: Sequence[str],
 
 
 def weekly_kpis(clients: DataFrame, events: DataFrame, staff: Sequence[str],
-                days: int = 5) -> DataFrame:
+                days: int = 5, versioned: bool = True) -> DataFrame:
     """Support KPIs for every working week of the log.
 
     Each Monday's window runs from Monday 00:00 to Friday 00:00 inclusive, the same
     boundaries as the single-week report, so later Friday and weekend events fall out.
     """
-    ev = current_events(events).where(
+    ev = _current(events, versioned).where(
         equals_any_ci("event_type_id", ACTIVITY_TYPES)
         & contains_any_ci("employees_collection", staff))
     ev = ev.withColumn("week_start", week_start("event_date"))
@@ -220,16 +230,18 @@ def weekly_kpis(clients: DataFrame, events: DataFrame, staff: Sequence[str],
     return _ordered(out, "week_start", "employees_collection", "event_type_id")
 
 
-def orphan_events(clients: DataFrame, events: DataFrame) -> DataFrame:
+def orphan_events(clients: DataFrame, events: DataFrame,
+                  versioned: bool = True) -> DataFrame:
     """Current events whose client is missing from the client master."""
-    ev = current_events(events).join(bounded(clients.select("client_id")), "client_id",
+    ev = _current(events, versioned).join(bounded(clients.select("client_id")), "client_id",
                                      "left_anti")
     return ev.select("event_id", "client_id", "event_type_id", "event_date")
 
 
-def monthly_activity(clients: DataFrame, events: DataFrame) -> DataFrame:
+def monthly_activity(clients: DataFrame, events: DataFrame,
+                     versioned: bool = True) -> DataFrame:
     """Events and distinct clients reached per month and (trimmed, lower-cased) event type."""
-    ev = with_known_client(current_events(events), clients)
+    ev = with_known_client(_current(events, versioned), clients)
     out = (ev.groupBy(month_start("event_date").alias("month"),
                       F.lower(F.trim("event_type_id")).alias("event_type_id"))
            .agg(F.count(F.lit(1)).alias("event_count"),
@@ -273,13 +285,14 @@ def distinct_clients_approx(events: DataFrame, rsd: float | None = None) -> Data
         .alias("approx_clients"))
 
 
-def client_last_contact(clients: DataFrame, events: DataFrame) -> DataFrame:
+def client_last_contact(clients: DataFrame, events: DataFrame,
+                        versioned: bool = True) -> DataFrame:
     """Per client, the last activity-type event and the days from it to the log's end.
 
     The log's end is the latest ``event_date`` among current events, so the report does not
     depend on when it runs. Clients without any activity have NULL dates and days.
     """
-    ev = current_events(events)
+    ev = _current(events, versioned)
     log_end = ev.agg(F.max("event_date")).scalar()
     last = (ev.where(equals_any_ci("event_type_id", ACTIVITY_TYPES))
             .groupBy("client_id").agg(F.max("event_date").alias("last_activity"),
@@ -299,9 +312,9 @@ def split_logins(c: str = "employees_collection"):
 
 
 def rep_leaderboard(clients: DataFrame, events: DataFrame, start: datetime,
-                    end: datetime) -> DataFrame:
+                    end: datetime, versioned: bool = True) -> DataFrame:
     """Staff logins ranked by the activity events that list them over a period."""
-    ev = current_events(events).where(
+    ev = _current(events, versioned).where(
         equals_any_ci("event_type_id", ACTIVITY_TYPES) & in_period("event_date", start, end)
         & F.col("employees_collection").isNotNull())
     ev = with_known_client(ev, clients)

@@ -163,3 +163,18 @@ def test_upsert_touches_only_batch_ranges_and_is_order_free(spark, sf001, scratc
     for path in (a, b):
         got = crm.read_current_state(spark, path)
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_reports_over_a_current_state_table_need_no_version_step(spark, sf001, scratch_dir):
+    events, clients = crm._events(spark, sf001), crm._clients(spark, sf001)
+    crm.upsert_current_events(scratch_dir, events)
+    state = crm.read_current_state(spark, scratch_dir)
+    start, end = datetime(2025, 1, 13), datetime(2025, 1, 17)
+    pairs = [
+        (crm.support_kpis(clients, events, crm.SUPPORT_STAFF, start, end),
+         crm.support_kpis(clients, state, crm.SUPPORT_STAFF, start, end, versioned=False)),
+        (crm.monthly_activity(clients, events), crm.monthly_activity(clients, state, versioned=False)),
+        (crm.orphan_events(clients, events), crm.orphan_events(clients, state, versioned=False)),
+    ]
+    for a, b in pairs:
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
