@@ -6,8 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DAY_MONTH_YEAR = r"^\d{1,2}\.\d{1,2}\.\d{4}$"
-CLOCK = r"^(\d{1,2}):(\d{2}):(\d{2})$"
-DURATION = r"^(\d+):(\d{2}):(\d{2})$"
+# Clock time within one day: hours 0-23 (one or two digits), minutes and seconds 00-59.
+CLOCK = r"^([01]?\d|2[0-3]):[0-5]\d:[0-5]\d$"
+# Duration: any number of hours, minutes and seconds 00-59.
+DURATION = r"^\d+:[0-5]\d:[0-5]\d$"
 
 
 def _col(c: Column | str) -> Column:
@@ -20,24 +22,24 @@ def parse_day_month_year(c: Column | str) -> Column:
     return F.when(c.rlike(DAY_MONTH_YEAR), F.try_to_date(c, "d.M.yyyy"))
 
 
+def _hms_seconds(c: Column, cast: str) -> Column:
+    parts = F.split(c, ":")
+    return (parts[0].cast(cast) * 3600 + parts[1].cast(cast) * 60 + parts[2].cast(cast))
+
+
 def parse_clock_seconds(c: Column | str) -> Column:
-    """``HH:MM:SS`` within one day to seconds since midnight (int); NULL if it does not parse."""
+    """``HH:MM:SS`` within one day to seconds since midnight (int); NULL if it does not parse.
+
+    The pattern checks every range, so the split parts always convert.
+    """
     c = _col(c)
-    h = F.regexp_extract(c, CLOCK, 1).cast("int")
-    m = F.regexp_extract(c, CLOCK, 2).cast("int")
-    s = F.regexp_extract(c, CLOCK, 3).cast("int")
-    ok = c.rlike(CLOCK) & (h < 24) & (m < 60) & (s < 60)
-    return F.when(ok, h * 3600 + m * 60 + s)
+    return F.when(c.rlike(CLOCK), _hms_seconds(c, "int"))
 
 
 def parse_duration_seconds(c: Column | str) -> Column:
     """``H:MM:SS`` with any number of hours to total seconds (bigint); NULL if it does not parse."""
     c = _col(c)
-    h = F.regexp_extract(c, DURATION, 1).cast("long")
-    m = F.regexp_extract(c, DURATION, 2).cast("long")
-    s = F.regexp_extract(c, DURATION, 3).cast("long")
-    ok = c.rlike(DURATION) & (m < 60) & (s < 60)
-    return F.when(ok, h * 3600 + m * 60 + s)
+    return F.when(c.rlike(DURATION), _hms_seconds(c, "long"))
 
 
 def at_seconds(day: Column | str, seconds: Column | str) -> Column:
