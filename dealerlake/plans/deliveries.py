@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from dealerlake.functions.text import contains_any_literal
 from dealerlake.operators.expand import expand_units
 from dealerlake.operators.joins import bounded
+from dealerlake.operators.relational import filter_not_equal
 from dealerlake.session import job_dir
 from dealerlake.sources.tables import read_table
 from dealerlake.sources.workbooks import export_workbooks
@@ -49,10 +50,9 @@ def delivery_master(sales: DataFrame) -> DataFrame:
     q = F.col("quantity")
     small_loader = (F.col("category") == F.lit(EXCLUDED_CATEGORY)) & F.col("section").isin(
         list(EXCLUDED_SECTIONS))
-    kept = sales.where(
+    kept = filter_not_equal(sales.where(
         ~contains_any_literal("category", EXCLUDED_KEYWORDS)
-        & ~F.coalesce(small_loader, F.lit(False))
-        & (q.isNull() | (q != 0)))
+        & ~F.coalesce(small_loader, F.lit(False))), "quantity", 0.0)
     kept = kept.withColumn("quantity", F.when(~F.isnan(q), q))
     rows = expand_units(kept, "quantity")
     rows = rows.withColumn("period", F.col("source_month"))

@@ -30,6 +30,7 @@ from dealerlake.functions.numeric import parse_decimal_text
 from dealerlake.operators.joins import bounded
 from dealerlake.operators.materialize import materialize
 from dealerlake.operators.ranking import top_per_group
+from dealerlake.operators.relational import distinct_values_by
 from dealerlake.sources.tables import read_table
 
 # Polish month names in calendar order, as written in lower-case file names...
@@ -389,10 +390,8 @@ def quantity_quantiles(clean: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def section_label_audit(history: DataFrame, clean: DataFrame) -> DataFrame:
     """Size classes seen under each type, before (``raw``) and after (``clean``) fixing."""
     def audit(df: DataFrame, stage: str) -> DataFrame:
-        return (df.where(F.col("type").isNotNull()).groupBy("type")
-                .agg(F.sort_array(F.collect_set("section")).alias("sections"),
-                     F.max(F.col("section").isNull()).alias("has_null"))
-                .select(F.lit(stage).alias("stage"), "type", "sections", "has_null"))
+        return distinct_values_by(df, "type", "section").select(
+            F.lit(stage).alias("stage"), "type", F.col("values").alias("sections"), "has_null")
     return audit(history, "raw").unionByName(audit(clean, "clean"))
 
 

@@ -20,6 +20,7 @@ from dealerlake.functions.numeric import round_half_even
 from dealerlake.functions.temporal import (at_seconds, day_and_clock, parse_clock_seconds,
                                            parse_day_month_year, parse_duration_seconds,
                                            weekday_name, weekday_number)
+from dealerlake.operators.relational import first_rows, last_rows, share_of_group, sum_by
 from dealerlake.sources.tables import read_delimited, read_table
 
 FRIDAY_HOURS = 5
@@ -119,14 +120,17 @@ def user_category_hours(entries: DataFrame) -> DataFrame:
                  F.count("duration_seconds").alias("entries")))
 
 
+def seconds_by_user_category(entries: DataFrame) -> DataFrame:
+    """Logged seconds per user and category: NULL keys dropped, all-NULL groups give 0."""
+    return sum_by(entries, ["user", "category"], "duration_seconds", "total_seconds")
+
+
 def _rounded_user_category(entries: DataFrame) -> DataFrame:
     per = user_category_hours(entries)
-    total = F.sum("hours").over(Window.partitionBy("user"))
     return per.select(
         "user", "category",
         round_half_even("hours", 2).alias("hours"), "entries",
-        round_half_even(F.try_divide(F.col("hours"), F.nullif(total, F.lit(0.0))) * 100, 2)
-        .alias("percentage"))
+        round_half_even(share_of_group(per, ["user"], "hours"), 2).alias("percentage"))
 
 
 def hours_by_user_category(entries: DataFrame) -> DataFrame:
@@ -229,9 +233,8 @@ def hourly_crosstab(entries: DataFrame, first_hour: int = 8, last_hour: int = 16
 
 def duration_text(entries: DataFrame) -> DataFrame:
     """Summed time per user and category as ``D days HH:MM:SS``."""
-    per = (_categorised(entries).groupBy("user", "category")
-           .agg(F.coalesce(F.sum("duration_seconds"), F.lit(0)).cast("long")
-                .alias("total_seconds")))
+    per = seconds_by_user_category(entries).withColumn(
+        "total_seconds", F.col("total_seconds").cast("long"))
     return per.withColumn("total_text", day_and_clock("total_seconds"))
 
 
@@ -242,17 +245,17 @@ PREVIEW_ORDER = ["start_date", "start_seconds", "user", "category", "end_date",
 def preview(entries: DataFrame, n: int = 5) -> DataFrame:
     """First and last ``n`` entries in a stated order, positions 1..n and -n..-1.
 
-    Both ends are top-k selections (each task keeps its own k before one small merge);
-    the table is never sorted as a whole.
+    Both ends are top-k selections; the table is never sorted as a whole.
     """
     cols = ["user", "category", "start_date", "start_seconds", "end_date", "end_seconds",
             "duration_seconds"]
-    asc = [F.col(c).asc_nulls_last() for c in PREVIEW_ORDER]
-    desc = [F.col(c).desc_nulls_first() for c in PREVIEW_ORDER]
-    head = entries.select(*cols).orderBy(*asc).limit(n)
-    tail = entries.select(*cols).orderBy(*desc).limit(n)
-    head = head.withColumn("position", F.row_number().over(Window.orderBy(*asc)))
-    tail = tail.withColumn("position", -F.row_number().over(Window.orderBy(*desc)))
+    rows = entries.select(*cols)
+    forward = [F.col(c).asc_nulls_last() for c in PREVIEW_ORDER]
+    backward = [F.col(c).desc_nulls_first() for c in PREVIEW_ORDER]
+    head = first_rows(rows, PREVIEW_ORDER, n).withColumn(
+        "position", F.row_number().over(Window.orderBy(*forward)))
+    tail = last_rows(rows, PREVIEW_ORDER, n).withColumn(
+        "position", -F.row_number().over(Window.orderBy(*backward)))
     return head.unionByName(tail).select("position", *cols).orderBy("position")
 
 
