@@ -44,3 +44,17 @@ def test_canonical_names_and_month_dimension(spark):
     assert [tuple(r) for r in df.select(year, month).collect()] == [(2019, 5), (None, None)]
     months = month_dimension(spark).collect()
     assert len(months) == 12 and (months[0].month_id, months[0].month) == (1, "01")
+
+
+def test_partitioned_jdbc_read(spark):
+    from dealerlake.sources.tables import read_jdbc
+    # An in-memory database inside the Spark JVM itself: no server, no port.
+    url = "jdbc:derby:memory:dealerlake_test;create=true"
+    df = spark.createDataFrame([(i, f"client {i}") for i in range(1, 101)],
+                               "CLIENT_ID int, FULL_NAME string")
+    df.write.jdbc(url, "CLIENTS", mode="overwrite",
+                  properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    back = read_jdbc(spark, url, "CLIENTS", "CLIENT_ID", 1, 100, 4,
+                     {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    assert back.rdd.getNumPartitions() == 4
+    assert back.where("CLIENT_ID > 90").count() == 10
