@@ -285,6 +285,24 @@ def distinct_clients_approx(events: DataFrame, rsd: float | None = None) -> Data
         .alias("approx_clients"))
 
 
+def staff_daily_activity(clients: DataFrame, events: DataFrame, start: datetime,
+                         end: datetime, versioned: bool = True) -> DataFrame:
+    """Activity-type events per staff login and calendar day over a period.
+
+    Employee lists are split into single logins (trimmed, lower-cased, each counted once
+    per event), so shared events count for every login they list.
+    """
+    ev = _current(events, versioned).where(
+        equals_any_ci("event_type_id", ACTIVITY_TYPES) & in_period("event_date", start, end)
+        & F.col("employees_collection").isNotNull())
+    ev = with_known_client(ev, clients)
+    logins = ev.select(F.explode(split_logins()).alias("login"),
+                       F.col("event_date").cast("date").alias("day"), "client_id")
+    return logins.groupBy("login", "day").agg(
+        F.count(F.lit(1)).alias("activities"),
+        F.count_distinct("client_id").alias("clients"))
+
+
 def client_last_contact(clients: DataFrame, events: DataFrame,
                         versioned: bool = True) -> DataFrame:
     """Per client, the last activity-type event and the days from it to the log's end.
@@ -454,6 +472,12 @@ def rep_leaderboard_job(spark: SparkSession, folder: str,
     return rep_leaderboard(_clients(spark, folder), _events(spark, folder), start, end)
 
 
+def staff_daily_activity_job(spark: SparkSession, folder: str,
+                             start: datetime = datetime(2025, 1, 1),
+                             end: datetime = datetime(2025, 3, 31)) -> DataFrame:
+    return staff_daily_activity(_clients(spark, folder), _events(spark, folder), start, end)
+
+
 def client_last_contact_job(spark: SparkSession, folder: str) -> DataFrame:
     return client_last_contact(_clients(spark, folder), _events(spark, folder))
 
@@ -612,3 +636,15 @@ SELECT c.client_id, c.short_name, c.city, l.last_activity, CAST(coalesce(l.activ
          AS days_since
 FROM crm_clients c LEFT JOIN last l ON l.client_id = c.client_id
 """
+
+STAFF_DAILY_ACTIVITY_SQL = f"""
+WITH cur AS ({CURRENT_EVENTS_SQL}),
+ev AS (SELECT * FROM cur WHERE client_id IN (SELECT client_id FROM crm_clients)
+       AND lower(event_type_id) IN ('offer', 'visit', 'contact', 'note')
+       AND event_date BETWEEN TIMESTAMP '2025-01-01 00:00:00' AND TIMESTAMP '2025-03-31 00:00:00'
+       AND employees_collection IS NOT NULL),
+l AS (SELECT DISTINCT event_id, client_id, CAST(event_date AS DATE) AS day,
+             lower(trim(unnest(string_split(employees_collection, ',')))) AS login FROM ev)
+SELECT login, day, count(*) AS activities, count(DISTINCT client_id) AS clients
+FROM l WHERE login <> '' GROUP BY 1, 2
+"""

@@ -112,6 +112,15 @@ def winners_by_region(report: DataFrame) -> DataFrame:
         F.sum("high_value").alias("total_value"), F.max("high_value").alias("max_value"))
 
 
+def organizer_summary(report: DataFrame) -> DataFrame:
+    """High-value tenders per organiser and report year: count, distinct winners (by tax
+    id), total and largest value."""
+    hv = high_value_report(report)
+    return hv.groupBy("organizer", F.year("report_date").alias("year")).agg(
+        F.count(F.lit(1)).alias("tenders"), F.count_distinct("tax_id").alias("distinct_winners"),
+        F.sum("high_value").alias("total_value"), F.max("high_value").alias("max_value"))
+
+
 def value_quantiles(sheet_rows: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Row count and approximate 50/90/99th percentiles of tender value per year added.
 
@@ -170,6 +179,10 @@ def winners_by_region_job(spark: SparkSession, folder: str) -> DataFrame:
     return winners_by_region(report_job(spark, folder))
 
 
+def organizer_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    return organizer_summary(report_job(spark, folder))
+
+
 def value_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
     return value_quantiles(_rows(spark, folder))
 
@@ -233,3 +246,9 @@ SELECT lower(trim(winner_region)) AS winner_region, count(*) AS wins, count(DIST
        sum(high_value) AS total_value, max(high_value) AS max_value
 FROM ({TENDER_REPORT_HIGH_VALUE_SQL}) GROUP BY 1
 """
+
+TENDER_ORGANIZER_SUMMARY_SQL = f"""
+SELECT organizer, CAST(year(report_date) AS INTEGER) AS year, count(*) AS tenders,
+       count(DISTINCT tax_id) AS distinct_winners, sum(high_value) AS total_value, max(high_value) AS max_value
+FROM ({TENDER_REPORT_HIGH_VALUE_SQL}) GROUP BY 1, 2
+"""

@@ -23,6 +23,7 @@ REPORTS = [
     (crm.rep_leaderboard_job, crm.REP_LEADERBOARD_SQL, False),
     (crm.events_merge_job, crm.EVENTS_MERGE_SQL, False),
     (crm.client_last_contact_job, crm.CLIENT_LAST_CONTACT_SQL, False),
+    (crm.staff_daily_activity_job, crm.STAFF_DAILY_ACTIVITY_SQL, False),
 ]
 
 

@@ -13,6 +13,7 @@ REPORTS = [
     (t.report_job, t.TENDER_REPORT_SQL),
     (t.high_value_job, t.TENDER_REPORT_HIGH_VALUE_SQL),
     (t.winners_by_region_job, t.TENDER_WINNERS_BY_REGION_SQL),
+    (t.organizer_summary_job, t.TENDER_ORGANIZER_SUMMARY_SQL),
 ]
 
 
