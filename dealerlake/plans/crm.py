@@ -64,9 +64,14 @@ def with_client(events: DataFrame, clients: DataFrame, columns: Sequence[str]) -
     return events.join(bounded(side), "client_id", "inner")
 
 
+def wall_clock(moment: datetime):
+    """A timestamp literal without time zone, the same whatever the session's zone is."""
+    return F.lit(moment.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def in_period(c: str, start: datetime, end: datetime):
     """Inclusive timestamp range; callers wanting a whole last day pass a later end."""
-    return F.col(c).between(F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz"))
+    return F.col(c).between(wall_clock(start), wall_clock(end))
 
 
 def _ordered(df: DataFrame, *cols: str) -> DataFrame:

@@ -179,3 +179,16 @@ def test_reports_over_a_current_state_table_need_no_version_step(spark, sf001, s
     ]
     for a, b in pairs:
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_period_bounds_do_not_depend_on_the_session_time_zone(spark):
+    ev = _events(spark, [(1, 1, "offer", "a.borlak", "x", "d", datetime(2025, 1, 13), M),
+                         (2, 1, "offer", "a.borlak", "x", "d", datetime(2025, 1, 12, 23), M)])
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        out = crm.support_kpis(_clients(spark, [1]), ev, ["borlak"], datetime(2025, 1, 13),
+                               datetime(2025, 1, 17)).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [r.event_count for r in out] == [1]
