@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealerlake.functions.numeric import ratio_half_up
@@ -86,8 +86,11 @@ def validate_clients(clients: DataFrame) -> tuple[DataFrame, DataFrame]:
     A row is valid when its ``client_id`` is not NULL and occurs once; every row of a
     repeated id is quarantined. Text is copied unchanged.
     """
-    w = Window.partitionBy("client_id")
-    tagged = clients.withColumn("_copies", F.count(F.lit(1)).over(w))
+    # Rows per id come from a map-side combined count joined back, so an id repeated many
+    # times never has its rows buffered together.
+    copies = (clients.where(F.col("client_id").isNotNull()).groupBy("client_id")
+              .agg(F.count(F.lit(1)).alias("_copies")))
+    tagged = clients.join(copies, "client_id", "left")
     reason = (F.when(F.col("client_id").isNull(), F.lit("null client_id"))
               .when(F.col("_copies") > 1, F.lit("repeated client_id")))
     tagged = tagged.withColumn("reason", reason).drop("_copies")

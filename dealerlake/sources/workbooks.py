@@ -12,7 +12,6 @@ Writing streams each group's rows into its own workbook, so no group is held in
 from __future__ import annotations
 
 import io
-import os
 import re
 import uuid
 import zipfile

@@ -65,8 +65,15 @@ COUNT_STATE = T.StructType([
 def _move_event(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per event: when a newer version arrives, take it out of its old group and into its new
     one. Versions no newer than the stored one change nothing."""
-    pdf = pd.concat(list(frames), ignore_index=True)
-    newest = pdf.sort_values("modified_at", kind="stable").iloc[-1]
+    # Keep only the newest row while reading, so many copies of one event cost no memory.
+    newest = None
+    for pdf in frames:
+        if len(pdf):
+            candidate = pdf.loc[pdf["modified_at"].idxmax()]
+            if newest is None or candidate["modified_at"] > newest["modified_at"]:
+                newest = candidate
+    if newest is None:
+        return
     if state.exists:
         old_at, old_counted, old_emp, old_type = state.get
         if newest["modified_at"] <= pd.Timestamp(old_at):
