@@ -110,6 +110,8 @@ def file_catalog(files: DataFrame) -> DataFrame:
         F.col("year").isNotNull() & F.col("month").isNotNull(),
         F.concat(F.lit("analiza_mb_"), "year", F.lit("_"), "month", F.lit(".xlsx"))))
     valid = F.col("year").isNotNull() & F.col("month").between("01", "12")
+    # A folder-month holds a few file versions (metadata rows), so ranking them in one
+    # window is cheap; a sort spills should a folder ever hold very many.
     w = Window.partitionBy("folder", "year", "month").orderBy("path")
     first = F.row_number().over(w) == 1
     return out.withColumn("chosen", F.coalesce(valid & first, F.lit(False)))
@@ -521,8 +523,14 @@ def _cells(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "market_cells")
 
 
+def _catalog(spark: SparkSession, folder: str) -> DataFrame:
+    # One small row per file, used by several steps: kept in memory (recomputed from the
+    # file list if an executor is lost) so its name parsing runs once.
+    return file_catalog(_files(spark, folder)).cache()
+
+
 def history_job(spark: SparkSession, folder: str) -> DataFrame:
-    return market_history(file_catalog(_files(spark, folder)), _cells(spark, folder))
+    return market_history(_catalog(spark, folder), _cells(spark, folder))
 
 
 def raw_history(spark: SparkSession, folder: str) -> DataFrame:
