@@ -830,3 +830,42 @@ SELECT year, month, type, section, sum(brand_units) AS brand_units, sum(total_un
        sum(brand_units) / nullif(sum(total_units), 0) AS brand_share
 FROM pc GROUP BY 1, 2, 3, 4
 """
+
+_HISTORY_TYPES = (("path", "string"), ("row", "int"), ("col", "int"), ("year", "int"),
+                  ("month", "int"), ("region", "string"), ("type", "string"),
+                  ("section", "string"), ("quantity_text", "string"), ("brand_text", "string"))
+
+MARKET_PROFILE_SQL = f"""
+WITH h AS ({MARKET_HISTORY_SQL})
+""" + "\nUNION ALL\n".join(
+    f"SELECT CAST({i} AS INTEGER) AS position, '{c}' AS column_name, '{t}' AS data_type, "
+    f'count("{c}") AS non_null, count(*) AS rows FROM h'
+    for i, (c, t) in enumerate(_HISTORY_TYPES, 1))
+
+
+def _null_ratio_sql(stage: str, table: str, columns) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{stage}' AS stage, '{c}' AS column_name, "
+        f'coalesce(count(*) FILTER (WHERE "{c}" IS NULL) / nullif(count(*), 0), 0.0) AS null_fraction, '
+        f'count(*) FILTER (WHERE "{c}" IS NULL) > 0 AS has_null FROM {table}'
+        for c in columns)
+
+
+MARKET_NULL_RATIO_SQL = f"""
+WITH h AS ({MARKET_HISTORY_SQL}), c AS ({CLEAN_MARKET_SQL})
+{_null_ratio_sql("raw", "h", HISTORY_COLUMNS)}
+UNION ALL
+{_null_ratio_sql("clean", "c", CLEAN_COLUMNS)}
+"""
+
+MARKET_DESCRIBE_SQL = f"""
+WITH c AS ({CLEAN_MARKET_SQL}),
+s AS (""" + "\nUNION ALL\n".join(
+    f"SELECT '{x}' AS column_name, CAST({x} AS DOUBLE) AS v FROM c"
+    for x in ("year", "month", "quantity", "brand_quantity")) + """)
+SELECT column_name, count(v) AS count, avg(v) AS mean,
+       CASE WHEN count(v) >= 2 THEN stddev_samp(v) END AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75,
+       max(v) AS max
+FROM s GROUP BY column_name
+"""

@@ -26,6 +26,9 @@ REPORTS = [
     (m.section_audit_job, m.SECTION_LABEL_AUDIT_SQL),
     (m.null_mask_job, m.MARKET_NULL_MASK_SQL),
     (m.brand_share_job, m.MARKET_BRAND_SHARE_SQL),
+    (m.profile_job, m.MARKET_PROFILE_SQL),
+    (m.null_ratio_job, m.MARKET_NULL_RATIO_SQL),
+    (m.describe_job, m.MARKET_DESCRIBE_SQL),
 ]
 
 
