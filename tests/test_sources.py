@@ -58,3 +58,31 @@ def test_partitioned_jdbc_read(spark):
                      {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
     assert back.rdd.getNumPartitions() == 4
     assert back.where("CLIENT_ID > 90").count() == 10
+
+
+def test_ingest_exports_writes_entries_and_quarantine(spark, scratch_dir):
+    from dealerlake.plans.timesheets import ingest_exports
+    # Made-up export: one good row, one with an impossible date.
+    path = os.path.join(scratch_dir, "export.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("user;category;start_date;start_time;end_date;end_time;duration\n")
+        fh.write("Ola Nowak;Oferty;2.12.2024;08:00:00;2.12.2024;09:00:00;01:00:00\n")
+        fh.write("Ola Nowak;Oferty;31.02.2024;08:00:00;2.12.2024;09:00:00;01:00:00\n")
+    entries = ingest_exports(spark, path, os.path.join(scratch_dir, "entries"),
+                             os.path.join(scratch_dir, "quarantine"))
+    assert [r.duration_seconds for r in entries.collect()] == [3600]
+    bad = spark.read.parquet(os.path.join(scratch_dir, "quarantine")).collect()
+    assert [(r.start_date, r.failing_column) for r in bad] == [("31.02.2024", "start_date")]
+
+
+def test_client_load_replaces_the_previous_load(spark, scratch_dir):
+    from dealerlake.plans.crm import load_clients
+    from dealerlake.sources.tables import CRM_CLIENTS
+    table, quarantine = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "q")
+    first = spark.createDataFrame([(1, "A", "A", "c", "a", "a", "x"),
+                                   (2, "B", "B", "c", "a", "a", "x")], CRM_CLIENTS)
+    second = spark.createDataFrame([(3, "C", "C", "c", "a", "a", "x"),
+                                    (3, "C2", "C2", "c", "a", "a", "x")], CRM_CLIENTS)
+    assert load_clients(first, table, quarantine).count() == 2
+    assert load_clients(second, table, quarantine).count() == 0
+    assert spark.read.parquet(quarantine).count() == 2
