@@ -148,7 +148,8 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     shared = groups.groupBy(id_col).count().where(f"count > 1 or {id_col} is null").select(id_col)
     shared = cut_lineage(shared)
     copies = groups.where(F.col(id_col) != F.col("component_id")).select(id_col)
-    plain = docs.join(copies.union(shared).distinct(), id_col, "left_anti").select(docs.columns)
+    plain = (docs.where(F.col(id_col).isNotNull())
+             .join(copies.union(shared).distinct(), id_col, "left_anti").select(docs.columns))
     # Ids don't tell these rows apart, so their texts are looked at again.
     own = "_fingerprint"
     label = groups.select(F.col("fingerprint").alias(own), "component_id").distinct()
