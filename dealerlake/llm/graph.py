@@ -20,8 +20,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 def spread(df: DataFrame) -> DataFrame:
     """``df`` over all tasks: for small tables whose rows each make thousands of others."""
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-                          *df.columns)
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def connected_components(links: DataFrame, max_rounds: int = 60) -> DataFrame:
@@ -29,9 +28,10 @@ def connected_components(links: DataFrame, max_rounds: int = 60) -> DataFrame:
 
     ``links`` has columns ``a`` and ``b`` of an orderable type; order, repeats and self-links
     don't matter, nulls link nothing. Two steps alternate until each component is a star around
-    its smallest node. The first ties each node's larger neighbours to its smallest one, the second does so with the
-    smaller neighbours; the number of rounds grows with the logarithm of a component's size. A round is two aggregations and
-    two joins over the links; hubs only ever appear as join keys, which Spark can split.
+    its smallest node. The first ties each node's larger neighbours to its smallest one, the
+    second does so with the smaller neighbours; the number of rounds grows with the logarithm of
+    a component's size. A round is two aggregations and two joins over the links; hubs only ever
+    appear as join keys, which Spark can split.
     """
     def tidy(df: DataFrame) -> DataFrame:
         return (df.where(F.col("a") != F.col("b"))

@@ -102,12 +102,11 @@ def near_links(fingerprints: DataFrame, max_bits: int = 4) -> DataFrame:
         return kept.select("fp", F.explode(F.transform(
             F.lit(masks), lambda m: F.col("fp").bitwiseXOR(m))).alias("value"))
 
-    inner = emit(near)
-    hubs = inner.groupBy("value").agg(F.min("fp").alias("hub"), F.max("fp").alias("high"))
-    if not odd:
-        hubs = hubs.where("hub < high")
-    outer = inner.union(emit(far)) if odd else inner
-    links = outer.join(hubs.select("value", "hub"), "value").where("fp != hub")
+    emitted = emit(near).withColumn("inner", F.lit(True))
+    if odd:
+        emitted = emitted.union(emit(far).withColumn("inner", F.lit(False)))
+    hub = F.min(F.when(F.col("inner"), F.col("fp"))).over(Window.partitionBy("value"))
+    links = emitted.select("fp", hub.alias("hub")).where("fp != hub")
     return (links.where(F.bit_count(F.col("fp").bitwiseXOR(F.col("hub"))) <= max_bits)
             .select(F.col("fp").alias("a"), F.col("hub").alias("b")).distinct())
 
