@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dealerlake.llm.columns import let, words
 
-SIZE = 128
+SIZE = 192
 
 
 def fingerprint(text: Column, shingle: int = 5, size: int = SIZE) -> Column:
