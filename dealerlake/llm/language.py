@@ -31,7 +31,7 @@ SCRIPTS = [
 NAMES = sorted({name for _, name in SCRIPTS})
 FEATURES = 1 << 16
 # Letters handled at once, which bounds a task's memory.
-LETTERS = 1 << 20
+LETTERS = 1 << 19
 IMPOSSIBLE = -30.0
 
 
@@ -147,6 +147,8 @@ class LanguageModel:
         spans: list[list[dict]] = [[] for _ in range(len(texts))]
         for rows, group in batches(texts.fillna("")) if self.languages else ():
             words, path = self.spans(group, switch_penalty)
+            if not len(path):
+                continue
             shape = len(group), len(self.languages)
             letters = np.zeros(shape)
             np.add.at(letters, (words.text[path >= 0], path[path >= 0]), words.length[path >= 0])
