@@ -24,7 +24,8 @@ def parse_day_month_year(c: Column | str) -> Column:
 
 def _hms_seconds(c: Column, cast: str) -> Column:
     parts = F.split(c, ":")
-    return (parts[0].cast(cast) * 3600 + parts[1].cast(cast) * 60 + parts[2].cast(cast))
+    return F.try_add(F.try_multiply(parts[0].try_cast(cast), F.lit(3600)),
+                     parts[1].try_cast(cast) * 60 + parts[2].try_cast(cast))
 
 
 def parse_clock_seconds(c: Column | str) -> Column:
@@ -37,7 +38,10 @@ def parse_clock_seconds(c: Column | str) -> Column:
 
 
 def parse_duration_seconds(c: Column | str) -> Column:
-    """``H:MM:SS`` with any number of hours to total seconds (bigint); NULL if it does not parse."""
+    """``H:MM:SS`` with any number of hours to total seconds (bigint).
+
+    NULL if it does not parse or is too long for a bigint.
+    """
     c = _col(c)
     return F.when(c.rlike(DURATION), _hms_seconds(c, "long"))
 

@@ -14,26 +14,18 @@ def expand_units(df: DataFrame, col: str) -> DataFrame:
     is fractional, one more holding q - floor(q). Other rows (q <= 1, negative or NULL)
     stay single. The sum of the column is preserved.
 
-    Rows of up to ``CHUNK`` units expand where they are. Larger counts are first cut into
-    chunk descriptors, which are spread over all tasks (a shuffle of a few small rows)
-    before their units are generated, so one huge count neither builds one huge array nor
-    produces all its rows in one task.
+    A count is cut into chunks before its units are generated, so a huge one never builds a
+    huge array.
     """
     q = F.col(col)
     n = F.when(q > 1, F.ceil(q)).otherwise(F.lit(1)).cast("long")
     whole = F.when(q > 1, F.floor(q)).cast("long")
-    prepared = df.withColumn("_n", n).withColumn("_whole", whole)
-
-    small = prepared.where(F.col("_n") <= CHUNK).withColumn(
-        "_unit", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"))))
     chunks = F.sequence(F.lit(0).cast("long"), F.floor((F.col("_n") - 1) / CHUNK).cast("long"))
-    large = (prepared.where(F.col("_n") > CHUNK).withColumn("_chunk", F.explode(chunks))
-             .repartition("_chunk", *df.columns))
     first = F.col("_chunk") * CHUNK + 1
     last = F.least(F.col("_chunk") * CHUNK + CHUNK, F.col("_n"))
-    large = large.withColumn("_unit", F.explode(F.sequence(first, last))).drop("_chunk")
-
-    out = small.unionByName(large)
+    out = (df.withColumn("_n", n).withColumn("_whole", whole)
+           .withColumn("_chunk", F.explode(chunks))
+           .withColumn("_unit", F.explode(F.sequence(first, last))).drop("_chunk"))
     value = (F.when(F.col("_whole").isNull(), q)
              .when(F.col("_unit") <= F.col("_whole"), F.lit(1.0))
              .otherwise(q - F.col("_whole")))

@@ -14,19 +14,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealerlake.functions.numeric import ratio_half_up
 from dealerlake.functions.temporal import month_start, week_start
 from dealerlake.functions.text import (contains_all_ci, contains_any_ci, contains_ci,
                                        equals_any_ci)
-from dealerlake.operators.joins import bounded
 from dealerlake.operators.materialize import materialize
 from dealerlake.operators.ranking import rank_counts
 from dealerlake.operators.versions import latest_version
-from dealerlake.sources.paths import child_names
-from dealerlake.sources.tables import read_table
+from dealerlake.session import job_dir
+from dealerlake.sources.tables import read_stored, read_table
 
 # Event types that count as client activities in the sales-support reports.
 ACTIVITY_TYPES = ("offer", "visit", "contact", "note")
@@ -48,9 +47,22 @@ def _current(events: DataFrame, versioned: bool) -> DataFrame:
     return current_events(events) if versioned else events
 
 
+def _current_where(events: DataFrame, versioned: bool, passes: Column) -> DataFrame:
+    """The current events that pass a filter.
+
+    A current version that passes is itself a version that passes, so only events with such a
+    version are looked at; the rest of the log is neither shuffled nor sorted.
+    """
+    if not versioned:
+        return events.where(passes)
+    some = events.where(passes).select(F.col("event_id").alias("_id")).distinct()
+    candidates = events.join(some, F.col("event_id").eqNullSafe(F.col("_id")), "left_semi")
+    return current_events(candidates).where(passes)
+
+
 def with_known_client(events: DataFrame, clients: DataFrame) -> DataFrame:
     """Events whose client is in the client master (a semi-join: no client columns)."""
-    return events.join(bounded(clients.select("client_id")), "client_id", "left_semi")
+    return events.join(clients.select("client_id"), "client_id", "left_semi")
 
 
 def with_client(events: DataFrame, clients: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -61,7 +73,7 @@ def with_client(events: DataFrame, clients: DataFrame, columns: Sequence[str]) -
     execution splits that hot key.
     """
     side = clients.select("client_id", *[c for c in columns if c != "client_id"])
-    return events.join(bounded(side), "client_id", "inner")
+    return events.join(side, "client_id", "inner")
 
 
 def wall_clock(moment: datetime):
@@ -119,10 +131,10 @@ def client_directory(clients: DataFrame, area_id: str) -> DataFrame:
 def event_counts(clients: DataFrame, events: DataFrame, staff: Sequence[str],
                  start: datetime, end: datetime, versioned: bool = True) -> DataFrame:
     """Events per employee list and event type for the listed staff over a period."""
-    ev = with_known_client(_current(events, versioned), clients)
-    ev = ev.where(F.col("event_type_id").isNotNull()
-                  & contains_any_ci("employees_collection", staff)
-                  & in_period("event_date", start, end))
+    ev = with_known_client(_current_where(
+        events, versioned, F.col("event_type_id").isNotNull()
+        & contains_any_ci("employees_collection", staff)
+        & in_period("event_date", start, end)), clients)
     out = (ev.groupBy(F.lower("employees_collection").alias("employees_collection"),
                       F.lower("event_type_id").alias("event_type_id"))
            .agg(F.count(F.lit(1)).alias("event_count")))
@@ -132,7 +144,7 @@ def event_counts(clients: DataFrame, events: DataFrame, staff: Sequence[str],
 def employee_events(clients: DataFrame, events: DataFrame, employee: str,
                     start: datetime, end: datetime, versioned: bool = True) -> DataFrame:
     """One employee's client activities in a period, with client details."""
-    ev = _current(events, versioned).where(
+    ev = _current_where(events, versioned, 
         equals_any_ci("event_type_id", ACTIVITY_TYPES)
         & contains_ci("employees_collection", employee)
         & in_period("event_date", start, end))
@@ -145,7 +157,7 @@ def employee_events(clients: DataFrame, events: DataFrame, employee: str,
 def event_search(clients: DataFrame, events: DataFrame, terms: Sequence[str],
                  versioned: bool = True) -> DataFrame:
     """Client activities whose description mentions every term (ignoring case), any date."""
-    ev = _current(events, versioned).where(
+    ev = _current_where(events, versioned, 
         equals_any_ci("event_type_id", ACTIVITY_TYPES) & contains_all_ci("description", terms))
     ev = with_client(ev, clients, ["short_name", "full_name", "city", "area_name"])
     out = ev.select("event_id", "client_id", "short_name", "employees_collection",
@@ -159,7 +171,7 @@ def client_offers(clients: DataFrame, events: DataFrame, client_id: int,
     """Every offer made to one client, oldest first, with the day it was made."""
     # The client filter must follow the version choice: a later version may move the
     # event to another client.
-    ev = _current(events, versioned).where((F.col("client_id") == F.lit(client_id))
+    ev = _current_where(events, versioned, (F.col("client_id") == F.lit(client_id))
                                       & equals_any_ci("event_type_id", ["offer"]))
     ev = with_client(ev, clients.where(F.col("client_id") == F.lit(client_id)), ["short_name"])
     out = (ev.orderBy(F.col("event_date").asc_nulls_first(),
@@ -180,7 +192,7 @@ def support_kpis(clients: DataFrame, events: DataFrame, staff: Sequence[str],
     ``daily`` is the count divided by the number of working days, rounded to one decimal
     with halves away from zero.
     """
-    ev = _current(events, versioned).where(
+    ev = _current_where(events, versioned, 
         equals_any_ci("event_type_id", ACTIVITY_TYPES)
         & contains_any_ci("employees_collection", staff)
         & in_period("event_date", start, end))
@@ -204,7 +216,7 @@ def on_behalf_kpis(clients: DataFrame, events: DataFrame, staff: Sequence[str],
     for s in staff:
         entered_for_other = entered_for_other | (
             contains_ci("added_by_employee_id", s) & ~contains_ci("employees_collection", s))
-    ev = _current(events, versioned).where(
+    ev = _current_where(events, versioned, 
         F.col("event_type_id").isNotNull()
         & F.col("added_by_employee_id").isNotNull()
         & F.col("employees_collection").isNotNull()
@@ -224,7 +236,7 @@ def weekly_kpis(clients: DataFrame, events: DataFrame, staff: Sequence[str],
     Each Monday's window runs from Monday 00:00 to Friday 00:00 inclusive, the same
     boundaries as the single-week report, so later Friday and weekend events fall out.
     """
-    ev = _current(events, versioned).where(
+    ev = _current_where(events, versioned, 
         equals_any_ci("event_type_id", ACTIVITY_TYPES)
         & contains_any_ci("employees_collection", staff))
     ev = ev.withColumn("week_start", week_start("event_date"))
@@ -241,7 +253,7 @@ def weekly_kpis(clients: DataFrame, events: DataFrame, staff: Sequence[str],
 def orphan_events(clients: DataFrame, events: DataFrame,
                   versioned: bool = True) -> DataFrame:
     """Current events whose client is missing from the client master."""
-    ev = _current(events, versioned).join(bounded(clients.select("client_id")), "client_id",
+    ev = _current(events, versioned).join(clients.select("client_id"), "client_id",
                                      "left_anti")
     return ev.select("event_id", "client_id", "event_type_id", "event_date")
 
@@ -257,40 +269,18 @@ def monthly_activity(clients: DataFrame, events: DataFrame,
     return _ordered(out, "month", "event_type_id")
 
 
-# Groups whose sketch estimate is below this are recounted exactly.
-EXACT_BELOW = 32
+def distinct_clients_approx(events: DataFrame) -> DataFrame:
+    """Distinct clients per month and (lower-cased) employee list; the count is exact.
 
-
-def distinct_clients_approx(events: DataFrame, rsd: float | None = None) -> DataFrame:
-    """Distinct clients per month and (lower-cased) employee list, within a relative error.
-
-    By default the count is exact and planned in two aggregations: (group, client) pairs
-    are deduplicated map-side, so each pair crosses the network at most once per task
-    however many events repeat it (one busy client collapses to one pair), and the final
-    count keeps a fixed-size buffer. With many small groups this is cheaper than a sketch,
-    whose buffer (kilobytes per group) outweighs the pairs it summarises.
-
-    With ``rsd`` set, each group gets a HyperLogLog++ sketch of that relative error
-    instead, for few groups with very many clients; groups estimated below
-    ``EXACT_BELOW`` are then recounted exactly, so small counts are never off.
+    (group, client) pairs are deduplicated before the shuffle, so each pair crosses the network
+    at most once per task however many events repeat it, and the final count keeps a fixed-size
+    buffer.
     """
-    keyed = events.select(month_start("event_date").alias("month"),
-                          F.lower("employees_collection").alias("employees_collection"),
-                          "client_id")
     keys = ["month", "employees_collection"]
-    if rsd is None:
-        pairs = keyed.select(*keys, "client_id").distinct()
-        return pairs.groupBy(*keys).agg(F.count("client_id").alias("approx_clients"))
-    approx = keyed.groupBy(*keys).agg(
-        F.approx_count_distinct("client_id", rsd).alias("approx_clients"))
-    small = approx.where(F.col("approx_clients") < EXACT_BELOW).select(*keys)
-    exact = (keyed.join(small, [keyed[k].eqNullSafe(small[k]) for k in keys], "left_semi")
-             .groupBy(*keys).agg(F.count_distinct("client_id").alias("exact_clients")))
-    joined = approx.join(exact, [approx[k].eqNullSafe(exact[k]) for k in keys], "left")
-    return joined.select(
-        *[approx[k] for k in keys],
-        F.coalesce(exact["exact_clients"], approx["approx_clients"]).cast("long")
-        .alias("approx_clients"))
+    pairs = events.select(month_start("event_date").alias("month"),
+                          F.lower("employees_collection").alias("employees_collection"),
+                          "client_id").distinct()
+    return pairs.groupBy(*keys).agg(F.count("client_id").alias("approx_clients"))
 
 
 def staff_daily_activity(clients: DataFrame, events: DataFrame, start: datetime,
@@ -300,7 +290,7 @@ def staff_daily_activity(clients: DataFrame, events: DataFrame, start: datetime,
     Employee lists are split into single logins (trimmed, lower-cased, each counted once
     per event), so shared events count for every login they list.
     """
-    ev = _current(events, versioned).where(
+    ev = _current_where(events, versioned, 
         equals_any_ci("event_type_id", ACTIVITY_TYPES) & in_period("event_date", start, end)
         & F.col("employees_collection").isNotNull())
     ev = with_known_client(ev, clients)
@@ -318,11 +308,11 @@ def client_last_contact(clients: DataFrame, events: DataFrame,
     The log's end is the latest ``event_date`` among current events, so the report does not
     depend on when it runs. Clients without any activity have NULL dates and days.
     """
-    ev = _current(events, versioned)
-    log_end = ev.agg(F.max("event_date")).scalar()
-    last = (ev.where(equals_any_ci("event_type_id", ACTIVITY_TYPES))
-            .groupBy("client_id").agg(F.max("event_date").alias("last_activity"),
-                                      F.count(F.lit(1)).alias("activities")))
+    activity = F.when(equals_any_ci("event_type_id", ACTIVITY_TYPES), F.col("event_date"))
+    last = (_current(events, versioned).groupBy("client_id")
+            .agg(F.max("event_date").alias("latest"), F.max(activity).alias("last_activity"),
+                 F.count_if(equals_any_ci("event_type_id", ACTIVITY_TYPES)).alias("activities")))
+    log_end = last.agg(F.max("latest")).scalar()
     out = clients.select("client_id", "short_name", "city").join(last, "client_id", "left")
     return out.select(
         "client_id", "short_name", "city", "last_activity",
@@ -340,7 +330,7 @@ def split_logins(c: str = "employees_collection"):
 def rep_leaderboard(clients: DataFrame, events: DataFrame, start: datetime,
                     end: datetime, versioned: bool = True) -> DataFrame:
     """Staff logins ranked by the activity events that list them over a period."""
-    ev = _current(events, versioned).where(
+    ev = _current_where(events, versioned, 
         equals_any_ci("event_type_id", ACTIVITY_TYPES) & in_period("event_date", start, end)
         & F.col("employees_collection").isNotNull())
     ev = with_known_client(ev, clients)
@@ -386,10 +376,9 @@ def upsert_current_events(table_path: str, batch: DataFrame,
     touched = [r[0] for r in keyed.select("event_range").distinct().collect()]
     if not touched:
         return
-    rows = keyed
-    if any(name.startswith("event_range=") for name in child_names(table_path)):
-        stored = spark.read.parquet(table_path).where(F.col("event_range").isin(touched))
-        rows = stored.select(*EVENT_COLUMNS, "event_range").unionByName(keyed)
+    stored = read_stored(spark, table_path, keyed.schema).where(
+        F.col("event_range").isin(touched))
+    rows = stored.unionByName(keyed)
     merged = materialize(latest_version(rows, "event_id", "modified_at"), "crm-upsert")
     (merged.orderBy("event_range", "event_id").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("event_range")
@@ -415,8 +404,9 @@ def client_directory_job(spark: SparkSession, folder: str, area_id: str = "bor")
 
 
 def clients_load_job(spark: SparkSession, folder: str) -> DataFrame:
-    valid, _ = validate_clients(_clients(spark, folder))
-    return valid
+    """Write the valid clients and the quarantine, and return the client table."""
+    path = job_dir(spark, "crm-clients")
+    return load_clients(_clients(spark, folder), f"{path}/clients", f"{path}/quarantine")
 
 
 def event_counts_job(spark: SparkSession, folder: str,
@@ -491,7 +481,10 @@ def client_last_contact_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def events_merge_job(spark: SparkSession, folder: str) -> DataFrame:
-    return merge_events(None, _events(spark, folder))
+    """Apply the activity extract to a current-state table, and return the table."""
+    path = job_dir(spark, "crm-events")
+    upsert_current_events(path, _events(spark, folder))
+    return read_current_state(spark, path)
 
 
 # ---------------------------------------------------------------- the same reports in SQL

@@ -17,11 +17,9 @@ from pyspark.sql import functions as F
 
 from dealerlake.functions.text import contains_any_literal
 from dealerlake.operators.expand import expand_units
-from dealerlake.operators.joins import bounded
 from dealerlake.operators.relational import filter_not_equal
 from dealerlake.session import job_dir
-from dealerlake.sources.tables import read_table
-from dealerlake.sources.workbooks import export_workbooks
+from dealerlake.sources.tables import read_table, read_written
 
 # Category keywords that are not delivered by the dealer; matched case-sensitively.
 EXCLUDED_KEYWORDS = ("STABILIZATORY", "FREZARKI", "ROZŚCIEŁACZE", "WALCE", "RÓWNIARKI",
@@ -64,7 +62,7 @@ def delivery_master(sales: DataFrame) -> DataFrame:
 def delivery_by_rep(master: DataFrame, territories: DataFrame) -> DataFrame:
     """Master rows paired with every representative owning their region (exact match)."""
     owners = territories.select("rep", "region").distinct()
-    routed = master.drop("rep").join(bounded(owners), "region", "inner")
+    routed = master.drop("rep").join(owners, "region", "inner")
     return routed.select(*BY_REP_COLUMNS)
 
 
@@ -73,7 +71,7 @@ def region_coverage(master: DataFrame, territories: DataFrame) -> DataFrame:
     owners = (territories.groupBy("region")
               .agg(F.count_distinct("rep").alias("owners")))
     machines = master.groupBy("region").agg(F.count(F.lit(1)).alias("machines"))
-    out = machines.join(bounded(owners), "region", "left").select(
+    out = machines.join(owners, "region", "left").select(
         "region", F.coalesce("owners", F.lit(0)).cast("long").alias("owners"), "machines")
     status = (F.when(F.col("owners") == 0, F.lit("unmapped"))
               .when(F.col("owners") > 1, F.lit("shared")).otherwise(F.lit("single")))
@@ -105,7 +103,7 @@ def unowned_machines(master: DataFrame, territories: DataFrame) -> DataFrame:
     A NULL region counts as unowned; regions are compared exactly, as the routing does.
     """
     owned = territories.select("region").where(F.col("region").isNotNull()).distinct()
-    rows = master.join(bounded(owned), "region", "left_anti")
+    rows = master.join(owned, "region", "left_anti")
     return rows.groupBy("source_month", "region").agg(
         F.count(F.lit(1)).alias("machines"),
         F.coalesce(F.sum("quantity"), F.lit(0.0)).alias("units"))
@@ -143,31 +141,6 @@ def write_by_rep(by_rep: DataFrame, sales: DataFrame, territories: DataFrame,
             os.path.join(path, f"source_month={month}", f"rep={rep}"))
 
 
-def month_file_name(month: str, rep: str | None = None) -> str:
-    return f"dostawy_{month}.xlsx" if rep is None else f"dostawy_{month}_{rep}.xlsx"
-
-
-def export_delivery_workbooks(sales: DataFrame, territories: DataFrame,
-                              out_dir: str) -> DataFrame:
-    """Spreadsheets of the master list per month and of each representative's list.
-
-    Every representative gets a workbook for every month, header-only when empty.
-    Returns one row per file written: ``file_name``, ``rows``, ``bytes``.
-    """
-    master = delivery_master(sales)
-    by_rep = delivery_by_rep(master, territories)
-    reps = territories.agg(F.sort_array(F.collect_set("rep"))).scalar()
-    months = sales.select("source_month").distinct()
-    master_files = export_workbooks(
-        master, ["source_month"], MASTER_COLUMNS[1:], out_dir,
-        lambda month: month_file_name(month), order=("category", "section"), groups=months)
-    rep_files = export_workbooks(
-        by_rep, ["source_month", "rep"], BY_REP_COLUMNS[2:] + ["rep"], out_dir,
-        month_file_name, order=("category", "section"),
-        groups=months.select("source_month", F.explode(reps).alias("rep")))
-    return master_files.unionByName(rep_files)
-
-
 # ---------------------------------------------------------------- jobs over a folder
 
 def _sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,23 +152,25 @@ def _territories(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def master_job(spark: SparkSession, folder: str) -> DataFrame:
-    return delivery_master(_sales(spark, folder))
+    """Write the master list month by month, and return what was written."""
+    master, path = delivery_master(_sales(spark, folder)), job_dir(spark, "delivery-master")
+    write_by_month(master, path)
+    return read_written(master, path)
 
 
 def by_rep_job(spark: SparkSession, folder: str) -> DataFrame:
-    return delivery_by_rep(delivery_master(_sales(spark, folder)), _territories(spark, folder))
+    """Write each representative's list for each month, and return what was written."""
+    sales, territories = _sales(spark, folder), _territories(spark, folder)
+    by_rep = delivery_by_rep(delivery_master(sales), territories)
+    path = job_dir(spark, "delivery-by-rep")
+    write_by_rep(by_rep, sales, territories, path)
+    return read_written(by_rep, path)
 
 
 def region_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
     return region_coverage(delivery_master(_sales(spark, folder)), _territories(spark, folder))
 
 
-def workbooks_export_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Export every month's delivery workbooks into a fresh folder under the shared folder."""
-    out_dir = job_dir(spark, "delivery-workbooks")
-    return export_delivery_workbooks(_sales(spark, folder), _territories(spark, folder), out_dir)
-
-
 def unowned_machines_job(spark: SparkSession, folder: str) -> DataFrame:
     return unowned_machines(delivery_master(_sales(spark, folder)), _territories(spark, folder))
 

@@ -27,11 +27,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealerlake.functions.numeric import parse_decimal_text
-from dealerlake.operators.joins import bounded
-from dealerlake.operators.materialize import materialize
 from dealerlake.operators.ranking import top_per_group
 from dealerlake.operators.relational import distinct_values_by
-from dealerlake.sources.tables import read_table
+from dealerlake.session import job_dir
+from dealerlake.sources.tables import read_table, read_written
 
 # Polish month names in calendar order, as written in lower-case file names...
 MONTH_NAMES = ("styczeń", "luty", "marzec", "kwiecień", "maj", "czerwiec", "lipiec",
@@ -134,7 +133,7 @@ def month_sheets(catalog: DataFrame, cells: DataFrame) -> DataFrame:
     Polish month name (case-sensitive), so a sheet named ``2012`` matches 01 and 12.
     """
     chosen = catalog.where("chosen").select("path", "month")
-    sheets = (cells.join(bounded(chosen.select("path")), "path", "left_semi")
+    sheets = (cells.join(chosen.select("path"), "path", "left_semi")
               .select("path", "sheet", "sheet_idx").distinct())
     name = F.try_element_at(F.array(*[F.lit(m) for m in MONTH_NAMES_CAPITALISED]),
                             F.col("month").try_cast("int"))
@@ -303,7 +302,7 @@ def clean_market(history: DataFrame, fixes: DataFrame) -> DataFrame:
            .withColumn("brand_label", F.when(F.col("brand_quantity").isNotNull(),
                                              F.trim("brand_text"))
                        .otherwise(F.lit(MISSING_BRAND_LABEL))))
-    out = out.join(bounded(rules.withColumnRenamed("old_section", "section"), 10_000),
+    out = out.join(rules.withColumnRenamed("old_section", "section"),
                    ["type", "section"], "left")
     out = out.withColumn("section", F.coalesce("new_section", "section"))
     renamed = F.col("type")
@@ -402,16 +401,15 @@ def brand_share(clean: DataFrame) -> DataFrame:
 
     A sheet's brand count sits once per value column but is repeated on each region row of
     the fact table, so it is taken once per (file, column) before adding up; totals add
-    the region rows. Columns without a brand count (label ``Other``) are left out of both
-    sides.
+    the region rows. Columns without a brand count add to the totals only.
     """
-    per_column = (clean.where(F.col("brand_quantity").isNotNull() & F.col("type").isNotNull()
-                              & F.col("section").isNotNull())
+    per_column = (clean.where(F.col("type").isNotNull() & F.col("section").isNotNull())
                   .groupBy("path", "col", "year", "month", "type", "section")
                   .agg(F.max("brand_quantity").alias("brand_units"),
                        F.sum("quantity").alias("total_units")))
     out = per_column.groupBy("year", "month", "type", "section").agg(
-        F.sum("brand_units").alias("brand_units"), F.sum("total_units").alias("total_units"))
+        F.coalesce(F.sum("brand_units"), F.lit(0.0)).alias("brand_units"),
+        F.sum("total_units").alias("total_units"))
     return out.withColumn("brand_share", F.try_divide(F.col("brand_units"),
                                                       F.nullif(F.col("total_units"), F.lit(0.0))))
 
@@ -529,22 +527,29 @@ def _catalog(spark: SparkSession, folder: str) -> DataFrame:
     return file_catalog(_files(spark, folder)).cache()
 
 
-def history_job(spark: SparkSession, folder: str) -> DataFrame:
+def _history(spark: SparkSession, folder: str) -> DataFrame:
     return market_history(_catalog(spark, folder), _cells(spark, folder))
 
 
-def raw_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw fact table of ``folder``, written once for the cleaning stage."""
-    return materialize(history_job(spark, folder), "market-history")
+def clean_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean fact table of ``folder``, not written: a report computes only what it needs."""
+    return clean_market(_history(spark, folder), read_table(spark, folder, "section_fixes"))
 
 
-def clean_job(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_market(raw_history(spark, folder), read_table(spark, folder, "section_fixes"))
+def history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the raw facts and the load status of every file, and return the facts."""
+    path = job_dir(spark, "market-history")
+    ingest_status_job(spark, folder).write.parquet(f"{path}/status")
+    facts = _history(spark, folder)
+    facts.write.parquet(f"{path}/facts")
+    return read_written(facts, f"{path}/facts")
 
 
-def clean_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean fact table of ``folder``, written once for the reports built on it."""
-    return materialize(clean_job(spark, folder), "market-clean")
+def clean_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the clean facts by year and month, and return what was written."""
+    clean, path = clean_facts(spark, folder), job_dir(spark, "market-clean")
+    write_clean(clean, path)
+    return read_written(clean, path)
 
 
 def catalog_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -565,40 +570,40 @@ def ingest_status_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quantity_fill_job(spark: SparkSession, folder: str) -> DataFrame:
-    return quantity_fill_report(raw_history(spark, folder))
+    return quantity_fill_report(_history(spark, folder))
 
 
 def section_audit_job(spark: SparkSession, folder: str) -> DataFrame:
-    history = raw_history(spark, folder)
+    history = _history(spark, folder)
     return section_label_audit(history, clean_market(
         history, read_table(spark, folder, "section_fixes")))
 
 
 def profile_job(spark: SparkSession, folder: str) -> DataFrame:
-    return profile_columns(history_job(spark, folder))
+    return profile_columns(_history(spark, folder))
 
 
 def describe_job(spark: SparkSession, folder: str) -> DataFrame:
-    return describe_numeric(clean_table(spark, folder), ["year", "month", "quantity",
+    return describe_numeric(clean_facts(spark, folder), ["year", "month", "quantity",
                                                        "brand_quantity"])
 
 
 def null_ratio_job(spark: SparkSession, folder: str) -> DataFrame:
-    history = raw_history(spark, folder)
+    history = _history(spark, folder)
     return null_ratios(history, clean_market(history, read_table(spark, folder,
                                                                  "section_fixes")))
 
 
 def null_mask_job(spark: SparkSession, folder: str) -> DataFrame:
-    return null_mask(history_job(spark, folder))
+    return null_mask(_history(spark, folder))
 
 
 def monthly_section_average_job(spark: SparkSession, folder: str) -> DataFrame:
-    return monthly_section_average(clean_table(spark, folder))
+    return monthly_section_average(clean_facts(spark, folder))
 
 
 def top_section_job(spark: SparkSession, folder: str) -> DataFrame:
-    return top_section_per_month(monthly_section_average(clean_table(spark, folder)))
+    return top_section_per_month(monthly_section_average(clean_facts(spark, folder)))
 
 
 def mean_of_top_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -606,35 +611,35 @@ def mean_of_top_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def yearly_trend_job(spark: SparkSession, folder: str) -> DataFrame:
-    return yearly_trend(clean_table(spark, folder))
+    return yearly_trend(clean_facts(spark, folder))
 
 
 def seasonality_job(spark: SparkSession, folder: str) -> DataFrame:
-    return seasonality(clean_table(spark, folder))
+    return seasonality(clean_facts(spark, folder))
 
 
 def month_series_job(spark: SparkSession, folder: str) -> DataFrame:
-    return month_series(clean_table(spark, folder))
+    return month_series(clean_facts(spark, folder))
 
 
 def quantity_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
-    return quantity_quantiles(clean_table(spark, folder))
+    return quantity_quantiles(clean_facts(spark, folder))
 
 
 def brand_share_job(spark: SparkSession, folder: str) -> DataFrame:
-    return brand_share(clean_table(spark, folder))
+    return brand_share(clean_facts(spark, folder))
 
 
 def year_dimension_job(spark: SparkSession, folder: str) -> DataFrame:
-    return year_dimension(clean_table(spark, folder))
+    return year_dimension(clean_facts(spark, folder))
 
 
 def region_dimension_job(spark: SparkSession, folder: str) -> DataFrame:
-    return region_dimension(clean_table(spark, folder))
+    return region_dimension(clean_facts(spark, folder))
 
 
 def type_section_dimension_job(spark: SparkSession, folder: str) -> DataFrame:
-    return type_section_dimension(clean_table(spark, folder))
+    return type_section_dimension(clean_facts(spark, folder))
 
 
 # ---------------------------------------------------------------- the same reports in SQL
@@ -824,10 +829,11 @@ MARKET_BRAND_SHARE_SQL = f"""
 WITH c AS ({CLEAN_MARKET_SQL}),
 pc AS (SELECT path, col, year, month, type, section, max(brand_quantity) AS brand_units,
               sum(quantity) AS total_units
-       FROM c WHERE brand_quantity IS NOT NULL AND type IS NOT NULL AND section IS NOT NULL
+       FROM c WHERE type IS NOT NULL AND section IS NOT NULL
        GROUP BY 1, 2, 3, 4, 5, 6)
-SELECT year, month, type, section, sum(brand_units) AS brand_units, sum(total_units) AS total_units,
-       sum(brand_units) / nullif(sum(total_units), 0) AS brand_share
+SELECT year, month, type, section, coalesce(sum(brand_units), 0) AS brand_units,
+       sum(total_units) AS total_units,
+       coalesce(sum(brand_units), 0) / nullif(sum(total_units), 0) AS brand_share
 FROM pc GROUP BY 1, 2, 3, 4
 """
 

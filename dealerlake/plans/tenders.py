@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealerlake.functions.text import first_match, replace_literals, rest_of_line
-from dealerlake.operators.joins import bounded
 from dealerlake.sources.mail import extract_attachments, select_report_messages
-from dealerlake.sources.sheets import read_sheet_table
-from dealerlake.sources.tables import read_table
+from dealerlake.session import job_dir
+from dealerlake.sources.tables import read_table, read_written
 
 HIGH_VALUE_THRESHOLD = 1_000_000
 
@@ -53,20 +52,6 @@ def above(c: str, threshold: float):
     return F.when(~F.isnan(v) & (v > F.lit(threshold)), v)
 
 
-def read_tender_sheets(cells: DataFrame) -> DataFrame:
-    """Tender rows of attachment sheets given as a long cell table.
-
-    The header sits on the ninth row; only the five report columns are kept and renamed.
-    Output: ``path``, ``sheet_row`` and ``added_on``, ``subject``, ``organizer``, ``value``
-    (a number) and ``result``.
-    """
-    labels = [label for label, _ in SHEET_COLUMNS]
-    table = read_sheet_table(cells, SHEET_HEADER_ROW, labels)
-    out = table.select("path", F.col("row").alias("sheet_row"),
-                       *[F.col(f"`{label}`").alias(name) for label, name in SHEET_COLUMNS])
-    return out.withColumn("value", F.col("value").try_cast("double"))
-
-
 def notice_fields(rows: DataFrame, threshold: float = HIGH_VALUE_THRESHOLD) -> DataFrame:
     """Add the extracted winner fields and the masked high value to tender sheet rows.
 
@@ -90,12 +75,11 @@ def tender_report(messages: DataFrame, sheet_rows: DataFrame,
                   threshold: float = HIGH_VALUE_THRESHOLD) -> DataFrame:
     """Report rows of every report date, from the chosen mail of each date.
 
-    The chosen messages (one per date) are few; they are broadcast when small enough, so
-    the few messages holding most sheet rows never concentrate in one shuffle partition.
+    Adaptive execution broadcasts the chosen messages or splits those that hold most rows.
     """
     chosen = select_report_messages(messages).select("report_date",
                                                      F.col("id").alias("message_id"))
-    rows = sheet_rows.join(bounded(chosen), "message_id", "inner")
+    rows = sheet_rows.join(chosen, "message_id", "inner")
     return notice_fields(rows, threshold).select(*REPORT_COLUMNS)
 
 
@@ -167,20 +151,27 @@ def attachments_job(spark: SparkSession, folder: str) -> DataFrame:
     return extract_attachments(_messages(spark, folder))
 
 
-def report_job(spark: SparkSession, folder: str) -> DataFrame:
+def _report(spark: SparkSession, folder: str) -> DataFrame:
     return tender_report(_messages(spark, folder), _rows(spark, folder))
 
 
+def report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one report for each date, and return what was written."""
+    report, path = _report(spark, folder), job_dir(spark, "tender-reports")
+    write_daily_reports(report, path)
+    return read_written(report, path)
+
+
 def high_value_job(spark: SparkSession, folder: str) -> DataFrame:
-    return high_value_report(report_job(spark, folder))
+    return high_value_report(_report(spark, folder))
 
 
 def winners_by_region_job(spark: SparkSession, folder: str) -> DataFrame:
-    return winners_by_region(report_job(spark, folder))
+    return winners_by_region(_report(spark, folder))
 
 
 def organizer_summary_job(spark: SparkSession, folder: str) -> DataFrame:
-    return organizer_summary(report_job(spark, folder))
+    return organizer_summary(_report(spark, folder))
 
 
 def value_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:

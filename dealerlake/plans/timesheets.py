@@ -21,6 +21,7 @@ from dealerlake.functions.temporal import (at_seconds, day_and_clock, parse_cloc
                                            parse_day_month_year, parse_duration_seconds,
                                            weekday_name, weekday_number)
 from dealerlake.operators.relational import first_rows, last_rows, share_of_group, sum_by
+from dealerlake.session import job_dir
 from dealerlake.sources.tables import read_delimited, read_table
 
 FRIDAY_HOURS = 5
@@ -80,10 +81,14 @@ def parse_entries(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def ingest_exports(spark: SparkSession, export_path: str, entries_path: str,
                    quarantine_path: str) -> DataFrame:
     """Read ``;``-separated exports, write parsed entries and the quarantine, return entries."""
-    entries, quarantine = parse_entries(read_delimited(spark, export_path))
+    return write_entries(read_delimited(spark, export_path), entries_path, quarantine_path)
+
+
+def write_entries(raw: DataFrame, entries_path: str, quarantine_path: str) -> DataFrame:
+    entries, quarantine = parse_entries(raw)
     entries.write.mode("overwrite").parquet(entries_path)
     quarantine.write.mode("overwrite").parquet(quarantine_path)
-    return spark.read.parquet(entries_path)
+    return raw.sparkSession.read.parquet(entries_path)
 
 
 # ---------------------------------------------------------------- calendar and totals
@@ -285,7 +290,9 @@ def _entries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _entries(spark, folder)
+    """Write the parsed entries and the quarantine, and return the entries."""
+    path = job_dir(spark, "time-entries")
+    return write_entries(_raw(spark, folder), f"{path}/entries", f"{path}/quarantine")
 
 
 def working_calendar_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ whatever the files infer, and lets Spark prune columns and push filters to the s
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -157,3 +158,21 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet",
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.save(path)
+
+
+def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet table at ``path``, empty when there is none yet.
+
+    Spark itself looks for the path, so it may be in any file system that the session knows.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def read_written(df: DataFrame, path: str) -> DataFrame:
+    """What was written of ``df`` to ``path``, with the columns and types it had."""
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from dealerlake.sources.paths import child_names
+from dealerlake.sources.tables import read_stored
 
 BATCH_COLUMN = "batch_id"
 
@@ -21,16 +21,10 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
-def _has_batches(root: str) -> bool:
-    return any(name.startswith(f"{BATCH_COLUMN}=") for name in child_names(root))
-
-
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """All batch folders of ``root`` as one table with a ``batch_id`` column."""
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
-    if not _has_batches(root):
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(root)
+    return read_stored(spark, root, full)
 
 
 def earlier_batches(df: DataFrame, batch_id: int) -> DataFrame:

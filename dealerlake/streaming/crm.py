@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from dealerlake.operators.joins import bounded
 from dealerlake.plans.crm import EVENT_COLUMNS, current_events
 from dealerlake.session import ensure_importable, job_dir
 from dealerlake.sources.tables import CRM_EVENTS, read_table
@@ -101,7 +100,7 @@ def start_event_counts(events: DataFrame, clients: DataFrame, table: str, checkp
     far; a newer version emits -1 for its old group and +1 for its new one. Each batch
     sums its deltas per group into its own folder.
     """
-    known = bounded(clients.select("client_id").distinct().withColumn("_known", F.lit(True)))
+    known = clients.select("client_id").distinct().withColumn("_known", F.lit(True))
     keyed = (events.join(known, "client_id", "left")
              .withColumn("_known", F.coalesce("_known", F.lit(False)))
              .select("event_id", "modified_at", "employees_collection", "event_type_id",

@@ -132,12 +132,11 @@ def test_leaderboard_ranks_ties_together(spark):
         ("a.x", 2, 1), ("b.y", 2, 1), ("c.z", 1, 3)]
 
 
-@pytest.mark.parametrize("rsd", [None, 0.01])
 @pytest.mark.parametrize("folder", table_folders())
-def test_distinct_clients_approx_within_error(spark, folder, rsd):
+def test_distinct_clients_approx_within_error(spark, folder):
     events = crm._events(spark, folder)
     got = {(r.month, r.employees_collection): r.approx_clients
-           for r in crm.distinct_clients_approx(events, rsd).collect()}
+           for r in crm.distinct_clients_approx(events).collect()}
     _, exact = duck_rows(folder, """
         SELECT CAST(date_trunc('month', event_date) AS DATE), lower(employees_collection),
                count(DISTINCT client_id) FROM crm_events GROUP BY 1, 2""")
@@ -192,3 +191,15 @@ def test_period_bounds_do_not_depend_on_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert [r.event_count for r in out] == [1]
+
+
+def test_filter_follows_the_newest_version(spark):
+    day = datetime(2025, 1, 14)
+    row = lambda i, kind, at: (i, 1, kind, "mekora", "x", "d", day, datetime(2025, 1, at))
+    clients = spark.createDataFrame([(1, "S", "F", "c", "a", "a", "r")], CRM_CLIENTS)
+    # Event 1 stopped being an offer, event 2 became one, event 3 never was.
+    events = spark.createDataFrame(
+        [row(1, "offer", 1), row(1, "task", 2), row(2, "task", 1), row(2, "offer", 2),
+         row(3, "task", 1)], CRM_EVENTS)
+    out = crm.employee_events(clients, events, "mekora", datetime(2025, 1, 1), datetime(2025, 2, 1))
+    assert [r.event_id for r in out.collect()] == [2]

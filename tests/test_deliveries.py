@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from dealerlake.operators.expand import expand_units
 from dealerlake.plans import deliveries as d
 from dealerlake.sources.tables import REGISTRATIONS, TERRITORIES
-from dealerlake.sources.workbooks import read_workbooks
 from tests.conftest import table_folders
 from tests.oracle import assert_same
 
@@ -91,28 +90,3 @@ def test_rewriting_a_month_replaces_only_that_month(spark, scratch_dir):
     out = spark.read.parquet(path)
     assert sorted((r.source_month, r.category) for r in out.collect()) == [
         ("2024-01", "A"), ("2024-02", "B"), ("2024-02", "B"), ("2024-02", "B")]
-
-
-def test_workbook_export_gives_every_rep_a_file(spark, scratch_dir):
-    sales = _sales(spark, [("2024-01", "KOPARKI", "S2", "BORECKIE", "x", 1.0),
-                           ("2024-01", "KOPARKI", "S1", "BORECKIE", "x", 1.0)])
-    terr = spark.createDataFrame([("AB", "BORECKIE"), ("EF", "KAMIEŃSKIE")], TERRITORIES)
-    files = {r.file_name: r.rows for r in
-             d.export_delivery_workbooks(sales, terr, scratch_dir).collect()}
-    assert files == {"dostawy_2024-01.xlsx": 2, "dostawy_2024-01_AB.xlsx": 2,
-                     "dostawy_2024-01_EF.xlsx": 0}
-    cells = read_workbooks(spark, scratch_dir).where(F.col("path").endswith("_AB.xlsx"))
-    sections = [r.value for r in cells.where("col = 1 and row > 0").orderBy("row").collect()]
-    assert sections == ["S1", "S2"]
-
-
-def test_full_export_has_a_file_per_month_and_rep(spark, sf001, scratch_dir):
-    sales, terr = d._sales(spark, sf001), d._territories(spark, sf001)
-    files = d.export_delivery_workbooks(sales, terr, scratch_dir).collect()
-    months = sales.select("source_month").distinct().count()
-    reps = terr.select("rep").distinct().count()
-    assert len(files) == months * (1 + reps)
-    master = d.delivery_master(sales)
-    rep_rows = sum(r.rows for r in files if r.file_name.count("_") == 2)
-    assert sum(r.rows for r in files) - rep_rows == master.count()
-    assert rep_rows == d.delivery_by_rep(master, terr).count()

@@ -156,7 +156,7 @@ def test_quantity_quantiles_rank_error(spark, folder):
 
 
 def test_clean_table_rewrite_replaces_only_its_months(spark, sf001, scratch_dir):
-    clean = m.clean_table(spark, sf001)
+    clean = m.clean_facts(spark, sf001)
     m.write_clean(clean, scratch_dir)
     first = clean.select("year", "month").distinct().orderBy("year", "month").first()
     one_month = clean.where((F.col("year") == first.year) & (F.col("month") == first.month))
