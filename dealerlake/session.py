@@ -61,15 +61,21 @@ def job_dir(spark: SparkSession, name: str) -> str:
 
 
 _SHIPPED: set[str] = set()
+# A worker holds a batch several times over (as Arrow data, strings and results), so batches of
+# long texts stay well below Spark's own limit of 64 MB.
+BATCH_BYTES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def ensure_importable(spark: SparkSession) -> None:
     """Make this package importable by the Python workers of the session's executors.
 
-    Steps that run Python on executors (workbook parsing, per-event streaming state)
-    reference functions of this package; the package is zipped once per application and
-    added with ``addPyFile`` so workers can import it wherever they run.
+    Steps that run Python on executors reference functions of this package; the package is
+    zipped once per application and added with ``addPyFile`` so workers can import it wherever
+    they run. Batches sent to the workers are kept small, unless the session sets their size.
     """
+    for key, value in BATCH_BYTES.items():
+        if key not in spark.conf.getAll:
+            spark.conf.set(key, value)
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
