@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealerlake.llm.graph import cut_lineage
@@ -78,15 +78,13 @@ def _has(table: np.ndarray, grams: np.ndarray) -> np.ndarray:
 
 def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
                item_col: str = "item_id", text_col: str = "text", length: int = 5,
-               window: int = 3, min_score: float = 0.5) -> DataFrame:
+               min_score: float = 0.5) -> DataFrame:
     """``id_col``, ``item_col``, ``score``, ``end_word``: items that documents contain.
 
-    Sequences of ``length`` words that an item shares with the corpus are its seeds; of any
-    ``window`` neighbouring ones only the rarest in the corpus is followed up, so a copied run
-    of ``length + window - 1`` words always has a seed while phrases that everybody uses rarely
-    count. Around each seed the document is aligned with the item word by word. ``score`` is the
-    alignment's score over the item's words (1: an exact copy); pairs from ``min_score`` on are
-    returned, each once.
+    Every document that shares a sequence of ``length`` words with an item is compared with it,
+    whatever other documents contain: around the shared sequences the document is aligned with the
+    item word by word. ``score`` is the alignment's score over the item's words (1: an exact copy);
+    pairs from ``min_score`` on are returned, each once.
 
     Case and ASCII punctuation don't matter. Texts that are null or have fewer than ``length``
     words give nothing, in either table. Ids must be whole numbers; rows that repeat an id count
@@ -122,19 +120,20 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
         .mapInPandas(passages, "doc long, start long, passage array<long>, grams array<long>")
         .withColumn("place", F.xxhash64("doc", "start", "passage")))
     hits = found.select("place", F.explode("grams").alias("gram"))
-    common = hits.groupBy("gram").agg(F.count("*").alias("places"))
-    near = Window.partitionBy("item").orderBy("pos").rowsBetween(0, window - 1)
-    seeds = (grams.join(common, "gram")
-             .select("item", F.min(F.struct("places", "gram")).over(near)["gram"].alias("gram"))
-             .distinct())
-    pairs = hits.join(seeds, "gram").select("place", "item").distinct()
+    pairs = hits.join(grams.select("gram", "item").distinct(), "gram").select(
+        "place", "item").distinct()
 
     @F.pandas_udf("score double, end long")
     def align(passage: pd.Series, text: pd.Series) -> pd.DataFrame:
         out = []
         for own, item in zip(passage, text, strict=True):
             words = word_hashes(item).view(np.int64)
-            score, end = alignment_score(np.asarray(own), words)
+            own = np.asarray(own)
+            # Only words that the passage has can add to the score; most chance pairs end here.
+            if np.isin(words, own).sum() < min_score * len(words):
+                out.append((0.0, 0))
+                continue
+            score, end = alignment_score(own, words)
             out.append((score / len(words), end))
         return pd.DataFrame(out, columns=["score", "end"])
 

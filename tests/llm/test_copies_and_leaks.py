@@ -102,6 +102,16 @@ def test_leaks_copied_and_edited(spark):
     assert find_leaks(docs, items.limit(0)).count() == find_leaks(docs.limit(0), items).count() == 0
 
 
+def test_edited_copy_is_found_beside_exact_ones(spark):
+    item = [f"w{i}" for i in range(40)]
+    edited = [w if i % 7 else f"changed{i}" for i, w in enumerate(item)]
+    docs = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(edited)), (3, " ".join(item))],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(10, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: r.score for r in find_leaks(docs, items).collect()}
+    assert set(found) == {1, 2, 3} and found[1] == found[3] == 1 and 0.7 < found[2] < 0.8
+
+
 def test_fingerprints_estimate_sets_of_shingles(spark):
     a, b = [f"a{i}" for i in range(3000)], [f"b{i}" for i in range(1000)]
     texts = [(" ".join(a), " ".join(a[:1500])), ("Some short text", "some  SHORT\ntext"),
