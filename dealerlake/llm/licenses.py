@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealerlake.llm.license_digests import DIGESTS
+
 # Spellings that count as the same word.
 EQUIVALENT = {
     "acknowledgement": "acknowledgment", "analogue": "analog", "artefact": "artifact",
@@ -68,6 +72,13 @@ IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISI
 OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
 """
 
+# The third condition, before the disclaimer.
+BSD_3 = BSD_2.replace("\nTHIS SOFTWARE", """
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse
+or promote products derived from this software without specific prior written permission.
+
+THIS SOFTWARE""")
+
 NOTICES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -79,7 +90,26 @@ NOTICES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("LicenseRef-all-rights-reserved", "All rights reserved."),
 ]
-KNOWN = [("MIT", MIT), ("ISC", ISC), ("BSD-2-Clause", BSD_2), *NOTICES]
+SHORT = [
+    ("MIT", MIT, ["MIT License", "The MIT License", "The MIT License (MIT)"]),
+    ("ISC", ISC, ["ISC License", "The ISC License"]),
+    ("BSD-2-Clause", BSD_2, ["BSD 2-Clause License", "The BSD 2-Clause License",
+                             'BSD 2-Clause "Simplified" License']),
+    ("BSD-3-Clause", BSD_3, ["BSD 3-Clause License", "The BSD 3-Clause License",
+                             'BSD 3-Clause "New" or "Revised" License']),
+]
+
+
+def usual_forms(text: str, titles: list[str]) -> list[str]:
+    """A short licence with and without a title, reserved rights and numbered conditions."""
+    texts = {text, text.replace("HOLDER OR\nCONTRIBUTORS", "OWNER OR\nCONTRIBUTORS")}
+    texts |= {re.sub(r"(?m)^\d\. ", "", t) for t in texts}
+    return [f"{title}\n{rights}\n{t}" for title in ["", *titles]
+            for rights in ("", "All rights reserved.") for t in sorted(texts)]
+
+
+KNOWN = [*((name, form) for name, text, titles in SHORT for form in usual_forms(text, titles)),
+         *NOTICES]
 
 # A line that only names who holds the copyright, and since when.
 COPYRIGHT_LINE = (r"(?im)^[^\p{L}\p{N}\n]*(?:copyright\s*(?:\(c\)|©|[<\[{]?(?:\d{4}|year|yyyy)\b)"
@@ -111,10 +141,18 @@ def digest(text: Column) -> Column:
 
 
 def known_licenses(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
-    """``license`` and ``digest`` of known texts (by default a few common ones and notices)."""
-    return (spark.createDataFrame(texts or KNOWN, "license string, text string")
-            .select("license", digest(canonical(F.col("text"))).alias("digest"))
-            .groupBy("digest").agg(F.min("license").alias("license")))
+    """``license`` and ``digest`` of known texts.
+
+    By default these are the common licences in full, in their usual forms, and notices. A text
+    with names of its own, such as a company's in the third condition of BSD-3-Clause, is another
+    text: give it in ``texts``.
+    """
+    known = (spark.createDataFrame(texts or KNOWN, "license string, text string")
+             .select("license", digest(canonical(F.col("text"))).alias("digest")))
+    if not texts:
+        full = [(name, value) for name, values in DIGESTS.items() for value in values]
+        known = known.union(spark.createDataFrame(full, "license string, digest string"))
+    return known.groupBy("digest").agg(F.min("license").alias("license"))
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id",

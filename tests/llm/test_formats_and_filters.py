@@ -1,5 +1,6 @@
 import gzip
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,6 +42,18 @@ def test_licences_whole_and_notices(spark):
                      5: (None, []), 6: (reserved, [reserved])}
 
 
+def test_full_texts_of_common_licences(spark):
+    folder = Path("/usr/share/common-licenses")
+    names = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0",
+             "LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0", "MPL-2.0": "MPL-2.0",
+             "CC0-1.0": "CC0-1.0", "BSD": "BSD-3-Clause"}
+    texts = {name: (folder / file).read_text() for file, name in names.items()}
+    texts["MIT"] = "MIT License\n\nCopyright (c) 2021 Somebody\n" + MIT
+    docs = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    found = {r.doc_id: r.license for r in scan_licenses(docs, known_licenses(spark)).collect()}
+    assert found == {name: name for name in texts}
+
+
 def test_url_rules_and_lists(spark):
     rules = {"org/": "allow", "a.org/x/": "block", "a.org/x/1": "allow"}
     urls = ["http://B.a.ORG/x/2?q=/", "https://a.org/x/15#t", "ftp://xa.org/x/", "http://a.org",
