@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +33,8 @@ ALLOWED = (
     r"(?i).*(abcdefghijklm|0123456789|example|sample|placeholder).*",
     r"([A-Za-z]*[0-9]{0,4}[_/=+-])*[A-Za-z]*[0-9]{0,4}",
 )
+# A word or name of letters and a short number, between other characters than these.
+PLAIN = re.compile(r"(?<![A-Za-z0-9])(?:[A-Z]?[a-z]+(?:[A-Z][a-z]+)*|[A-Z]+)[0-9]{0,4}(?![A-Za-z0-9])")
 _TERMS = [0.0, *(n * math.log2(n) for n in range(1, WINDOW + 1))]
 
 
@@ -58,6 +60,47 @@ def looks_random(text: str, least: float) -> bool:
     return False
 
 
+def _without(start: int, end: int, spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """What sorted ``spans`` leave of the range from ``start`` to ``end``."""
+    rest = []
+    for a, b in spans:
+        if a < end and start < b:
+            if start < a:
+                rest.append((start, a))
+            start = max(start, b)
+    return [*rest, (start, end)] if start < end else rest
+
+
+def _key_like(word: str) -> bool:
+    # Words of letters alone or digits alone aren't keys.
+    if len(word) < WINDOW or word.isalpha() or not re.search("[0-9]", word) or word.isdigit():
+        return False
+    return any(looks_random(run.group(), least) for form, least in CLASSES
+               for run in form.finditer(word)
+               if len(run.group()) >= WINDOW and not run.group().isalpha()
+               and not run.group().isdigit())
+
+
+def _not_allowed(text: str, start: int, end: int,
+                 allowed: Sequence[re.Pattern]) -> list[tuple[int, int]]:
+    """The parts of a range that no pattern fits.
+
+    If a pattern also fits a plain word of the range alone, as in ``sample_key=...``, that word
+    doesn't excuse what stands beside it.
+    """
+    parts = [(start, end)]
+    for p in allowed:
+        rest = []
+        for a, b in parts:
+            if not p.fullmatch(text, a, b):
+                rest.append((a, b))
+                continue
+            words = [m.span() for m in PLAIN.finditer(text, a, b) if p.fullmatch(text, *m.span())]
+            rest += [part for part in _without(a, b, words) if not p.fullmatch(text, *part)]
+        parts = rest
+    return parts
+
+
 def find_secrets(text: str | None, allowed: Sequence[re.Pattern]) -> list[tuple[int, int, int]]:
     """``start``, number of the kind, ``end`` of each secret, in order."""
     text = text or ""
@@ -65,19 +108,11 @@ def find_secrets(text: str | None, allowed: Sequence[re.Pattern]) -> list[tuple[
              for m in form.finditer(text) if m.end(group) - m.start(group) >= least]
     taken = sorted((start, end) for start, _, end in found)
     for m in CANDIDATE.finditer(text):
-        word = m.group()
-        # Words of letters alone or digits alone aren't keys.
-        if word.isalpha() or word.isdigit() or not re.search("[0-9]", word):
-            continue
-        if any(start < m.end() and m.start() < end for start, end in taken):
-            continue
-        if any(p.fullmatch(word) for p in allowed):
-            continue
-        if any(looks_random(run.group(), least) for form, least in CLASSES
-               for run in form.finditer(word)
-               if len(run.group()) >= WINDOW and not run.group().isalpha()
-               and not run.group().isdigit()):
-            found.append((m.start(), len(FORMS), m.end()))
+        for part in _without(*m.span(), taken):
+            if _key_like(text[slice(*part)]):
+                found += [(start, len(FORMS), end)
+                          for start, end in _not_allowed(text, *part, allowed)
+                          if _key_like(text[start:end])]
     return sorted(found)
 
 
@@ -86,9 +121,10 @@ def scan_secrets(docs: DataFrame, text_col: str = "text",
     """``docs`` with ``secrets``: an array of ``kind``, ``start``, ``end`` in characters.
 
     ``assign`` is a value given to a password-like name, ``access`` a cloud access key, ``hex`` a
-    long hexadecimal number. ``random`` is any other long word whose characters are spread like
-    those of a generated key and that no pattern of ``allowed`` fits as a whole. Spans of the
-    first three kinds may overlap each other. A null or empty text has an empty array. A column
+    long hexadecimal number. ``random`` is any other long word, or what the first three kinds leave
+    of it, whose characters are spread like those of a generated key and that no pattern of
+    ``allowed`` fits as a whole. A pattern that fits a plain word beside the key doesn't excuse the
+    key. Spans of the first three kinds may overlap each other. A null or empty text has an empty array. A column
     called ``secrets`` is replaced.
     """
     ensure_importable(docs.sparkSession)

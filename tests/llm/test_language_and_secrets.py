@@ -72,6 +72,16 @@ def test_random_strings_and_harmless_ones():
         assert spans(harmless) == []
 
 
+def test_secrets_joined_to_other_strings():
+    assert spans(f"{KEY}/{TOKEN}") == [(KEY, 1), (f"/{TOKEN}", 3)]
+    assert spans(f"{TOKEN}/{KEY}") == [(f"{TOKEN}/", 3), (KEY, 1)]
+    assert spans(f"my-sample_key={TOKEN}") == [(f"_key={TOKEN}", 3)]
+    assert spans(f"{TOKEN}-example") == [(f"{TOKEN}-", 3)]
+    for harmless in (f"{TOKEN}EXAMPLEKEY", "sample_123e4567-e89b-12d3-a456-426614174000",
+                     "abcdefab-e89b-12d3-a456-426614174000", "abcdefghijklmnopqrstuvwxyz-0123456789"):
+        assert spans(harmless) == []
+
+
 def test_sliding_entropy_equals_entropy_of_each_window():
     import math
     text = "aaaabbbbccccddddeeeeffff0123456789ghijklmnop"
