@@ -121,6 +121,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     the smallest id of its group, null if there is none. An empty table gives an empty one.
     Other columns are not read.
     """
+    return _grouped(docs, id_col, text_col, words, max_bits).drop("_group")
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str, words: int, max_bits: int) -> DataFrame:
+    """Near-duplicates with ``_group``, which tells groups apart that share their smallest id."""
     ensure_importable(docs.sparkSession)
     rows = cut_lineage(docs.select(F.col(id_col).alias("id"),
                                    simhash_column(F.col(text_col), words).alias("fp")))
@@ -128,12 +133,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = connected_components(near_links(firsts.select("fp"), max_bits))
     linked = groups.join(firsts, groups.node == firsts.fp).select("fp", "component", "first")
     smallest = linked.groupBy("component").agg(F.min("first").alias("component_id"))
-    moved = linked.join(smallest, "component").select("fp", "component_id")
+    moved = linked.join(smallest, "component").select("fp", "component", "component_id")
     labels = (firsts.join(moved, "fp", "left")
-              .select("fp", F.coalesce("component_id", "first").alias("component_id")))
+              .select("fp", F.coalesce("component", "fp").alias("_group"),
+                      F.coalesce("component_id", "first").alias("component_id")))
     return rows.join(labels, "fp").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
-        "component_id")
+        "component_id", "_group")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -141,9 +147,10 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """``docs`` with one document left of each group that :func:`near_duplicates` finds.
 
     The document with the smallest id stays. Of several rows with that id, the one with the
-    smallest text does; so does one row of a group in which no row has an id.
+    smallest text does; so does one row of a group in which no row has an id. Rows that share an id
+    but no group each stay or go with their own.
     """
-    groups = cut_lineage(near_duplicates(docs, id_col, text_col, words, max_bits))
+    groups = cut_lineage(_grouped(docs, id_col, text_col, words, max_bits))
     shared = groups.groupBy(id_col).count().where(f"count > 1 or {id_col} is null").select(id_col)
     shared = cut_lineage(shared)
     copies = groups.where(F.col(id_col) != F.col("component_id")).select(id_col)
@@ -151,12 +158,12 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
              .join(copies.union(shared).distinct(), id_col, "left_anti").select(docs.columns))
     # Ids don't tell these rows apart, so their texts are looked at again.
     own = "_fingerprint"
-    label = groups.select(F.col("fingerprint").alias(own), "component_id").distinct()
+    label = groups.select(F.col("fingerprint").alias(own), "component_id", "_group").distinct()
     again = (docs.join(shared.withColumnRenamed(id_col, "_id"),
                        F.col(id_col).eqNullSafe(F.col("_id")), "left_semi")
              .withColumn(own, F.lower(F.lpad(F.hex(simhash_column(F.col(text_col), words)), 16, "0")))
              .join(label.withColumnRenamed("component_id", "_first"), own))
-    group = Window.partitionBy("_first", F.when(F.col("_first").isNull(), F.col(own)))
+    group = Window.partitionBy("_group")
     first = (again.where(F.col(id_col).eqNullSafe(F.col("_first")))
              .withColumn("_place", F.row_number().over(group.orderBy(text_col)))
              .where("_place = 1").select(docs.columns))

@@ -72,6 +72,13 @@ def test_near_copies_with_odd_rows(spark):
     assert near_duplicates(rows.limit(0)).count() == 0
 
 
+def test_unrelated_texts_that_share_an_id_both_stay(spark):
+    rows = [(1, "the first text is about boats on a lake"), (1, "another one tells how bread is baked"),
+            (2, "another one tells how bread is baked")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(tuple(r) for r in kept.collect()) == sorted(rows[:2])
+
+
 def test_alignment_equals_the_textbook_table():
     rng = random.Random(1)
     for _ in range(30):
