@@ -18,7 +18,7 @@ from dealerlake.session import ensure_importable
 # How SentencePiece writes a blank.
 BLANK = "▁"
 # Remembered chunks and pairs of tokens; each store starts anew when it is full.
-REMEMBERED = 200_000
+REMEMBERED = 600_000
 
 
 def _neighbours(text: str) -> np.ndarray:
