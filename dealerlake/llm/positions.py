@@ -22,7 +22,8 @@ def number_rows(df: DataFrame, order: Sequence[Column], group: str | None = None
     """
     keys = [group] if group else []
     order = [*keys, *order, "_tie"]
-    ranged = (df.withColumn("_tie", F.rand(7)).repartitionByRange(*order)
+    # Spark reads the rows once more to find the ranges, so they are not computed twice.
+    ranged = (cut_lineage(df.withColumn("_tie", F.rand(7))).repartitionByRange(*order)
               .withColumn("_range", F.spark_partition_id()))
     placed = cut_lineage(ranged)
     counts = placed.groupBy("_range", *keys).agg(F.count("*").alias("_rows"))
