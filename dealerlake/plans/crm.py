@@ -12,24 +12,28 @@ staff logins match ignoring case, but accented letters must match exactly.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealerlake.functions.numeric import ratio_half_up
 from dealerlake.functions.temporal import month_start, week_start
 from dealerlake.functions.text import (contains_all_ci, contains_any_ci, contains_ci,
                                        equals_any_ci)
-from dealerlake.operators.materialize import materialize
 from dealerlake.operators.ranking import rank_counts
 from dealerlake.operators.versions import latest_version
 from dealerlake.session import job_dir
-from dealerlake.sources.tables import read_stored, read_table
+from dealerlake.sources.releases import new_folder, publish, published, read_folders
+from dealerlake.sources.tables import CRM_EVENTS, read_table
 
 # Event types that count as client activities in the sales-support reports.
 ACTIVITY_TYPES = ("offer", "visit", "contact", "note")
 
+# Public holidays on weekdays in the first half of 2025.
+HOLIDAYS_2025 = (date(2025, 1, 1), date(2025, 1, 6), date(2025, 4, 21), date(2025, 5, 1),
+                 date(2025, 6, 19))
+
 EVENT_COLUMNS = ["event_id", "client_id", "event_type_id", "employees_collection",
                  "added_by_employee_id", "description", "event_date", "modified_at"]
 
@@ -362,31 +366,135 @@ def upsert_current_events(table_path: str, batch: DataFrame,
                           range_width: int = EVENT_RANGE_WIDTH) -> None:
     """Apply an extract batch to the current-state event table stored at ``table_path``.
 
-    The table is partitioned by ranges of ``event_id``; only the ranges the batch touches
-    are read (partition pruning), merged with the batch (newest ``modified_at`` wins, older
-    or equal versions change nothing) and rewritten, so a daily extract costs its own
-    size plus the ranges it updates, not the whole table. The merge is staged in the
-    shared folder first, so the table is never read and overwritten by the same job.
+    The table has a folder for each range of ``event_id``. Only the ranges that the batch touches
+    are read, merged with it (newest ``modified_at`` wins, older or equal versions change nothing)
+    and written to new folders, so a daily extract costs its own size plus the ranges it updates.
+    Readers see the new folders once all of them are complete; a stop before that changes nothing.
     Applying a batch twice, or batches in another order, leaves the same table.
     """
     spark = batch.sparkSession
     keyed = batch.select(*EVENT_COLUMNS).withColumn(
         "event_range", F.floor(F.col("event_id") / range_width).cast("long"))
     # The touched range numbers: one small value per range, never the events themselves.
-    touched = [r[0] for r in keyed.select("event_range").distinct().collect()]
+    touched = [str(r[0]) for r in keyed.select("event_range").distinct().collect()]
     if not touched:
         return
-    stored = read_stored(spark, table_path, keyed.schema).where(
-        F.col("event_range").isin(touched))
-    rows = stored.unionByName(keyed)
-    merged = materialize(latest_version(rows, "event_id", "modified_at"), "crm-upsert")
-    (merged.orderBy("event_range", "event_id").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("event_range")
-     .parquet(table_path))
+    ranges = published(spark, table_path)
+    stored = read_folders(spark, table_path, [ranges[r] for r in touched if r in ranges],
+                          CRM_EVENTS).select(*EVENT_COLUMNS)
+    rows = stored.withColumn("event_range", F.floor(F.col("event_id") / range_width).cast("long"))
+    # Dealt by range once: that also brings the versions of an event together.
+    rows = rows.unionByName(keyed).repartition("event_range")
+    folder = new_folder()
+    (latest_version(rows, ["event_range", "event_id"], "modified_at")
+     .sortWithinPartitions("event_range", "event_id")
+     .write.partitionBy("event_range").parquet(f"{table_path}/{folder}"))
+    publish(spark, table_path,
+            ranges | {r: f"{folder}/event_range={r}" for r in touched})
 
 
 def read_current_state(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*EVENT_COLUMNS)
+    """The events of a table that :func:`upsert_current_events` keeps."""
+    return read_folders(spark, table_path, published(spark, table_path).values(),
+                        CRM_EVENTS).select(*EVENT_COLUMNS)
+
+
+# ---------------------------------------------------------------- every version
+
+def event_history(versions: DataFrame) -> DataFrame:
+    """Every version of every event with its number and the time until which it held.
+
+    Rows equal in ``event_id`` and ``modified_at`` are copies and count once. ``valid_to`` is the
+    next version's ``modified_at``, NULL for the current one.
+    """
+    rows = latest_version(versions.select(*EVENT_COLUMNS), ["event_id", "modified_at"], "modified_at")
+    order = Window.partitionBy("event_id").orderBy("modified_at")
+    return (rows.withColumn("version", F.row_number().over(order))
+            .withColumn("valid_to", F.lead("modified_at").over(order))
+            .withColumn("is_current", F.col("valid_to").isNull()))
+
+
+def append_event_versions(table_path: str, batch: DataFrame, name: str,
+                          most_folders: int = 30) -> None:
+    """Add an extract batch to the table of all event versions at ``table_path``.
+
+    A batch is written to a folder of its own and counts from the moment it is published; one whose
+    ``name`` was published before is left out, so a job can simply be run again after a stop. When
+    there are ``most_folders``, all are merged into one. Versions may arrive late and in any order:
+    their periods are worked out when the table is read (:func:`read_event_history`).
+    """
+    spark = batch.sparkSession
+    batches = published(spark, table_path)
+    if name in batches:
+        return
+
+    def write(rows: DataFrame) -> str:
+        folder = new_folder()
+        (latest_version(rows, ["event_id", "modified_at"], "modified_at")
+         .write.parquet(f"{table_path}/{folder}"))
+        return folder
+
+    batches[name] = write(batch.select(*EVENT_COLUMNS))
+    if len(set(batches.values())) >= most_folders:
+        merged = write(read_folders(spark, table_path, batches.values(), CRM_EVENTS))
+        batches = dict.fromkeys(batches, merged)
+    publish(spark, table_path, batches)
+
+
+def read_event_history(spark: SparkSession, table_path: str) -> DataFrame:
+    """The history over all published batches, as :func:`event_history` gives it."""
+    return event_history(read_folders(spark, table_path, published(spark, table_path).values(),
+                                      CRM_EVENTS))
+
+
+# ---------------------------------------------------------------- staff
+
+def _client_activities(clients: DataFrame, events: DataFrame, versioned: bool) -> DataFrame:
+    """Current activity-type events of known clients."""
+    return with_known_client(
+        _current_where(events, versioned, equals_any_ci("event_type_id", ACTIVITY_TYPES)), clients)
+
+
+def staff_idle_days(clients: DataFrame, events: DataFrame, start: date, end: date,
+                    holidays: Sequence[date] = (), versioned: bool = True) -> DataFrame:
+    """Per staff login, the working days from ``start`` to ``end`` without any client activity.
+
+    Working days are Mondays to Fridays that are no ``holidays``. Staff are all logins that any
+    activity lists, at any date. Each login gathers its distinct active days, at most as many as
+    the period has; what they leave of the calendar is returned.
+    """
+    days = [start + timedelta(n) for n in range((end - start).days + 1)]
+    working = F.array(*[F.lit(d) for d in days if d.weekday() < 5 and d not in holidays])
+    day = F.col("event_date").cast("date")
+    active = (_client_activities(clients, events, versioned)
+              .select(F.explode(split_logins()).alias("login"),
+                      F.when(day.between(start, end), day).alias("day"))
+              .groupBy("login").agg(F.collect_set("day").alias("active")))
+    return active.select("login", F.explode(F.array_except(working, "active")).alias("day"))
+
+
+def staff_scorecard(clients: DataFrame, events: DataFrame, versioned: bool = True) -> DataFrame:
+    """Per month and staff login: activities by type, clients reached, new clients and daily rate.
+
+    A client is new in the month of its first activity, whoever that activity lists. The rate is
+    over the days on which the login was active.
+    """
+    acts = _client_activities(clients, events, versioned).select(
+        month_start("event_date").alias("month"), F.col("event_date").cast("date").alias("day"),
+        F.lower("event_type_id").alias("kind"), "client_id", "employees_collection")
+    first = acts.groupBy("client_id").agg(F.min("month").alias("first_month"))
+    logins = acts.withColumn("login", F.explode(split_logins()))
+    keys = ["month", "login"]
+    counts = logins.groupBy(*keys).agg(
+        *[F.count_if(F.col("kind") == kind).alias(f"{kind}s") for kind in ACTIVITY_TYPES],
+        F.count_distinct("day").alias("active_days"), F.count(F.lit(1)).alias("events"))
+    reached = (logins.select(*keys, "client_id").distinct().join(first, "client_id")
+               .groupBy(*keys).agg(F.count(F.lit(1)).alias("clients"),
+                                   F.count_if(F.col("first_month") == F.col("month"))
+                                   .alias("new_clients")))
+    return counts.join(reached, keys).select(
+        *keys, *[f"{kind}s" for kind in ACTIVITY_TYPES], "clients", "new_clients", "active_days",
+        ratio_half_up("events", F.col("active_days"), 1).alias("daily"))
 
 
 # ---------------------------------------------------------------- jobs over a folder
@@ -487,6 +595,22 @@ def events_merge_job(spark: SparkSession, folder: str) -> DataFrame:
     return read_current_state(spark, path)
 
 
+def event_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all versions of the activity extract to a history table, and return the history."""
+    path = job_dir(spark, "crm-event-history")
+    append_event_versions(path, _events(spark, folder), "extract")
+    return read_event_history(spark, path)
+
+
+def staff_idle_days_job(spark: SparkSession, folder: str) -> DataFrame:
+    return staff_idle_days(_clients(spark, folder), _events(spark, folder), date(2025, 1, 1),
+                           date(2025, 6, 30), HOLIDAYS_2025)
+
+
+def staff_scorecard_job(spark: SparkSession, folder: str) -> DataFrame:
+    return staff_scorecard(_clients(spark, folder), _events(spark, folder))
+
+
 # ---------------------------------------------------------------- the same reports in SQL
 # The same reports written in plain SQL over the input tables (DuckDB dialect), used by
 # the tests as an independent statement of what each report returns.
@@ -649,3 +773,41 @@ l AS (SELECT DISTINCT event_id, client_id, CAST(event_date AS DATE) AS day,
 SELECT login, day, count(*) AS activities, count(DISTINCT client_id) AS clients
 FROM l WHERE login <> '' GROUP BY 1, 2
 """
+
+EVENT_HISTORY_SQL = """
+WITH v AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id, modified_at) AS rn FROM crm_events) WHERE rn = 1)
+SELECT *, CAST(row_number() OVER w AS INTEGER) AS version, lead(modified_at) OVER w AS valid_to,
+       lead(modified_at) OVER w IS NULL AS is_current
+FROM v WINDOW w AS (PARTITION BY event_id ORDER BY modified_at)
+"""
+
+_STAFF_ACTIVITY_SQL = f"""
+a AS (SELECT *, CAST(date_trunc('month', event_date) AS DATE) AS month, CAST(event_date AS DATE) AS day
+      FROM ({CURRENT_EVENTS_SQL}) WHERE client_id IN (SELECT client_id FROM crm_clients)
+        AND lower(event_type_id) IN ('offer', 'visit', 'contact', 'note')),
+l AS (SELECT DISTINCT * FROM (
+        SELECT event_id, client_id, month, day, lower(event_type_id) AS kind,
+               lower(trim(unnest(string_split(employees_collection, ',')))) AS login FROM a)
+      WHERE login <> '')
+"""
+
+STAFF_IDLE_DAYS_SQL = f"""
+WITH {_STAFF_ACTIVITY_SQL},
+d AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2025-01-01', DATE '2025-07-01', INTERVAL 1 DAY) t(d)
+      WHERE isodow(d) <= 5 AND d NOT IN ({', '.join(f"DATE '{d}'" for d in HOLIDAYS_2025)}))
+SELECT s.login, d.day FROM (SELECT DISTINCT login FROM l) s CROSS JOIN d
+WHERE NOT EXISTS (SELECT 1 FROM l WHERE l.login = s.login AND l.day = d.day)
+"""
+
+STAFF_SCORECARD_SQL = f"""
+WITH {_STAFF_ACTIVITY_SQL}
+SELECT month, login, count(*) FILTER (WHERE kind = 'offer') AS offers,
+       count(*) FILTER (WHERE kind = 'visit') AS visits, count(*) FILTER (WHERE kind = 'contact') AS contacts,
+       count(*) FILTER (WHERE kind = 'note') AS notes, count(DISTINCT client_id) AS clients,
+       count(DISTINCT client_id) FILTER (WHERE NOT EXISTS (
+         SELECT 1 FROM a WHERE a.client_id = l.client_id AND a.month < l.month)) AS new_clients,
+       count(DISTINCT day) AS active_days,
+       floor(count(*) * 10 / count(DISTINCT day) + 0.5) / 10 AS daily
+FROM l GROUP BY month, login
+"""

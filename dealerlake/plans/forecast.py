@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealerlake.operators.materialize import materialize
-from dealerlake.plans.market import clean_job
+from dealerlake.plans.market import clean_facts
+from dealerlake.session import job_dir
 
 CODED_FEATURES = ("region", "type", "section")
 FEATURE_COLUMNS = ["year", "month", "region_code", "type_code", "section_code"]
@@ -104,6 +105,8 @@ def scoring_grid(clean: DataFrame, first: date = FIRST_PERIOD, periods: int = PE
     Regions and months are small lists attached to each pair and exploded, so the grid
     is generated where the pairs live, without a cross join.
     """
+    # Both the regions and the pairs come from the few distinct labels.
+    clean = clean.select("region", "type", "section").distinct()
     regions = (clean.where(F.col("region").isNotNull())
                .agg(F.sort_array(F.collect_set("region"))).scalar())
     months = F.sequence(F.lit(first), F.add_months(F.lit(first), periods - 1),
@@ -165,30 +168,70 @@ class ForecastRun:
         self.metrics().write.mode("overwrite").parquet(f"{path}/metrics")
 
 
+def backtest(clean: DataFrame, first: date, path: str, months: int = 12, trees: int = TREES,
+             seed: int = SEED) -> None:
+    """Fit the model on all months before ``first`` and test it on the ``months`` from then on.
+
+    Writes two tables below ``path``: ``months`` has, for each tested year, month and type, the number
+    of rows and the mean actual quantity, prediction and quantity of the same month one year before
+    (NULL if there was none); ``metrics`` has the mean squared error and R² over all tested rows.
+    The label codes come from all rows, the model only from the earlier ones, so no prediction
+    depends on a tested quantity. Without earlier rows, both tables are empty.
+    """
+    rows = materialize(modelling_rows(clean), "backtest-rows")
+    at = F.make_date("year", "month", F.lit(1))
+    coded = encode(rows, materialize(label_encoding(rows), "backtest-codes"))
+    train = coded.where(at < F.lit(first))
+    test = coded.where((at >= F.lit(first)) & (at < F.add_months(F.lit(first), months)))
+    if train.isEmpty():
+        scored = test.withColumn("prediction", F.lit(0.0)).where(F.lit(False))
+    else:
+        scored = fit_forest(train, trees, seed).transform(test)
+    keys = ["year", "month", "type"]
+    scored = materialize(scored.select(*keys, "quantity", "prediction"), "backtest-scores")
+    before = (rows.groupBy((F.col("year") + 1).alias("year"), "month", "type")
+              .agg(F.avg("quantity").alias("last_year_mean")))
+    found = scored.groupBy(*keys).agg(F.count(F.lit(1)).alias("test_rows"),
+                                      F.avg("quantity").alias("actual_mean"),
+                                      F.avg("prediction").alias("predicted_mean"))
+    found.join(before, keys, "left").write.parquet(f"{path}/months")
+    regression_metrics(scored).where("test_rows > 0").write.parquet(f"{path}/metrics")
+
+
 # ---------------------------------------------------------------- jobs over a folder
 
 def label_encoding_job(spark: SparkSession, folder: str) -> DataFrame:
-    return label_encoding(clean_job(spark, folder))
+    return label_encoding(clean_facts(spark, folder))
 
 
 def split_job(spark: SparkSession, folder: str) -> DataFrame:
-    return train_test_split(clean_job(spark, folder))
+    return train_test_split(clean_facts(spark, folder))
 
 
 def scoring_grid_job(spark: SparkSession, folder: str) -> DataFrame:
-    return scoring_grid(clean_job(spark, folder))
+    return scoring_grid(clean_facts(spark, folder))
 
 
 def model_fit_job(spark: SparkSession, folder: str) -> DataFrame:
-    return ForecastRun(clean_job(spark, folder)).fit_summary()
+    return ForecastRun(clean_facts(spark, folder)).fit_summary()
 
 
 def metrics_job(spark: SparkSession, folder: str) -> DataFrame:
-    return ForecastRun(clean_job(spark, folder)).metrics()
+    return ForecastRun(clean_facts(spark, folder)).metrics()
 
 
 def sales_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
-    return ForecastRun(clean_job(spark, folder)).forecast()
+    """Fit the model, write the forecast and the held-out metrics, and return the forecast."""
+    path = job_dir(spark, "sales-forecast")
+    ForecastRun(clean_facts(spark, folder)).write(path)
+    return spark.read.parquet(f"{path}/forecast")
+
+
+def backtest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Test the forecast on the latest twelve months, write it with its metrics, and return it."""
+    path = job_dir(spark, "forecast-backtest")
+    backtest(clean_facts(spark, folder), date(2023, 10, 1), path)
+    return spark.read.parquet(f"{path}/months")
 
 
 # ---------------------------------------------------------------- the same reports in SQL

@@ -27,9 +27,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealerlake.functions.numeric import parse_decimal_text
+from dealerlake.operators.materialize import materialize
 from dealerlake.operators.ranking import top_per_group
 from dealerlake.operators.relational import distinct_values_by
 from dealerlake.session import job_dir
+from dealerlake.sources.releases import new_folder, publish, published
 from dealerlake.sources.tables import read_table, read_written
 
 # Polish month names in calendar order, as written in lower-case file names...
@@ -40,9 +42,8 @@ MONTH_NAMES_CAPITALISED = ("Styczeń", "Luty", "Marzec", "Kwiecień", "Maj", "Cz
                            "Lipiec", "Sierpień", "Wrzesień", "Październik", "Listopad",
                            "Grudzień")
 
-# A stale prefix of one report series, rewritten before the period is read.
-STALE_PREFIX = "rynek-maszyn-budowlanych-2018---"
-STALE_PREFIX_REPLACEMENT = "rynek-maszyn-budowlanych-"
+# A stale year after the names of two report series, dropped before the period is read.
+STALE_YEAR = r"^(rynek-maszyn-budowlanych-|analiza-rynku-maszyn-budowlanych-)2018---"
 
 # Month-sheet layout: each block's anchor column and its value columns, left to right.
 BLOCKS = ((0, tuple(range(1, 6))), (8, tuple(range(9, 14))), (16, tuple(range(17, 24))),
@@ -82,9 +83,7 @@ def normalized_name(file_name: Column) -> Column:
         mapped = F.when(cond, branch) if mapped is None else mapped.when(cond, branch)
     n = mapped.otherwise(n)
     n = F.replace(n, F.lit(" "), F.lit("-"))
-    n = F.when(n.startswith(STALE_PREFIX),
-               F.concat(F.lit(STALE_PREFIX_REPLACEMENT),
-                        F.substring(n, len(STALE_PREFIX) + 1, 1 << 30))).otherwise(n)
+    n = F.regexp_replace(n, STALE_YEAR, "$1")
     return F.regexp_replace(n, r"[^0-9.\-]", "")
 
 
@@ -445,6 +444,37 @@ def type_section_dimension(clean: DataFrame) -> DataFrame:
     return clean.select(F.concat("type", F.lit(" "), "section").alias("label")).distinct()
 
 
+def load_star(clean: DataFrame, table: str) -> None:
+    """Load the star schema at ``table``: four dimensions and the facts keyed to them.
+
+    ``month``, ``year``, ``region`` and ``type_section`` are the dimensions; ``facts`` has one row for each
+    clean row. All five go to new folders and are published together, so readers never see facts of
+    one load with dimensions of another, and a stop in between leaves the earlier load readable.
+    """
+    spark, folder = clean.sparkSession, new_folder()
+    clean = materialize(clean, "market-star")
+
+    def save(name: str, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(f"{table}/{folder}/{name}")
+        return read_written(rows, f"{table}/{folder}/{name}")
+
+    save("month", month_dimension(spark))
+    save("type_section", type_section_dimension(clean))
+    years = save("year", year_dimension(clean))
+    regions = save("region", region_dimension(clean))
+    save("facts", clean.join(years, "year", "left").join(regions, "region", "left").select(
+        "path", "row", "col", F.col("month").alias("month_id"), "year_id", "region_id",
+        F.concat("type", F.lit(" "), "section").alias("type_section"),
+        F.make_date("year", "month", F.lit(1)).alias("full_date"), "quantity", "brand_quantity"))
+    names = ("month", "year", "region", "type_section", "facts")
+    publish(spark, table, {name: f"{folder}/{name}" for name in names})
+
+
+def read_star(spark: SparkSession, table: str, name: str) -> DataFrame:
+    """``facts`` or a dimension of the last complete load."""
+    return spark.read.parquet(f"{table}/{published(spark, table)[name]}")
+
+
 # ---------------------------------------------------------------- profiles
 
 def profile_columns(df: DataFrame) -> DataFrame:
@@ -630,6 +660,13 @@ def brand_share_job(spark: SparkSession, folder: str) -> DataFrame:
     return brand_share(clean_facts(spark, folder))
 
 
+def star_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the star schema from the clean facts, and return its fact table."""
+    path = job_dir(spark, "market-star")
+    load_star(clean_facts(spark, folder), path)
+    return read_star(spark, path, "facts")
+
+
 def year_dimension_job(spark: SparkSession, folder: str) -> DataFrame:
     return year_dimension(clean_facts(spark, folder))
 
@@ -661,8 +698,7 @@ WITH f AS (SELECT path, regexp_extract(path, '^(.*)/[^/]*$', 1) AS folder,
                   regexp_extract(path, '[^/]*$') AS file_name, lower(regexp_extract(path, '[^/]*$')) AS n0
            FROM market_files WHERE suffix(path, '.xlsx')),
 m AS (SELECT *, replace({_month_case_sql('n0')}, ' ', '-') AS n1 FROM f),
-p AS (SELECT *, regexp_replace(CASE WHEN starts_with(n1, '{STALE_PREFIX}')
-                    THEN '{STALE_PREFIX_REPLACEMENT}' || substr(n1, {len(STALE_PREFIX) + 1}) ELSE n1 END,
+p AS (SELECT *, regexp_replace(regexp_replace(n1, '{STALE_YEAR}', '\1'),
                   '[^0-9.\-]', '', 'g') AS n2 FROM m),
 y AS (SELECT path, folder, file_name, nullif(regexp_extract(n2, '(\d{{4}})', 1), '') AS year,
              nullif(regexp_extract(n2, '\D(\d{{2}})\D', 1), '') AS month FROM p),
@@ -875,3 +911,11 @@ SELECT column_name, count(v) AS count, avg(v) AS mean,
        max(v) AS max
 FROM s GROUP BY column_name
 """
+
+MARKET_STAR_FACTS_SQL = f"""
+WITH c AS ({CLEAN_MARKET_SQL}), y AS ({YEAR_DIMENSION_SQL}), r AS ({REGION_DIMENSION_SQL})
+SELECT c.path, c."row", c.col, c.month AS month_id, y.year_id, r.region_id,
+       c.type || ' ' || c.section AS type_section, make_date(c.year, c.month, 1) AS full_date,
+       c.quantity, c.brand_quantity
+FROM c LEFT JOIN y ON c.year = y.year LEFT JOIN r ON c.region = r.region
+"""

@@ -31,9 +31,9 @@ TAX_ID_LABEL = "Krajowy Numer Identyfikacyjny: "
 REGION_LABEL = "Województwo: "
 CITY_LABEL = "Miejscowość: "
 NAME_LABEL = "Oficjalna nazwa:"
-# Tax ids: 3-3-2-2 digits with any separator (kept as written), else the first digit run.
-TAX_ID_PATTERN = r"(?s)\d{3}.\d{3}.\d{2}.\d{2}"
-DIGIT_RUN = r"\d+"
+# Tax ids: 3-3-2-2 digits with any separator (kept as written) or a digit run, whichever starts
+# first; the group if both start together.
+TAX_ID_PATTERN = r"(?s)\d{3}.\d{3}.\d{2}.\d{2}|\d+"
 POSTAL_CODE_PATTERN = r"\d{2}-\d{3}"
 
 # Columns read from the tender sheet: its header labels (on the ninth row) and our names.
@@ -61,8 +61,7 @@ def notice_fields(rows: DataFrame, threshold: float = HIGH_VALUE_THRESHOLD) -> D
     tax_line = rest_of_line(F.col("_unified"), TAX_ID_LABEL)
     return (rows.withColumn("_unified", unified)
             .withColumn("high_value", above("value", threshold))
-            .withColumn("tax_id", F.coalesce(first_match(tax_line, TAX_ID_PATTERN),
-                                             first_match(tax_line, DIGIT_RUN)))
+            .withColumn("tax_id", first_match(tax_line, TAX_ID_PATTERN))
             .withColumn("postal_code", first_match("result", POSTAL_CODE_PATTERN))
             .withColumn("winner_region", rest_of_line(F.col("_unified"), REGION_LABEL))
             .withColumn("winner_city", rest_of_line(F.col("_unified"), CITY_LABEL))
@@ -220,8 +219,7 @@ r AS (SELECT s.report_date, t.*, {_UNIFIED_SQL} AS u FROM tender_rows t JOIN sel
 f AS (SELECT *, {_line_sql(TAX_ID_LABEL)} AS tax_line FROM r)
 SELECT report_date, message_id, sheet_row, subject, organizer,
        CASE WHEN value > 1000000 THEN value END AS high_value,
-       coalesce(nullif(regexp_extract(tax_line, '\\d{{3}}[\\s\\S]\\d{{3}}[\\s\\S]\\d{{2}}[\\s\\S]\\d{{2}}'), ''),
-                nullif(regexp_extract(tax_line, '\\d+'), '')) AS tax_id,
+       nullif(regexp_extract(tax_line, '\\d{{3}}[\\s\\S]\\d{{3}}[\\s\\S]\\d{{2}}[\\s\\S]\\d{{2}}|\\d+'), '') AS tax_id,
        nullif(regexp_extract(result, '\\d{{2}}-\\d{{3}}'), '') AS postal_code,
        {_line_sql(REGION_LABEL)} AS winner_region,
        {_line_sql(CITY_LABEL)} AS winner_city,

@@ -20,6 +20,7 @@ from dealerlake.functions.numeric import round_half_even
 from dealerlake.functions.temporal import (at_seconds, day_and_clock, parse_clock_seconds,
                                            parse_day_month_year, parse_duration_seconds,
                                            weekday_name, weekday_number)
+from dealerlake.operators.expand import expand_units
 from dealerlake.operators.relational import first_rows, last_rows, share_of_group, sum_by
 from dealerlake.session import job_dir
 from dealerlake.sources.tables import read_delimited, read_table
@@ -279,6 +280,52 @@ def hours_by_weekday(entries: DataFrame) -> DataFrame:
     return out.select("user", F.col("weekday_no").cast("int"), "weekday", "hours", "entries")
 
 
+# ---------------------------------------------------------------- overlaps
+
+def overlapping_entries(entries: DataFrame) -> DataFrame:
+    """Entries that overlap other entries of the same user, with the number of those.
+
+    An entry overlaps all entries that start before its end, but for those that end by its start and
+    itself. Both numbers are running counts over the user's sorted moments: counts within a day,
+    plus the totals of earlier days. So no pairs are formed, and a user's entries are spread over
+    tasks by day. Entries that only touch don't overlap; entries that don't end after their start are
+    left out, as are those without a user. Repeated entries overlap each other and are all returned.
+    """
+    spans = (entries.withColumn("start_at", at_seconds("start_date", "start_seconds"))
+             .where(F.col("end_at") > F.col("start_at"))
+             .groupBy("user", "category", "start_at", "end_at").agg(F.count(F.lit(1)).alias("copies")))
+    none = F.lit(0).cast("long")
+    moments = (spans.select("user", F.explode(F.array(
+        F.struct(F.col("start_at").alias("at"), F.col("copies").alias("starts"), none.alias("ends")),
+        F.struct(F.col("end_at").alias("at"), none.alias("starts"), F.col("copies").alias("ends"))))
+        .alias("m"))
+        .groupBy("user", F.col("m.at").alias("at")).agg(F.sum("m.starts").alias("starts"), F.sum("m.ends").alias("ends"))
+        .withColumn("day", F.col("at").cast("date")))
+    days = moments.groupBy("user", "day").agg(F.sum("starts").alias("day_starts"),
+                                              F.sum("ends").alias("day_ends"))
+
+    def earlier(column: str, order: Window) -> Column:
+        before = order.rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(column).over(before), F.lit(0))
+
+    by_day = Window.partitionBy("user").orderBy("day")
+    carried = days.select("user", "day", earlier("day_starts", by_day).alias("starts_carried"),
+                          earlier("day_ends", by_day).alias("ends_carried"))
+    in_day = Window.partitionBy("user", "day").orderBy("at")
+    running = (moments.withColumn("starts_before", earlier("starts", in_day))
+               .withColumn("ends_until", earlier("ends", in_day) + F.col("ends"))
+               .join(carried, ["user", "day"])
+               .select("user", "at", (F.col("starts_before") + F.col("starts_carried")).alias("started"),
+                       (F.col("ends_until") + F.col("ends_carried")).alias("ended")))
+    found = (spans.join(running.select("user", F.col("at").alias("end_at"), "started"),
+                        ["user", "end_at"])
+             .join(running.select("user", F.col("at").alias("start_at"), "ended"),
+                   ["user", "start_at"])
+             .withColumn("overlaps", F.col("started") - F.col("ended") - 1)
+             .where(F.col("overlaps") > 0).withColumn("copies", F.col("copies").cast("double")))
+    return expand_units(found, "copies").select("user", "category", "start_at", "end_at", "overlaps")
+
+
 # ---------------------------------------------------------------- jobs over a folder
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -295,6 +342,10 @@ def ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     return write_entries(_raw(spark, folder), f"{path}/entries", f"{path}/quarantine")
 
 
+def overlapping_entries_job(spark: SparkSession, folder: str) -> DataFrame:
+    return overlapping_entries(_entries(spark, folder))
+
+
 def working_calendar_job(spark: SparkSession, folder: str) -> DataFrame:
     return working_calendar(_entries(spark, folder))
 
@@ -385,6 +436,16 @@ WHERE start_date IS NOT NULL AND start_seconds IS NOT NULL AND end_date IS NOT N
 
 TIMESHEET_INGEST_SQL = PARSED_ENTRIES_SQL
 
+OVERLAPPING_ENTRIES_SQL = f"""
+WITH e AS (SELECT row_number() OVER () AS i, "user", category,
+                  start_date + to_seconds(start_seconds) AS start_at, end_at FROM ({PARSED_ENTRIES_SQL})),
+s AS (SELECT * FROM e WHERE end_at > start_at)
+SELECT any_value(a."user") AS "user", any_value(a.category) AS category, any_value(a.start_at) AS start_at,
+       any_value(a.end_at) AS end_at, count(*) AS overlaps
+FROM s a JOIN s b ON a."user" = b."user" AND a.i <> b.i AND a.start_at < b.end_at AND b.start_at < a.end_at
+GROUP BY a.i
+"""
+
 WORKING_CALENDAR_SQL = f"""
 WITH e AS ({PARSED_ENTRIES_SQL}), d AS (SELECT DISTINCT start_date FROM e)
 SELECT count(*) FILTER (WHERE isodow(start_date) = 5) AS fridays,

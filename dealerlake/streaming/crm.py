@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from dealerlake.plans.crm import EVENT_COLUMNS, current_events
+from dealerlake.plans.crm import read_current_state, upsert_current_events
 from dealerlake.session import ensure_importable, job_dir
 from dealerlake.sources.tables import CRM_EVENTS, read_table
 from dealerlake.streaming.batches import read_batches, run_to_end, write_batch
@@ -29,23 +29,16 @@ def event_stream(spark: SparkSession, source_dir: str, glob: str = "*.parquet",
 def start_current_events(events: DataFrame, table: str, checkpoint: str, available_now=True):
     """Upsert every micro-batch of the activity extract into the current-state table.
 
-    Each batch keeps its latest version per event and writes it to its own folder; the
-    table's current state is the latest version over all folders, so an older or equal
-    version arriving late changes nothing.
+    A batch that is applied again after a restart changes nothing.
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(current_events(batch.select(*EVENT_COLUMNS)), table, batch_id)
+        upsert_current_events(table, batch)
 
     writer = events.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def read_current_events(spark: SparkSession, table: str) -> DataFrame:
-    """The current-state event table: one row per event, its newest version."""
-    return current_events(read_batches(spark, table, CRM_EVENTS)).select(*EVENT_COLUMNS)
-
-
 # ---------------------------------------------------------------- counts
 
 GROUP_DELTAS = T.StructType([
@@ -134,7 +127,7 @@ def current_events_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     root = job_dir(spark, "crm-current-events")
     run_to_end(start_current_events(event_stream(spark, folder, "crm_events.parquet"),
                                     f"{root}/table", f"{root}/checkpoint"))
-    return read_current_events(spark, f"{root}/table")
+    return read_current_state(spark, f"{root}/table")
 
 
 def event_counts_stream_job(spark: SparkSession, folder: str) -> DataFrame:

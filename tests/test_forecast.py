@@ -1,3 +1,5 @@
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,3 +61,31 @@ def test_fit_summary_lists_every_feature(run):
     assert all(r.num_trees == fc.TREES for r in rows)
     assert abs(sum(r.importance for r in rows) - 1.0) < 1e-6
     assert rows[0].train_rows == run.train.count()
+
+
+def test_backtest_follows_the_actual_level_without_seeing_it(spark, clean, scratch_dir):
+    # The two latest months that the small tables have.
+    months = clean.select(F.make_date("year", "month", F.lit(1)).alias("m")).distinct()
+    first = sorted(r.m for r in months.collect())[-2]
+    fc.backtest(clean, first, f"{scratch_dir}/a", trees=20)
+    rows = spark.read.parquet(f"{scratch_dir}/a/months")
+    keys = ["year", "month", "type"]
+    assert rows.select(*keys).distinct().count() == rows.count() > 0
+    seen = clean.where(F.make_date("year", "month", F.lit(1)) < F.lit(first)).groupBy("type").count()
+    for row in rows.join(seen.where("count >= 80"), "type").where("test_rows >= 80").collect():
+        assert abs(row.predicted_mean - row.actual_mean) <= 0.5 * row.actual_mean
+    metrics = spark.read.parquet(f"{scratch_dir}/a/metrics").first()
+    assert metrics.test_rows == rows.agg(F.sum("test_rows")).first()[0] and metrics.mse > 0
+
+    late = F.make_date("year", "month", F.lit(1)) >= F.lit(first)
+    other = clean.withColumn("quantity", F.when(late, F.col("quantity") * 7).otherwise(F.col("quantity")))
+    fc.backtest(other, first, f"{scratch_dir}/b", trees=20)
+    again = spark.read.parquet(f"{scratch_dir}/b/months").select(*keys, "predicted_mean")
+    pairs = rows.select(*keys, F.col("predicted_mean").alias("p")).join(again, keys).collect()
+    assert len(pairs) == rows.count()
+    assert all(abs(r.p - r.predicted_mean) < 1e-6 for r in pairs)
+
+
+def test_backtest_without_a_past_has_no_rows(spark, clean, scratch_dir):
+    fc.backtest(clean, date(2001, 1, 1), scratch_dir + "/none", trees=2)
+    assert spark.read.parquet(f"{scratch_dir}/none/months").count() == 0

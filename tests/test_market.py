@@ -163,3 +163,12 @@ def test_clean_table_rewrite_replaces_only_its_months(spark, sf001, scratch_dir)
     m.write_clean(one_month.limit(5), scratch_dir)
     back = spark.read.parquet(scratch_dir)
     assert back.count() == clean.count() - one_month.count() + 5
+
+
+def test_a_stale_year_after_a_series_name_is_dropped(spark):
+    names = {"Rynek maszyn budowlanych 2018 - 2019-03.xlsx": ("2019", "03"),
+             "Analiza rynku maszyn budowlanych 2018 - 2019-05.xlsx": ("2019", "05"),
+             "Analiza rynku maszyn budowlanych 2018-05.xlsx": ("2018", "05")}
+    files = spark.createDataFrame([(f"/reports/{name}",) for name in names], "path string")
+    got = {r.file_name: (r.year, r.month) for r in m.file_catalog(files).collect()}
+    assert got == names

@@ -36,8 +36,8 @@ def test_current_state_over_many_batches_and_a_restart(spark, sf001, scratch_dir
     # A restart on the same checkpoint finds nothing new and changes nothing.
     run_to_end(scrm.start_current_events(scrm.event_stream(spark, f"{src}/*", "*.parquet"), table,
                                         ck))
-    assert len([n for n in os.listdir(table) if n.startswith("batch_id=")]) == 4
-    _same(scrm.read_current_events(spark, table), crm.merge_events(None, events))
+    assert spark.read.parquet(f"{table}/releases").agg(F.max("number")).first()[0] == 4
+    _same(crm.read_current_state(spark, table), crm.merge_events(None, events))
 
 
 def test_counts_move_with_new_versions_and_ignore_late_old_ones(spark, scratch_dir):

@@ -90,3 +90,13 @@ def test_daily_reports_are_written_per_date(spark, sf001, scratch_dir):
     dates = {r.report_date for r in report.select("report_date").distinct().collect()}
     assert back.count() == report.count()
     assert {r.report_date for r in back.select("report_date").distinct().collect()} == dates
+
+
+def test_tax_id_is_what_starts_first_on_its_line(spark):
+    label = "Krajowy Numer Identyfikacyjny: "
+    cases = {"NIP 5 123-456-78-90": "5", "PL 123-456-78-90 5": "123-456-78-90",
+             "1234567890": "1234567890", "123 456 78 9": "123", "brak": None}
+    rows = spark.createDataFrame([(text, label + text, 1.0) for text in cases],
+                                 "case string, result string, value double")
+    got = {r.case: r.tax_id for r in t.notice_fields(rows).collect()}
+    assert got == cases

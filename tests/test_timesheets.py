@@ -20,6 +20,7 @@ REPORTS = [
     (ts.duration_text_job, ts.DURATION_TEXT_SQL, False),
     (ts.active_user_count_job, ts.ACTIVE_USER_COUNT_SQL, False),
     (ts.hours_by_weekday_job, ts.HOURS_BY_WEEKDAY_SQL, False),
+    (ts.overlapping_entries_job, ts.OVERLAPPING_ENTRIES_SQL, False),
     (ts.preview_job, ts.TIMESHEET_PREVIEW_SQL, True),
 ]
 
@@ -88,3 +89,29 @@ def test_bins_use_end_hour_and_are_zero_filled(spark):
     entries, _ = ts.parse_entries(raw)
     out = {r.bin: r.entries for r in ts.hourly_crosstab(entries).collect()}
     assert len(out) == 9 and out["8:00"] == 1 and out["16:00"] == 1 and out["12:00"] == 0
+
+
+def test_overlaps_equal_those_of_all_pairs(spark):
+    import random
+    rng = random.Random(1)
+    rows = []
+    for _ in range(400):
+        user = rng.choice(["busy", "busy", "busy", "other"])
+        day, hour, length = rng.randrange(1, 6), rng.randrange(20), rng.randrange(0, 30)
+        end_day, end_hour = day + (hour + length) // 24, (hour + length) % 24
+        rows.append((user, rng.choice(["Oferty", None]), f"{day}.12.2024", f"{hour:02d}:00:00",
+                     f"{end_day}.12.2024", f"{end_hour:02d}:00:00", "01:00:00"))
+    rows += rows[:5]
+    entries, _ = ts.parse_entries(_raw(spark, rows))
+    got = sorted((r.user, str(r.category), r.start_at, r.end_at, r.overlaps)
+                 for r in ts.overlapping_entries(entries).collect())
+    spans = [(r.user, str(r.category), r.s, r.end_at) for r in entries.withColumn(
+        "s", F.expr("timestampadd(SECOND, start_seconds, cast(start_date as timestamp_ntz))")).collect()]
+    spans = [s for s in spans if s[3] > s[2]]
+    expected = []
+    for i, a in enumerate(spans):
+        n = sum(1 for j, b in enumerate(spans)
+                if i != j and a[0] == b[0] and a[2] < b[3] and b[2] < a[3])
+        if n:
+            expected.append((*a, n))
+    assert got == sorted(expected)
