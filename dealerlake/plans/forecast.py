@@ -79,8 +79,12 @@ def fit_forest(train: DataFrame, trees: int = TREES, seed: int = SEED, max_depth
     """Random-forest regression of ``quantity`` on the feature columns.
 
     Every tree considers all features at each split; codes are plain numbers (not
-    categories), so a split may separate any ranges of them.
+    categories), so a split may separate any ranges of them. Rows are dealt and sorted by their values:
+    all executors take part, and the same rows give the same model, however they are stored.
     """
+    parts = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    train = (train.select(*FEATURE_COLUMNS, "quantity").repartition(parts, *FEATURE_COLUMNS)
+             .sortWithinPartitions(*FEATURE_COLUMNS, "quantity"))
     assembler = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features")
     forest = RandomForestRegressor(featuresCol="features", labelCol="quantity",
                                    predictionCol="prediction", numTrees=trees, seed=seed,
@@ -131,13 +135,8 @@ class ForecastRun:
     """One training run over a clean fact table, materialised once for its several uses."""
 
     def __init__(self, clean: DataFrame, trees: int = TREES, seed: int = SEED):
-        spark = clean.sparkSession
-        # The clean rows feed the codes, the split, training and the grid: write them once
-        # to the shared folder, spread over the session's shuffle partitions so that tree
-        # training (which works per partition) uses every executor.
-        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self.clean = materialize(modelling_rows(clean).repartition(parts, "path", "row", "col"),
-                                 "forecast-rows")
+        # The clean rows feed the codes, the split, training and the grid: write them once.
+        self.clean = materialize(modelling_rows(clean), "forecast-rows")
         self.codes = materialize(label_encoding(self.clean), "forecast-codes")
         rows = encode(self.clean, self.codes).withColumn("is_test", split_flag(seed))
         self.train = rows.where(~F.col("is_test"))
