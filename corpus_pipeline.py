@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealerlake.llm.decontaminate import find_leaks
+from dealerlake.llm.decontaminate import mark_leaks
 from dealerlake.llm.language import UNKNOWN, identify_language, learn_languages
-from dealerlake.llm.mixture import mix_sources
+from dealerlake.llm.mixture import take_mix
 from dealerlake.llm.secrets import redact_secrets
 from dealerlake.llm.simhash import drop_near_duplicates
 from dealerlake.session import job_dir
@@ -16,7 +16,10 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents without text in a known language, and correct the language of others."""
+    """Leave out documents without text in a known language, and correct the language of others.
+
+    Each row is judged by its own text, whether its id is missing or repeated.
+    """
     found = identify_language(docs.select(*COLUMNS), learn_languages(docs))
     return (found.where((F.col("language.lang_pred") != UNKNOWN) & (F.col("language.score") > 0))
             .withColumn("lang", F.col("language.lang_pred")).select(*COLUMNS))
@@ -28,9 +31,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that contain a benchmark item."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*COLUMNS)
+    """Leave out documents that contain a benchmark item.
+
+    Each row is judged by its own text, whether its id is missing or repeated.
+    """
+    marked = mark_leaks(docs.select(*COLUMNS), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return marked.where(F.size("leaks") == 0).select(*COLUMNS)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,9 +46,11 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the mix takes, with how many ``copies`` of each."""
-    taken = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(taken, "doc_id").select(*COLUMNS, "copies")
+    """The documents that the mix takes, with how many ``copies`` of each.
+
+    Rows without an id and repeated rows take part one by one.
+    """
+    return take_mix(docs.select(*COLUMNS))
 
 
 STAGES = [

@@ -146,6 +146,36 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         (copies * F.col("size")).alias("taken"))
 
 
+def take_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+             source_col: str = "source", **rules: float) -> DataFrame:
+    """The rows of ``docs`` that the mix takes, with how many ``copies`` of each.
+
+    Rows are sampled by :func:`mix_sources`, which also explains the ``rules``. Those that agree in id,
+    source and size, such as repeated rows or rows without an id, share the copies that the mix takes of
+    them as evenly as possible. A column called ``copies`` is replaced.
+    """
+    keys = [id_col, source_col, "_size"]
+    taken = cut_lineage(
+        mix_sources(docs, id_col, text_col, source_col, **rules)
+        .groupBy(id_col, source_col, F.col("size").alias("_size"))
+        .agg(F.sum("copies").alias("_copies"), F.count("*").alias("_rows")).where("_copies > 0"))
+    sized = docs.drop("copies").withColumn("_size", word_count(F.col(text_col)))
+
+    def chosen(part: DataFrame) -> DataFrame:
+        own = part.select(*[F.col(c).alias(f"_own{i}") for i, c in enumerate(keys)], "_copies", "_rows")
+        same = [sized[c].eqNullSafe(own[f"_own{i}"]) for i, c in enumerate(keys)]
+        return sized.join(own, same)
+
+    columns = [c for c in docs.columns if c != "copies"]
+    single = chosen(taken.where("_rows = 1")).select(*columns, F.col("_copies").alias("copies"))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(text_col))
+    share = F.floor(F.col("_copies") / F.col("_rows")) + (
+        F.col("_place") <= F.col("_copies") % F.col("_rows")).cast("long")
+    shared = (chosen(taken.where("_rows > 1")).withColumn("_place", place)
+              .withColumn("copies", share).where("copies > 0").select(*columns, "copies"))
+    return single.unionByName(shared)
+
+
 def mixture_job(spark: SparkSession, folder: str) -> DataFrame:
     """A mix of all documents with source weights 5, 2, 1 and at most three copies of each."""
     return (mix_sources(spark.read.parquet(f"{folder}/documents.parquet"))

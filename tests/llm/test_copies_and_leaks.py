@@ -6,9 +6,10 @@ import xxhash
 from pyspark.sql import functions as F
 
 from dealerlake.llm import fingerprint as fp
-from dealerlake.llm.decontaminate import alignment_score, find_leaks
+from dealerlake.llm.decontaminate import Items, alignment_score, find_leaks
 from dealerlake.llm.graph import connected_components
 from dealerlake.llm.simhash import drop_near_duplicates, near_duplicates, near_links, simhash
+from dealerlake.llm.words import word_hashes
 
 
 def groups(links):
@@ -105,10 +106,55 @@ def test_leaks_copied_and_edited(spark):
     items = spark.createDataFrame(items, "item_id long, text string")
     found = {(r.doc_id, r.item_id): r.score for r in find_leaks(docs, items).collect()}
     assert set(found) == {(1, 10), (2, 10), (6, 11)}
+    assert find_leaks(docs, items).where("doc_id = 6").count() == 2
     assert found[1, 10] == found[6, 11] == 1 and 0.7 < found[2, 10] < 1
     assert find_leaks(docs, items.limit(0)).count() == find_leaks(docs.limit(0), items).count() == 0
 
 
+def test_leaks_equal_those_of_aligning_all_pairs(spark):
+    rng = random.Random(11)
+    common = [f"common{i}" for i in range(12)]
+
+    def words(n):
+        return [rng.choice(common) if rng.random() < 0.5 else f"w{rng.randrange(3000)}"
+                for _ in range(n)]
+
+    items = [words(rng.randrange(5, 60)) for _ in range(30)]
+    docs = [words(rng.randrange(120)) for _ in range(60)]
+    for i in range(140):
+        copy, step = list(rng.choice(items)), rng.randrange(2, 10)
+        if i % 3 == 0:
+            copy = [w if k % step else "changed" for k, w in enumerate(copy)]
+        elif i % 3 == 1:
+            copy = [w for k, x in enumerate(copy) for w in ([x] if k % step else ["put", x])]
+        else:
+            copy = copy[: len(copy) * rng.randrange(3, 10) // 10]
+        docs.append(words(rng.randrange(80)) + copy + words(rng.randrange(80)))
+    expected = {}
+    for d, doc in enumerate(docs):
+        for i, item in enumerate(items):
+            score = alignment_score(np.array(doc, object), np.array(item, object))[0]
+            if score >= max(5, len(item) / 2):
+                expected[d, i] = score / len(item)
+    found = find_leaks(
+        spark.createDataFrame([(d, " ".join(doc)) for d, doc in enumerate(docs)], "doc_id long, text string"),
+        spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string"),
+        block_words=700)
+    assert len(expected) > 100
+    assert {(r.doc_id, r.item_id): r.score for r in found.collect()} == pytest.approx(expected)
+
+
+def test_a_common_phrase_leads_to_no_comparison():
+    phrase = "which of the following statements is true about".split()
+    items = [word_hashes(" ".join([*phrase, *(f"i{k}x{j}" for j in range(12))])) for k in range(300)]
+    known = Items(list(range(300)), items, 0.5, 5, 0.5)
+    vocabulary = np.unique(np.concatenate(items))
+    often = np.isin(vocabulary, word_hashes(" ".join(phrase)))
+    known.choose_seeds(vocabulary, np.where(often, 10_000, 1))
+    text = " ".join([*phrase, *(f"d{j}" for j in range(200))])
+    assert not list(known.candidates(word_hashes(text)))
+
+
 def test_edited_copy_is_found_beside_exact_ones(spark):
     item = [f"w{i}" for i in range(40)]
     edited = [w if i % 7 else f"changed{i}" for i, w in enumerate(item)]
