@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -54,6 +55,7 @@ class Items:
 
     def choose_seeds(self, vocabulary: np.ndarray, counts: np.ndarray) -> None:
         """Pick each item's seeds, given how often the documents have each word."""
+        self.bags = [Counter(own.tolist()) for own in self.words]
         sizes = np.array([len(own) for own in self.words])
         wanted = np.maximum(self.min_score * sizes, self.least)
         lost = np.floor(sizes - wanted).astype(np.int64)
@@ -106,13 +108,17 @@ class Items:
         words, best = word_hashes(text), {}
         if not len(words):
             return []
+        listed = words.tolist()
         for item, start, end in self.candidates(words):
-            own, passage = self.words[item], words[start:end]
+            own, bag = self.words[item], self.bags[item]
             wanted = max(self.min_score * len(own), self.least)
             # Only words that the passage has can add to the score; most chance finds end here.
-            if np.isin(own, passage).sum() < wanted:
+            passage = listed[start:end]
+            shared = bag.keys() & passage
+            if sum([bag[word] for word in shared]) < wanted or sum(
+                    [min(bag[word], passage.count(word)) for word in shared]) < wanted:
                 continue
-            score, last = alignment_score(passage, own, self.miss)
+            score, last = alignment_score(words[start:end], own, self.miss)
             if score >= wanted:
                 best[item] = max(best.get(item, (0.0, 0)), (score / len(own), start + last))
         return [(self.ids[item], *found) for item, found in sorted(best.items())]
@@ -187,7 +193,8 @@ def _leaks_column(items: Items, spark: SparkSession):
                            for item, score, end in known.value.leaks(text)] for text in texts],
                          dtype=object)
 
-    return leaks
+    # So marked, it isn't run once more by filters on its own result.
+    return leaks.asNondeterministic()
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
