@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -38,6 +38,27 @@ def alignment_score(passage: np.ndarray, item: np.ndarray, miss: float = 0.5) ->
     return best, end
 
 
+def word_places(item: np.ndarray) -> dict[int, int]:
+    """For each word of an item, a number whose bits tell where it stands."""
+    places: dict[int, int] = defaultdict(int)
+    for i, word in enumerate(item.tolist()):
+        places[word] |= 1 << i
+    return dict(places)
+
+
+def words_in_order(passage: list[int], places: dict[int, int], size: int) -> int:
+    """Most words that a passage and an item of ``size`` words share in the same order.
+
+    The item's row of the usual table is kept in the bits of one number.
+    """
+    full = rest = (1 << size) - 1
+    for word in passage:
+        if word in places:
+            hit = rest & places[word]
+            rest = (rest + hit | rest - hit) & full
+    return size - rest.bit_count()
+
+
 @dataclass
 class Items:
     """Benchmark items with the rare words by which their copies are looked for.
@@ -55,7 +76,7 @@ class Items:
 
     def choose_seeds(self, vocabulary: np.ndarray, counts: np.ndarray) -> None:
         """Pick each item's seeds, given how often the documents have each word."""
-        self.bags = [Counter(own.tolist()) for own in self.words]
+        self.places = [word_places(own) for own in self.words]
         sizes = np.array([len(own) for own in self.words])
         wanted = np.maximum(self.min_score * sizes, self.least)
         lost = np.floor(sizes - wanted).astype(np.int64)
@@ -110,13 +131,10 @@ class Items:
             return []
         listed = words.tolist()
         for item, start, end in self.candidates(words):
-            own, bag = self.words[item], self.bags[item]
+            own, places = self.words[item], self.places[item]
             wanted = max(self.min_score * len(own), self.least)
-            # Only words that the passage has can add to the score; most chance finds end here.
-            passage = listed[start:end]
-            shared = bag.keys() & passage
-            if sum([bag[word] for word in shared]) < wanted or sum(
-                    [min(bag[word], passage.count(word)) for word in shared]) < wanted:
+            # Only words that both have in the same order can add to the score; chance finds end here.
+            if words_in_order(listed[start:end], places, len(own)) < wanted:
                 continue
             score, last = alignment_score(words[start:end], own, self.miss)
             if score >= wanted:

@@ -6,7 +6,8 @@ import xxhash
 from pyspark.sql import functions as F
 
 from dealerlake.llm import fingerprint as fp
-from dealerlake.llm.decontaminate import Items, alignment_score, find_leaks
+from dealerlake.llm.decontaminate import (Items, alignment_score, find_leaks, word_places,
+                                          words_in_order)
 from dealerlake.llm.graph import connected_components
 from dealerlake.llm.simhash import drop_near_duplicates, near_duplicates, near_links, simhash
 from dealerlake.llm.words import word_hashes
@@ -187,3 +188,14 @@ def test_merged_fingerprints_equal_that_of_the_whole(spark):
     row = parts.select(fp.merge(fp.fingerprint(F.col("a")), fp.fingerprint(F.col("b"))).alias("m"),
                        fp.fingerprint(F.col("whole")).alias("w")).first()
     assert row.m == row.w
+
+
+def test_words_in_order_are_counted_as_in_a_full_table():
+    rng = random.Random(4)
+    for _ in range(200):
+        a, b = ([rng.randrange(5) for _ in range(rng.randrange(1, 20))] for _ in range(2))
+        table = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a, 1):
+            for j, y in enumerate(b, 1):
+                table[i][j] = table[i - 1][j - 1] + 1 if x == y else max(table[i - 1][j], table[i][j - 1])
+        assert words_in_order(a, word_places(np.array(b)), len(b)) == table[-1][-1]
