@@ -156,12 +156,14 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     copies = groups.where(F.col(id_col) != F.col("component_id")).select(id_col)
     plain = (docs.where(F.col(id_col).isNotNull())
              .join(copies.union(shared).distinct(), id_col, "left_anti").select(docs.columns))
-    # Ids don't tell these rows apart, so their texts are looked at again.
+    # Ids don't tell these rows apart, so their texts are looked at again. As the fingerprint is never
+    # null, Spark has no null filter to run on all texts before it picks these rows.
     own = "_fingerprint"
     label = groups.select(F.col("fingerprint").alias(own), "component_id", "_group").distinct()
     again = (docs.join(shared.withColumnRenamed(id_col, "_id"),
                        F.col(id_col).eqNullSafe(F.col("_id")), "left_semi")
-             .withColumn(own, F.lower(F.lpad(F.hex(simhash_column(F.col(text_col), words)), 16, "0")))
+             .withColumn(own, F.coalesce(F.lower(F.lpad(F.hex(
+                 simhash_column(F.col(text_col), words)), 16, "0")), F.lit("")))
              .join(label.withColumnRenamed("component_id", "_first"), own))
     group = Window.partitionBy("_group")
     first = (again.where(F.col(id_col).eqNullSafe(F.col("_first")))
