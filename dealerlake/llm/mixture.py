@@ -6,6 +6,7 @@ import math
 import random
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from dealerlake.llm.graph import cut_lineage
 from dealerlake.session import ensure_importable
 
 NEARLY = 1e-9
+# Documents of a source that are decided together in the end.
+LANDING = 12
 
 
 def word_count(text: Column) -> Column:
@@ -56,7 +59,8 @@ def settle(chances: list[float], sizes: list[float], seed: int, land: bool) -> l
 
     Three undecided documents always leave a direction in which both sums stay the same; they
     move along it, either way with the odds that keep each one's chance, until one is decided.
-    Two are left in the end. With ``land`` these are decided as near to their size as possible.
+    Two are left in the end. With ``land`` the last ``LANDING`` are decided together: of all ways to
+    take or leave them, the one whose size comes nearest, then the one whose number does.
     """
     rng, chances = random.Random(seed), list(chances)
     waiting = [i for i, p in enumerate(chances) if 0 < p < 1][::-1]
@@ -64,7 +68,7 @@ def settle(chances: list[float], sizes: list[float], seed: int, land: bool) -> l
     while True:
         while waiting and len(active) < 3:
             active.append(waiting.pop())
-        if len(active) < 3:
+        if len(active) < 3 or land and len(active) + len(waiting) <= LANDING:
             break
         a, b, c = (sizes[i] for i in active)
         way = (c - b, a - c, b - a) if a != b or b != c else (1.0, -1.0, 0.0)
@@ -78,12 +82,13 @@ def settle(chances: list[float], sizes: list[float], seed: int, land: bool) -> l
             chances[i] = 0.0 if moved < NEARLY else 1.0 if moved > 1 - NEARLY else moved
         active = [i for i in active if 0 < chances[i] < 1]
     if land and active:
-        wanted = sum(chances[i] * sizes[i] for i in active)
-        options = [[bits >> k & 1 for k in range(len(active))] for bits in range(1 << len(active))]
-        best = min(options, key=lambda o: abs(wanted - sum(
-            x * sizes[i] for x, i in zip(o, active, strict=True))))
-        for i, x in zip(active, best, strict=True):
-            chances[i] = float(x)
+        last = waiting + active
+        odds, size = np.array([chances[i] for i in last]), np.array([sizes[i] for i in last], float)
+        options = np.arange(1 << len(last))[:, None] >> np.arange(len(last)) & 1
+        best = np.lexsort((np.abs(options.sum(axis=1) - odds.sum()),
+                           np.abs(options @ size - odds @ size)))[0]
+        for i, taken in zip(last, options[best].tolist(), strict=True):
+            chances[i] = float(taken)
     return chances
 
 
@@ -97,7 +102,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     ``taken`` (copies times size). A document is taken as often as the target goes into its
     source, whole times; for the rest, blocks of about ``block`` documents are sampled so that
     their number and their words both come out right. Two undecided documents remain in a
-    block; they form blocks again until each source has only one. Texts are only measured, never
+    block; they form blocks again until each source has only one, where the last few are decided
+    together. Texts are only measured, never
     moved. The same rows give the same mix, however they are partitioned.
 
     Null and empty texts have size 0 and take part as documents. A null source is a source. Rows

@@ -134,3 +134,10 @@ def test_damaged_archives_are_salvaged(pack):
     assert sum(r["length"] for r in rows) == len(data)
     assert rows[1]["offset"] == len(parts[0]) and rows[1]["problem"]
     assert list(warc.read_records(b"")) == []
+
+
+def test_small_sources_come_near_their_targets(spark):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet"))
+    sources = mix_sources(docs).groupBy("source").agg(
+        F.first("target").alias("target"), F.sum("taken").alias("taken")).collect()
+    assert all(abs(s.taken - s.target) <= 0.05 * s.target for s in sources)
