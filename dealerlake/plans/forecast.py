@@ -175,14 +175,14 @@ def backtest(clean: DataFrame, first: date, path: str, months: int = 12, trees:
     of rows and the mean actual quantity, prediction and quantity of the same month one year before
     (NULL if there was none); ``metrics`` has the mean squared error and R² over all tested rows.
     The label codes come from all rows, the model only from the earlier ones, so no prediction
-    depends on a tested quantity. Without earlier rows, both tables are empty.
+    depends on a tested quantity. Without earlier or tested rows, both tables are empty.
     """
     rows = materialize(modelling_rows(clean), "backtest-rows")
     at = F.make_date("year", "month", F.lit(1))
     coded = encode(rows, materialize(label_encoding(rows), "backtest-codes"))
     train = coded.where(at < F.lit(first))
     test = coded.where((at >= F.lit(first)) & (at < F.add_months(F.lit(first), months)))
-    if train.isEmpty():
+    if train.isEmpty() or test.isEmpty():
         scored = test.withColumn("prediction", F.lit(0.0)).where(F.lit(False))
     else:
         scored = fit_forest(train, trees, seed).transform(test)
