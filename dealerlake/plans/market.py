@@ -10,7 +10,7 @@ The pipeline, all of it joins and aggregates over the long cell table:
 
 1. ``file_catalog``     year and month from each file name; one file per folder and month.
 2. ``month_sheets``     the sheet of each chosen workbook that holds its month.
-3. ``marker_rows``      the brand row of every block of that sheet.
+3. ``sheet_contents``   the labels, region rows and brand rows of that sheet.
 4. ``market_history``   blocks unpivoted to one row per region, type and size class.
 5. ``ingest_status``    why each file was or was not loaded.
 6. ``clean_market``     numbers parsed and gaps filled, size classes corrected.
@@ -65,12 +65,6 @@ CLEAN_COLUMNS = ["path", "row", "col", "year", "month", "region", "type", "secti
                  "quantity", "brand_quantity", "brand_label"]
 
 
-def _layout(spark: SparkSession) -> DataFrame:
-    """The block layout as a table: block number, anchor column, value column."""
-    rows = [(i, anchor, c) for i, (anchor, cols) in enumerate(BLOCKS) for c in cols]
-    return spark.createDataFrame(rows, "block_no int, anchor_col int, col int")
-
-
 # ---------------------------------------------------------------- 1. file catalog
 
 def normalized_name(file_name: Column) -> Column:
@@ -125,119 +119,116 @@ def split_canonical_name(name: Column) -> tuple[Column, Column]:
 
 # ---------------------------------------------------------------- 2. month sheets
 
-def month_sheets(catalog: DataFrame, cells: DataFrame) -> DataFrame:
-    """Per chosen workbook, the first sheet whose name holds its month.
+def _holds_month(sheet: str, month: str) -> Column:
+    """Whether a sheet name contains the two-digit month or its capitalised Polish name.
 
-    A sheet matches when its name contains the two-digit month or the capitalised
-    Polish month name (case-sensitive), so a sheet named ``2012`` matches 01 and 12.
+    Case counts, and a sheet named ``2012`` matches both 01 and 12.
     """
+    name = F.try_element_at(F.array(*[F.lit(m) for m in MONTH_NAMES_CAPITALISED]),
+                            F.col(month).try_cast("int"))
+    return F.col(sheet).contains(F.col(month)) | F.col(sheet).contains(name)
+
+
+def month_sheets(catalog: DataFrame, cells: DataFrame) -> DataFrame:
+    """Per chosen workbook, the first sheet whose name holds its month."""
     chosen = catalog.where("chosen").select("path", "month")
-    sheets = (cells.join(chosen.select("path"), "path", "left_semi")
+    sheets = (cells.join(chosen, "path").where(_holds_month("sheet", "month"))
               .select("path", "sheet", "sheet_idx").distinct())
-    name = F.try_element_at(F.array(*[F.lit(m) for m in MONTH_NAMES_CAPITALISED]),
-                            F.col("month").try_cast("int"))
-    cand = sheets.join(chosen, "path").where(
-        F.col("sheet").contains(F.col("month")) | F.col("sheet").contains(name))
-    return top_per_group(cand, ["path"], [F.col("sheet_idx")]).select(
-        "path", "sheet", "sheet_idx")
+    return top_per_group(sheets, ["path"], [F.col("sheet_idx")])
 
 
-# ---------------------------------------------------------------- 3. sheet summary
+# ---------------------------------------------------------------- 3. sheet contents
 
-REGION_ROWS = tuple(range(FIRST_REGION_ROW, LAST_REGION_ROW + 1))
 ANCHORS = tuple(a for a, _ in BLOCKS)
-VALUE_COLS = tuple(c for _, cs in BLOCKS for c in cs)
+# The columns that matter, left to right; a sheet row is kept as an array of their values.
+SHEET_COLS = tuple(sorted(ANCHORS + tuple(c for _, cs in BLOCKS for c in cs)))
 
 
-def sheet_summary(sheets: DataFrame, cells: DataFrame, marker: str = BRAND_MARKER) -> DataFrame:
-    """One row per chosen sheet with its layout labels, found in a single aggregation.
+def sheet_contents(catalog: DataFrame, cells: DataFrame,
+                   marker: str = BRAND_MARKER) -> DataFrame:
+    """The month sheet of each chosen workbook as one row of fixed size, from one scan.
 
-    Columns: ``marker_rows`` (per block, the first row whose anchor cell holds the brand
-    marker, ignoring case and white space), ``types`` (per block, the anchor cell of row 0)
-    and ``regions`` (column 0 of the region rows). Every aggregate is a fixed-size min/max,
-    so Spark combines map-side and even a huge sheet never gathers its cells in one place.
+    The cells are first gathered into sheet rows, then the sheet rows into a sheet:
+    ``top`` has the values of the rows up to the last region row, by row number, and
+    ``brands`` has, per block, number and values of the first row whose anchor cell holds the
+    brand marker, ignoring case and white space (NULL if none does). Both are of bounded size,
+    so however long a sheet is, it never sits in one place.
     """
-    squeezed = F.lower(F.regexp_replace("value", r"(?U)\s+", ""))
-    hit = squeezed.contains(marker.lower())
-    c, r = F.col("col"), F.col("row")
-    picked = (cells.where(c.isin(list(ANCHORS)))
-              .join(sheets.select("path", "sheet_idx"), ["path", "sheet_idx"], "left_semi"))
-    aggs = ([F.min(F.when((c == a) & hit, r)).alias(f"_m{a}") for a in ANCHORS]
-            + [F.max(F.when((c == a) & (r == TYPE_ROW), F.col("value"))).alias(f"_t{a}")
-               for a in ANCHORS]
-            + [F.max(F.when((c == REGION_COL) & (r == k), F.col("value"))).alias(f"_r{k}")
-               for k in REGION_ROWS])
-    found = picked.groupBy("path", "sheet_idx").agg(*aggs)
-    out = sheets.select("path", "sheet_idx").join(found, ["path", "sheet_idx"], "left")
-    return out.select(
-        "path", "sheet_idx",
-        F.array(*[F.col(f"_m{a}") for a in ANCHORS]).alias("marker_rows"),
-        F.array(*[F.col(f"_t{a}") for a in ANCHORS]).alias("types"),
-        F.array(*[F.col(f"_r{k}") for k in REGION_ROWS]).alias("regions"))
-
-
-def marker_rows(sheets: DataFrame, cells: DataFrame, marker: str = BRAND_MARKER) -> DataFrame:
-    """Per chosen sheet and block anchor, the first row whose anchor cell holds the marker
-    (ignoring case and all white space); NULL when no row has it."""
-    summary = sheet_summary(sheets, cells, marker)
-    anchors = F.array(*[F.lit(a) for a in ANCHORS])
-    return summary.select("path", "sheet_idx", F.posexplode(anchors).alias("_b", "anchor_col"),
-                          "marker_rows").select(
-        "path", "sheet_idx", "anchor_col",
-        F.element_at("marker_rows", F.col("_b") + 1).alias("marker_row"))
+    chosen = catalog.where("chosen").select(
+        "path", F.col("year").cast("int").alias("year"), "month")
+    keys = ["path", "year", "month", "sheet_idx", "sheet"]
+    values = [F.max(F.when(F.col("col") == c, F.col("value"))) for c in SHEET_COLS]
+    lines = (cells.join(chosen, "path").where(_holds_month("sheet", "month"))
+             .groupBy(*keys, "row").agg(F.array(*values).alias("line")))
+
+    def marked(anchor: int) -> Column:
+        text = F.col("line")[SHEET_COLS.index(anchor)]
+        return F.lower(F.regexp_replace(text, r"(?U)\s+", "")).contains(marker.lower())
+
+    sheets = lines.groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.when(F.col("row") <= LAST_REGION_ROW,
+                                                 F.struct("row", "line")))).alias("top"),
+        F.array(*[F.min(F.when(marked(a), F.struct("row", "line"))) for a in ANCHORS])
+        .alias("brands"))
+    return top_per_group(sheets, ["path"], [F.col("sheet_idx")]).withColumn(
+        "month", F.col("month").cast("int"))
+
+
+def marker_rows(contents: DataFrame) -> DataFrame:
+    """Per month sheet and block anchor, the brand row; NULL when there is none."""
+    blocks = F.array(*[F.struct(F.lit(a).alias("anchor_col"),
+                                F.col("brands")[i]["row"].alias("marker_row"))
+                       for i, a in enumerate(ANCHORS)])
+    return contents.select("path", "sheet_idx", F.inline(blocks))
 
 
 # ---------------------------------------------------------------- 4. unpivot
 
-def _used_blocks(marker_array: Column) -> Column:
-    """Number of leading blocks that have a brand row (a gap ends the used blocks)."""
-    gaps = F.array_position(F.transform(marker_array, lambda m: m.isNull()), F.lit(True))
-    return F.when(gaps == 0, F.lit(len(BLOCKS))).otherwise(gaps - 1)
+def _unpivot(contents: DataFrame, used: bool) -> DataFrame:
+    """One row per value column and region row of the used, or of the left-out, blocks.
+
+    A block is used only when it and every block to its left have a brand row.
+    """
+    gap = F.array_position(F.transform("brands", lambda b: b.isNull()), True)
+    first_left_out = F.when(gap == 0, len(BLOCKS)).otherwise(gap - 1)
+    layout = F.array(*[F.struct(F.lit(i).alias("block"), F.lit(a).alias("anchor_col"),
+                                F.lit(SHEET_COLS.index(a)).alias("anchor_at"),
+                                F.lit(c).alias("col"), F.lit(SHEET_COLS.index(c)).alias("at"))
+                       for i, (a, cols) in enumerate(BLOCKS) for c in cols])
+    wanted = F.filter(layout, lambda b: (b["block"] < first_left_out) == F.lit(used))
+    columns = contents.select("*", F.inline(wanted)).select(
+        "path", "year", "month", "top", "anchor_col", "col", "at",
+        F.col("top")[TYPE_ROW][F.col("anchor_at")].alias("type"),
+        F.col("top")[SECTION_ROW][F.col("at")].alias("section"),
+        F.col("brands")[F.col("block")].isNull().alias("own_marker_missing"),
+        F.col("brands")[F.col("block")]["line"][F.col("at")].alias("brand_text"))
+    rows = F.explode(F.sequence(F.lit(FIRST_REGION_ROW), F.lit(LAST_REGION_ROW)))
+    return columns.select("*", rows.alias("row")).withColumn(
+        "line", F.col("top")[F.col("row")]).select(
+        "path", "row", "col", "year", "month", F.col("line")[SHEET_COLS.index(REGION_COL)].alias("region"), "type", "section",
+        F.col("line")[F.col("at")].alias("quantity_text"), "brand_text", "anchor_col",
+        "own_marker_missing")
 
 
 def market_history(catalog: DataFrame, cells: DataFrame,
                    marker: str = BRAND_MARKER) -> DataFrame:
     """One fact row per used block, value column and region row of each loaded sheet.
 
-    A block is used only when it and every block to its left have a brand row. The cells
-    are read in two aggregations: one per sheet (layout labels and brand rows), one per
-    value column (size class, brand count and the sixteen region-row values as fixed
-    columns). The grid of expected columns drives the output, so a missing cell gives NULL.
+    A missing cell gives NULL, so a full sheet always gives 480 rows.
+    """
+    return _unpivot(sheet_contents(catalog, cells, marker), used=True).select(*HISTORY_COLUMNS)
+
+
+def dropped_blocks(catalog: DataFrame, cells: DataFrame,
+                   marker: str = BRAND_MARKER) -> DataFrame:
+    """The blocks that ``market_history`` leaves out, with the registrations lost with them.
+
+    ``own_marker_missing`` tells a block without a brand row from one that only stands to the
+    right of such a block.
     """
-    sheets = month_sheets(catalog, cells)
-    summary = sheet_summary(sheets, cells, marker)
-    period = catalog.select("path", F.col("year").cast("int").alias("year"),
-                            F.col("month").cast("int").alias("month"))
-    layout = F.array(*[F.struct(F.lit(i).alias("block_no"), F.lit(a).alias("anchor_col"),
-                                F.lit(v).alias("col"))
-                       for i, (a, vs) in enumerate(BLOCKS) for v in vs])
-    cols = (summary.withColumn("_used", _used_blocks(F.col("marker_rows")))
-            .select("path", "sheet_idx", "types", "regions", "marker_rows",
-                    F.explode(F.filter(layout, lambda e: e["block_no"] < F.col("_used")))
-                    .alias("b"))
-            .select("path", "sheet_idx", "regions", F.col("b.col").alias("col"),
-                    F.element_at("types", F.col("b.block_no") + 1).alias("type"),
-                    F.element_at("marker_rows", F.col("b.block_no") + 1).alias("marker_row"))
-            .join(period, "path"))
-
-    r = F.col("row")
-    wanted = (cells.select("path", "sheet_idx", "row", "col", "value")
-              .where(F.col("col").isin(list(VALUE_COLS)))
-              .join(cols.select("path", "sheet_idx", "col", "marker_row"),
-                    ["path", "sheet_idx", "col"], "inner")
-              .where((r == SECTION_ROW) | r.between(FIRST_REGION_ROW, LAST_REGION_ROW)
-                     | (r == F.col("marker_row"))))
-    per_col = wanted.groupBy("path", "sheet_idx", "col").agg(
-        F.max(F.when(r == SECTION_ROW, F.col("value"))).alias("section"),
-        F.max(F.when(r == F.col("marker_row"), F.col("value"))).alias("brand_text"),
-        *[F.max(F.when(r == k, F.col("value"))).alias(f"_v{k}") for k in REGION_ROWS])
-    grid = cols.join(per_col, ["path", "sheet_idx", "col"], "left")
-    values = F.array(*[F.col(f"_v{k}") for k in REGION_ROWS])
-    out = grid.select("*", F.posexplode(values).alias("_i", "quantity_text")).select(
-        "path", (F.col("_i") + FIRST_REGION_ROW).cast("int").alias("row"), "col", "year",
-        "month", F.element_at("regions", F.col("_i") + 1).alias("region"), "type", "section",
-        "quantity_text", "brand_text")
-    return out.select(*HISTORY_COLUMNS)
+    rows = _unpivot(sheet_contents(catalog, cells, marker), used=False)
+    return rows.groupBy("path", "anchor_col", "year", "month", "type", "own_marker_missing").agg(
+        F.coalesce(F.sum(parse_decimal_text("quantity_text")), F.lit(0.0)).alias("registrations"))
 
 
 # ---------------------------------------------------------------- 5. load status
@@ -250,21 +241,52 @@ def ingest_status(files: DataFrame, cells: DataFrame) -> DataFrame:
     cells), ``no sheet`` (no sheet holds its month), otherwise ``ok``.
     """
     catalog = file_catalog(files)
-    readable = cells.select("path").distinct().withColumn("_readable", F.lit(True))
-    with_sheet = month_sheets(catalog, cells).select("path").withColumn("_sheet", F.lit(True))
+    found = (cells.select("path", "sheet").distinct()
+             .join(catalog.where("chosen").select("path", "month"), "path")
+             .groupBy("path").agg(F.max(_holds_month("sheet", "month")).alias("_sheet")))
     out = (files.select("path").join(catalog.select("path", "year", "month", "chosen"),
-                                     "path", "left")
-           .join(readable, "path", "left").join(with_sheet, "path", "left"))
+                                     "path", "left").join(found, "path", "left"))
     status = (F.when(~F.col("path").endswith(".xlsx"), F.lit("skipped"))
               .when(F.col("year").isNull() | F.col("month").isNull(), F.lit("no period"))
               .when(~F.col("month").between("01", "12"), F.lit("invalid month"))
               .when(~F.col("chosen"), F.lit("duplicate"))
-              .when(F.col("_readable").isNull(), F.lit("unreadable"))
-              .when(F.col("_sheet").isNull(), F.lit("no sheet"))
+              .when(F.col("_sheet").isNull(), F.lit("unreadable"))
+              .when(~F.col("_sheet"), F.lit("no sheet"))
               .otherwise(F.lit("ok")))
     return out.select("path", "year", "month", status.alias("status"))
 
 
+def duplicate_check(catalog: DataFrame, cells: DataFrame) -> DataFrame:
+    """Each workbook passed over as a duplicate, compared with the one loaded for its month.
+
+    Both are read by the same rules. ``facts`` and ``registrations`` describe the duplicate,
+    ``chosen_facts`` and ``chosen_registrations`` the loaded file, and ``differing`` counts the
+    cells that both have with unequal quantities. A loaded file without facts is a lost month.
+    """
+    period = ["folder", "year", "month"]
+    chosen = catalog.where("chosen").select(*period, F.col("path").alias("chosen_path"))
+    pairs = materialize(catalog.where("NOT chosen").join(chosen, period)
+                        .select("path", "chosen_path", "year", "month"), "market-duplicates")
+    files = (pairs.select("path", "year", "month")
+             .unionByName(pairs.select(F.col("chosen_path").alias("path"), "year", "month"))
+             .distinct().withColumn("chosen", F.lit(True)))
+    facts = materialize(market_history(files, cells).select(
+        "path", "row", "col", parse_decimal_text("quantity_text").alias("quantity")),
+        "market-compared-facts")
+    totals = facts.groupBy("path").agg(F.count(F.lit(1)).alias("facts"),
+                                       F.sum("quantity").alias("registrations"))
+    of_chosen = totals.toDF("chosen_path", "chosen_facts", "chosen_registrations")
+    differing = (facts.join(pairs.select("path", "chosen_path"), "path")
+                 .join(facts.toDF("chosen_path", "row", "col", "_loaded"),
+                       ["chosen_path", "row", "col"])
+                 .where(~F.col("quantity").eqNullSafe(F.col("_loaded")))
+                 .groupBy("path").agg(F.count(F.lit(1)).alias("differing")))
+    out = (pairs.join(totals, "path", "left").join(of_chosen, "chosen_path", "left")
+           .join(differing, "path", "left").na.fill(0))
+    return out.select("path", "chosen_path", "facts", "chosen_facts", "differing",
+                      "registrations", "chosen_registrations")
+
+
 # ---------------------------------------------------------------- 6. cleaning
 
 def most_frequent(df: DataFrame, c: str) -> Column:
@@ -551,19 +573,22 @@ def _cells(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "market_cells")
 
 
-def _catalog(spark: SparkSession, folder: str) -> DataFrame:
-    # One small row per file, used by several steps: kept in memory (recomputed from the
-    # file list if an executor is lost) so its name parsing runs once.
-    return file_catalog(_files(spark, folder)).cache()
+def _history(spark: SparkSession, folder: str) -> DataFrame:
+    return market_history(catalog_job(spark, folder), _cells(spark, folder))
 
 
-def _history(spark: SparkSession, folder: str) -> DataFrame:
-    return market_history(_catalog(spark, folder), _cells(spark, folder))
+def _stored_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw facts, written once: cleaning reads them for the fill value and for the rows."""
+    return materialize(_history(spark, folder), "market-facts")
+
+
+def _clean(history: DataFrame, folder: str) -> DataFrame:
+    return clean_market(history, read_table(history.sparkSession, folder, "section_fixes"))
 
 
 def clean_facts(spark: SparkSession, folder: str) -> DataFrame:
     """The clean fact table of ``folder``, not written: a report computes only what it needs."""
-    return clean_market(_history(spark, folder), read_table(spark, folder, "section_fixes"))
+    return _clean(_stored_history(spark, folder), folder)
 
 
 def history_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -591,8 +616,15 @@ def month_sheet_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def brand_row_job(spark: SparkSession, folder: str) -> DataFrame:
-    cells = _cells(spark, folder)
-    return marker_rows(month_sheets(catalog_job(spark, folder), cells), cells)
+    return marker_rows(sheet_contents(catalog_job(spark, folder), _cells(spark, folder)))
+
+
+def dropped_blocks_job(spark: SparkSession, folder: str) -> DataFrame:
+    return dropped_blocks(catalog_job(spark, folder), _cells(spark, folder))
+
+
+def duplicate_check_job(spark: SparkSession, folder: str) -> DataFrame:
+    return duplicate_check(catalog_job(spark, folder), _cells(spark, folder))
 
 
 def ingest_status_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -600,13 +632,12 @@ def ingest_status_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quantity_fill_job(spark: SparkSession, folder: str) -> DataFrame:
-    return quantity_fill_report(_history(spark, folder))
+    return quantity_fill_report(_stored_history(spark, folder))
 
 
 def section_audit_job(spark: SparkSession, folder: str) -> DataFrame:
-    history = _history(spark, folder)
-    return section_label_audit(history, clean_market(
-        history, read_table(spark, folder, "section_fixes")))
+    history = _stored_history(spark, folder)
+    return section_label_audit(history, _clean(history, folder))
 
 
 def profile_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -619,9 +650,8 @@ def describe_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def null_ratio_job(spark: SparkSession, folder: str) -> DataFrame:
-    history = _history(spark, folder)
-    return null_ratios(history, clean_market(history, read_table(spark, folder,
-                                                                 "section_fixes")))
+    history = _stored_history(spark, folder)
+    return null_ratios(history, _clean(history, folder))
 
 
 def null_mask_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -778,6 +808,23 @@ FROM market_files f LEFT JOIN cat c ON c.path = f.path
 
 _DECIMAL_SQL = r"CASE WHEN regexp_full_match(trim({c}), '[+-]?(\d+(\.\d*)?|\.\d+)') THEN CAST(trim({c}) AS DOUBLE) END"
 
+MARKET_DROPPED_BLOCKS_SQL = f"""
+WITH cat AS ({MARKET_FILE_CATALOG_SQL}),
+blocks AS (SELECT m.*, b.block_no FROM ({BRAND_ROW_LOCATION_SQL}) m
+           JOIN (VALUES {_ANCHOR_VALUES}) b(block_no, anchor_col) ON m.anchor_col = b.anchor_col),
+lost AS (SELECT b.* FROM blocks b WHERE EXISTS (
+           SELECT 1 FROM blocks e WHERE e.path = b.path AND e.block_no <= b.block_no AND e.marker_row IS NULL)),
+sums AS (SELECT l.path, l.anchor_col, sum({_DECIMAL_SQL.format(c='v.value')}) AS registrations
+         FROM lost l JOIN (VALUES {_LAYOUT_VALUES}) y(block_no, anchor_col, col) ON y.block_no = l.block_no
+         JOIN market_cells v ON v.path = l.path AND v.sheet_idx = l.sheet_idx AND v.col = y.col
+              AND v."row" BETWEEN {FIRST_REGION_ROW} AND {LAST_REGION_ROW} GROUP BY 1, 2)
+SELECT l.path, l.anchor_col, CAST(c.year AS INTEGER) AS year, CAST(c.month AS INTEGER) AS month, t.value AS type,
+       l.marker_row IS NULL AS own_marker_missing, coalesce(s.registrations, 0) AS registrations
+FROM lost l JOIN cat c ON c.path = l.path LEFT JOIN sums s ON s.path = l.path AND s.anchor_col = l.anchor_col
+LEFT JOIN market_cells t ON t.path = l.path AND t.sheet_idx = l.sheet_idx AND t."row" = {TYPE_ROW}
+     AND t.col = l.anchor_col
+"""
+
 CLEAN_MARKET_SQL = f"""
 WITH h AS ({MARKET_HISTORY_SQL}),
 q AS (SELECT *, {_DECIMAL_SQL.format(c='quantity_text')} AS qn, {_DECIMAL_SQL.format(c='brand_text')} AS bq FROM h),

@@ -87,6 +87,52 @@ def test_sheet_choice_and_blocks_after_a_missing_marker(spark):
     assert m.market_history(catalog, partial).count() == 160
 
 
+def test_the_cells_are_scanned_once(spark, sf001, capsys):
+    m.market_history(m.catalog_job(spark, sf001), m._cells(spark, sf001)).explain("formatted")
+    assert capsys.readouterr().out.count("market_cells.parquet") == 1
+
+
+def test_used_and_dropped_blocks_make_five_per_loaded_file(spark, sf001):
+    used = (m.history_job(spark, sf001).where("row = 3 AND col IN (1, 9, 17, 27, 47)").count())
+    loaded = m.ingest_status_job(spark, sf001).where("status = 'ok'").count()
+    assert used + m.dropped_blocks_job(spark, sf001).count() == 5 * loaded
+
+
+def test_blocks_without_a_brand_row_are_reported(spark, scratch_dir):
+    name = "raport_2021-06.xlsx"
+    files, path = _files(spark, [name]), f"file:/r/s/{name}"
+    cells = spark.createDataFrame(
+        [c for c in _sheet(path, 1, "06", blocks_with_marker=(0, 8, 26)) if c[3:5] != (0, 26)]
+        + [(path, "06", 1, 19, 17, "1000")], MARKET_CELLS)
+    files.write.parquet(f"{scratch_dir}/market_files.parquet")
+    cells.coalesce(1).write.parquet(f"{scratch_dir}/market_cells.parquet")
+    got = m.dropped_blocks_job(spark, scratch_dir)
+    column = float(sum(range(3, 19)))
+    assert sorted(tuple(r)[1:] for r in got.collect()) == [
+        (16, 2021, 6, "TYP 16", True, 7 * column), (26, 2021, 6, None, False, 7 * column),
+        (46, 2021, 6, "TYP 46", True, 6 * column)]
+
+
+@pytest.mark.parametrize("folder", table_folders())
+def test_dropped_blocks_match_sql(spark, folder):
+    assert_same(m.dropped_blocks_job(spark, folder), folder, m.MARKET_DROPPED_BLOCKS_SQL)
+
+
+def test_a_duplicate_is_compared_with_the_loaded_workbook(spark):
+    names = ["raport 2021-06 v1.xlsx", "raport 2021-06 v2.xlsx", "raport 2021-07 a.xlsx",
+             "raport 2021-07 b.xlsx"]
+    first, second, empty, full = [f"file:/r/s/{n}" for n in names]
+    changed = [(*c[:5], "x") if c[3:5] == (3, 1) else (*c[:5], "100") if c[3:5] == (4, 1) else c
+               for c in _sheet(second, 0, "06", blocks_with_marker=(0, 8))]
+    cells = spark.createDataFrame(_sheet(first, 0, "06") + changed + _sheet(full, 0, "07"),
+                                  MARKET_CELLS)
+    got = {r.path: tuple(r)[1:] for r in
+           m.duplicate_check(m.file_catalog(_files(spark, names)), cells).collect()}
+    column = sum(range(3, 19))
+    assert got == {second: (first, 160, 480, 2, 10.0 * column - 3 - 4 + 100, 30.0 * column),
+                   full: (empty, 480, 0, 0, 30.0 * column, 0.0)}
+
+
 def test_clean_fills_corrects_and_renames(spark):
     history = spark.createDataFrame(
         [("p", 3, 1, 2016, 1, "R", "ŁADOWARKI KOŁOWE  (>15KM)", "2 < 25 KM", "3", None),
