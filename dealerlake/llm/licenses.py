@@ -113,16 +113,16 @@ KNOWN = [*((name, form) for name, text, titles in SHORT for form in usual_forms(
 
 # A line that only names who holds the copyright, and since when.
 COPYRIGHT_LINE = (r"(?im)^[^\p{L}\p{N}\n]*(?:copyright\s*(?:\(c\)|©|[<\[{]?(?:\d{4}|year|yyyy)\b)"
-                  r"|©|\(c\)\s).*$")
+                  r"|©|\(c\)\s*[<\[{]?(?:\d{4}|year|yyyy|copyright)\b).*$")
 
 
 def canonical(text: Column) -> Column:
     """A text reduced to what tells licences apart; its line breaks stay.
 
-    Case, punctuation and white space don't matter, copyright lines go, equivalent spellings become
-    one. Spellings are only replaced in texts that have any.
+    Case, punctuation and white space don't matter, equivalent spellings become one. Spellings are
+    only replaced in texts that have any.
     """
-    plain = F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), COPYRIGHT_LINE, ""))
+    plain = F.lower(F.coalesce(text, F.lit("")))
     plain = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
     other = {a: b for a, b in EQUIVALENT.items() if a != b}
 
@@ -134,6 +134,11 @@ def canonical(text: Column) -> Column:
     return F.when(plain.rlike(rf"\b(?:{'|'.join(other)})\b"), respell(plain)).otherwise(plain)
 
 
+def without_copyright(text: Column) -> Column:
+    """The text without the lines that say who holds the copyright."""
+    return F.regexp_replace(text, COPYRIGHT_LINE, "")
+
+
 def digest(text: Column) -> Column:
     """SHA-256 of a canonical text, whatever its lines; null without letters and digits."""
     joined = F.trim(F.regexp_replace(text, r"[ \n]+", " "))
@@ -148,7 +153,7 @@ def known_licenses(spark: SparkSession, texts: list[tuple[str, str]] | None = No
     text: give it in ``texts``.
     """
     known = (spark.createDataFrame(texts or KNOWN, "license string, text string")
-             .select("license", digest(canonical(F.col("text"))).alias("digest")))
+             .select("license", digest(canonical(without_copyright(F.col("text")))).alias("digest")))
     if not texts:
         full = [(name, value) for name, values in DIGESTS.items() for value in values]
         known = known.union(spark.createDataFrame(full, "license string, digest string"))
@@ -157,23 +162,31 @@ def known_licenses(spark: SparkSession, texts: list[tuple[str, str]] | None = No
 
 def scan_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
-    """``id_col``, ``digest``, ``license``, ``notices`` for each document.
-
-    ``license`` is the known licence that the entire text is, else null. ``notices`` lists in order
-    the known ones that a line of the text is. Only digests are joined. Null and blank texts have a
-    null digest and no licence. Rows that share an id, null included, count as one document with
-    its smallest digest. Other columns are not read.
+    """``id_col``, ``digest``, ``license``, ``notices`` for each row.
+
+    ``license`` is the known licence that the entire text is, else null. Where a copyright line ends
+    depends on the line breaks, so a text is looked up without these lines and as it stands: long
+    licences, which have a fixed one, are found in any layout. ``notices`` lists in order the known
+    ones that a line of the text is. Null and blank texts have a null digest and no licence. Rows
+    are judged one by one, also those without an id or with the same one. Other columns are not
+    read. ``known`` must fit in memory; ``known_licenses`` has a few hundred rows.
     """
-    plain = docs.select(F.col(id_col).alias("id"), canonical(F.col(text_col)).alias("text"))
-    lines = F.transform(F.split("text", "\n"), digest)
-    parts = plain.select("id", digest(F.col("text")).alias("digest"), lines.alias("lines")).select(
-        "id", "digest", F.explode(F.array_distinct(F.concat(F.array("digest"), "lines")))
-        .alias("part"))
-    found = parts.join(known.select(F.col("digest").alias("part"), "license"), "part", "left")
-    whole = F.col("part") == F.col("digest")
-    return found.groupBy(F.col("id").alias(id_col)).agg(
-        F.min("digest").alias("digest"), F.min(F.when(whole, F.col("license"))).alias("license"),
-        F.sort_array(F.collect_set("license")).alias("notices"))
+    text = F.col("text")
+    plain = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).select(
+        "id", canonical(without_copyright(text)).alias("text"),
+        F.when(text.rlike(COPYRIGHT_LINE), digest(canonical(text))).alias("as_it_stands"))
+    parts = plain.select("id", digest(text).alias("digest"), "as_it_stands",
+                         F.transform(F.split("text", "\n"), digest).alias("lines"))
+    found = (parts.join(known.select("digest", F.col("license").alias("_stripped")), "digest", "left")
+             .join(known.select(F.col("digest").alias("as_it_stands"), F.col("license").alias("_whole")),
+                   "as_it_stands", "left")
+             .withColumn("license", F.coalesce("_stripped", "_whole"))
+             .withColumn("_names", known.agg(F.map_from_entries(F.collect_list(
+                 F.struct("digest", "license")))).scalar()))
+    of_lines = F.transform(F.array_intersect("lines", F.map_keys("_names")),
+                           lambda line: F.col("_names")[line])
+    return found.select(F.col("id").alias(id_col), "digest", "license", F.array_sort(F.array_distinct(
+        F.array_compact(F.concat(F.array("license"), of_lines)))).alias("notices"))
 
 
 def licenses_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,7 @@
 import gzip
 import os
+import re
+import textwrap
 from pathlib import Path
 
 import pytest
@@ -49,9 +51,35 @@ def test_full_texts_of_common_licences(spark):
              "CC0-1.0": "CC0-1.0", "BSD": "BSD-3-Clause"}
     texts = {name: (folder / file).read_text() for file, name in names.items()}
     texts["MIT"] = "MIT License\n\nCopyright (c) 2021 Somebody\n" + MIT
-    docs = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
-    found = {r.doc_id: r.license for r in scan_licenses(docs, known_licenses(spark)).collect()}
-    assert found == {name: name for name in texts}
+    rows = []
+    for name, text in texts.items():
+        paragraphs = [" ".join(part.split()) for part in re.split(r"\n\s*\n", text)]
+        narrow = "\n\n".join(textwrap.fill(part, 60) for part in paragraphs)
+        rows += [(name, text), (name, "\n".join(paragraphs)), (name, narrow)]
+        if name != "MIT":
+            rows.append((name, textwrap.fill(" ".join(paragraphs), 60)))
+    docs = spark.createDataFrame(rows, "doc_id string, text string")
+    found = [(r.doc_id, r.license) for r in scan_licenses(docs, known_licenses(spark)).collect()]
+    assert sorted(found) == sorted((name, name) for name, _ in rows)
+
+
+def test_every_row_is_judged_for_licences(spark):
+    long = "word " * 300_000
+    rows = [(None, "All rights reserved"), (None, None), (None, "x"), (1, MIT), (1, MIT), (2, long),
+            (3, long + "\nLicensed under CC BY 4.0.")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = scan_licenses(docs.withColumn("digest", F.lit(1)), known_licenses(spark))
+    assert sorted((r.doc_id or 0, r.license or "", *r.notices) for r in found.collect()) == [
+        (0, ""), (0, ""), (0, "LicenseRef-all-rights-reserved", "LicenseRef-all-rights-reserved"),
+        (1, "MIT", "MIT"), (1, "MIT", "MIT"), (2, ""), (3, "", "CC-BY-4.0")]
+    assert scan_licenses(docs.limit(0), known_licenses(spark)).count() == 0
+
+
+def test_a_changed_clause_is_another_text(spark):
+    text = Path("/usr/share/common-licenses/Apache-2.0").read_text()
+    docs = spark.createDataFrame([(1, text.replace("(c) You must retain", "(c) You may drop"))],
+                                 "doc_id long, text string")
+    assert scan_licenses(docs, known_licenses(spark)).first().license is None
 
 
 def test_url_rules_and_lists(spark):
