@@ -177,6 +177,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id",
         F.when(text.rlike(COPYRIGHT_LINE), digest(canonical(text))).alias("as_it_stands"))
     parts = plain.select("id", digest(text).alias("digest"), "as_it_stands",
                          F.transform(F.split("text", "\n"), digest).alias("lines"))
+    known = F.broadcast(known)
     found = (parts.join(known.select("digest", F.col("license").alias("_stripped")), "digest", "left")
              .join(known.select(F.col("digest").alias("as_it_stands"), F.col("license").alias("_whole")),
                    "as_it_stands", "left")
