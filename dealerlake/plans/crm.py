@@ -21,6 +21,7 @@ from dealerlake.functions.numeric import ratio_half_up
 from dealerlake.functions.temporal import month_start, week_start
 from dealerlake.functions.text import (contains_all_ci, contains_any_ci, contains_ci,
                                        equals_any_ci)
+from dealerlake.operators.materialize import materialize
 from dealerlake.operators.ranking import rank_counts
 from dealerlake.operators.versions import latest_version
 from dealerlake.session import job_dir
@@ -34,6 +35,9 @@ ACTIVITY_TYPES = ("offer", "visit", "contact", "note")
 HOLIDAYS_2025 = (date(2025, 1, 1), date(2025, 1, 6), date(2025, 4, 21), date(2025, 5, 1),
                  date(2025, 6, 19))
 
+# Staff who work fewer than five days a week: part of the login, days.
+PART_TIME_DAYS = (("ziwent", 3), ("borlak", 4))
+
 EVENT_COLUMNS = ["event_id", "client_id", "event_type_id", "employees_collection",
                  "added_by_employee_id", "description", "event_date", "modified_at"]
 
@@ -497,6 +501,67 @@ def staff_scorecard(clients: DataFrame, events: DataFrame, versioned: bool = Tru
         ratio_half_up("events", F.col("active_days"), 1).alias("daily"))
 
 
+def support_report(clients: DataFrame, events: DataFrame,
+                   part_time: Sequence[tuple[str, int]] = PART_TIME_DAYS, full_time: int = 5,
+                   versioned: bool = True) -> DataFrame:
+    """Per working week and login: own activities, records entered for others, and daily rates.
+
+    A week runs from Monday to Friday 00:00, both included. A record of any type is entered for
+    others if its employee list doesn't name the author. The rates are over the days that the
+    person works: those of the first ``part_time`` entry found in the login, else ``full_time``.
+    """
+    week = week_start("event_date")
+    friday = F.timestamp_add("DAY", F.lit(4), week.cast("timestamp_ntz"))
+    ev = with_known_client(_current_where(
+        events, versioned, F.col("event_type_id").isNotNull() & (F.col("event_date") <= friday)),
+        clients)
+    author, nobody = F.lower(F.trim("added_by_employee_id")), F.array().cast("array<string>")
+    listed = F.coalesce(split_logins(), nobody)
+    for_others = (F.col("employees_collection").isNotNull() & (author != "")
+                  & ~F.array_contains(listed, author))
+    own = F.when(equals_any_ci("event_type_id", ACTIVITY_TYPES), listed).otherwise(nobody)
+    parts = F.concat(F.transform(own, lambda p: F.struct(p.alias("login"), F.lit(True).alias("own"))),
+                     F.transform(F.when(for_others, F.array(author)).otherwise(nobody),
+                                 lambda p: F.struct(p.alias("login"), F.lit(False).alias("own"))))
+    counts = ev.select(week.alias("week_start"), F.inline(parts)).groupBy("week_start", "login").agg(
+        F.count_if("own").alias("own"), F.count_if(~F.col("own")).alias("for_others"))
+    days = F.coalesce(*[F.when(F.col("login").contains(name), n) for name, n in part_time],
+                      F.lit(full_time))
+    return counts.withColumn("work_days", days).select(
+        "*", ratio_half_up("own", F.col("work_days"), 1).alias("own_daily"),
+        ratio_half_up("for_others", F.col("work_days"), 1).alias("for_others_daily"))
+
+
+def offer_followup(clients: DataFrame, events: DataFrame, versioned: bool = True) -> DataFrame:
+    """For each offer, the client's last contact until then, earlier offers and next contact.
+
+    Contacts are visits and contacts by anybody. Only calendar days count, since many events have
+    no time: a contact on the offer's day is one before it. A client's events are first reduced to
+    one row a day, so a busy client is no longer than the log has days.
+    """
+    kinds = equals_any_ci("event_type_id", ("offer", "visit", "contact"))
+    is_offer = equals_any_ci("event_type_id", ("offer",))
+    ev = materialize(with_known_client(_current_where(events, versioned, kinds), clients).select(
+        "event_id", "client_id", F.col("event_date").cast("date").alias("day"),
+        is_offer.alias("is_offer")), "offers-and-contacts")
+    contact = F.when(~F.col("is_offer"), F.col("event_id"))
+    days = ev.groupBy("client_id", "day").agg(F.max(contact).alias("contact_id"),
+                                              F.count_if("is_offer").alias("offers"))
+    by_day = Window.partitionBy("client_id").orderBy("day")
+    before = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    after = by_day.rowsBetween(1, Window.unboundedFollowing)
+    met = F.when(F.col("contact_id").isNotNull(), F.struct("contact_id", "day"))
+    state = days.select(
+        "client_id", F.col("day").alias("offer_day"),
+        F.last(met, ignorenulls=True).over(by_day).alias("last"),
+        F.coalesce(F.sum("offers").over(before), F.lit(0)).alias("earlier_offers"),
+        F.min(met["day"]).over(after).alias("next_contact_day"))
+    offers = ev.where("is_offer").select("event_id", "client_id", F.col("day").alias("offer_day"))
+    return offers.join(state, ["client_id", "offer_day"]).select(
+        "event_id", "client_id", "offer_day", F.col("last.contact_id").alias("last_contact_id"),
+        F.col("last.day").alias("last_contact_day"), "earlier_offers", "next_contact_day")
+
+
 # ---------------------------------------------------------------- jobs over a folder
 
 def _clients(spark: SparkSession, folder: str) -> DataFrame:
@@ -607,6 +672,14 @@ def staff_idle_days_job(spark: SparkSession, folder: str) -> DataFrame:
                            date(2025, 6, 30), HOLIDAYS_2025)
 
 
+def support_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    return support_report(_clients(spark, folder), _events(spark, folder))
+
+
+def offer_followup_job(spark: SparkSession, folder: str) -> DataFrame:
+    return offer_followup(_clients(spark, folder), _events(spark, folder))
+
+
 def staff_scorecard_job(spark: SparkSession, folder: str) -> DataFrame:
     return staff_scorecard(_clients(spark, folder), _events(spark, folder))
 
@@ -811,3 +884,36 @@ SELECT month, login, count(*) FILTER (WHERE kind = 'offer') AS offers,
        floor(count(*) * 10 / count(DISTINCT day) + 0.5) / 10 AS daily
 FROM l GROUP BY month, login
 """
+
+SUPPORT_REPORT_SQL = f"""
+WITH cur AS (SELECT *, CAST(date_trunc('week', event_date) AS DATE) AS week_start,
+                    lower(trim(added_by_employee_id)) AS author,
+                    list_distinct(list_transform(string_split(employees_collection, ','), lambda p: lower(trim(p)))) AS listed
+             FROM ({CURRENT_EVENTS_SQL}) WHERE client_id IN (SELECT client_id FROM crm_clients)),
+wk AS (SELECT * FROM cur WHERE event_date <= CAST(week_start AS TIMESTAMP) + INTERVAL 4 DAY),
+parts AS (SELECT week_start, unnest(listed) AS login, 1 AS own, 0 AS others FROM wk
+          WHERE lower(event_type_id) IN ('offer', 'visit', 'contact', 'note')
+          UNION ALL SELECT week_start, author, 0, 1 FROM wk
+          WHERE event_type_id IS NOT NULL AND employees_collection IS NOT NULL AND NOT list_contains(listed, author)),
+n AS (SELECT week_start, login, CAST(sum(own) AS BIGINT) AS own, CAST(sum(others) AS BIGINT) AS for_others,
+             CASE WHEN contains(login, 'ziwent') THEN 3 WHEN contains(login, 'borlak') THEN 4 ELSE 5 END AS work_days
+      FROM parts WHERE login <> '' GROUP BY 1, 2)
+SELECT *, CAST(round(CAST(own AS DECIMAL(20, 0)) / work_days + 1e-9, 1) AS DOUBLE) AS own_daily,
+       CAST(round(CAST(for_others AS DECIMAL(20, 0)) / work_days + 1e-9, 1) AS DOUBLE) AS for_others_daily
+FROM n
+"""
+
+OFFER_FOLLOWUP_SQL = f"""
+WITH cur AS (SELECT event_id, client_id, CAST(event_date AS DATE) AS day, lower(event_type_id) AS kind
+             FROM ({CURRENT_EVENTS_SQL}) WHERE client_id IN (SELECT client_id FROM crm_clients)),
+o AS (SELECT * FROM cur WHERE kind = 'offer'), c AS (SELECT * FROM cur WHERE kind IN ('visit', 'contact')),
+past AS (SELECT o.event_id, max(struct_pack(day := c.day, id := c.event_id)) AS last
+         FROM o JOIN c ON c.client_id = o.client_id AND c.day <= o.day GROUP BY 1),
+future AS (SELECT o.event_id, min(c.day) AS next_contact_day
+           FROM o JOIN c ON c.client_id = o.client_id AND c.day > o.day GROUP BY 1),
+older AS (SELECT o.event_id, count(*) AS earlier_offers
+          FROM o JOIN o p ON p.client_id = o.client_id AND p.day < o.day GROUP BY 1)
+SELECT o.event_id, o.client_id, o.day AS offer_day, past.last.id AS last_contact_id,
+       past.last.day AS last_contact_day, coalesce(earlier_offers, 0) AS earlier_offers, next_contact_day
+FROM o LEFT JOIN past USING (event_id) LEFT JOIN future USING (event_id) LEFT JOIN older USING (event_id)
+"""

@@ -326,6 +326,33 @@ def overlapping_entries(entries: DataFrame) -> DataFrame:
     return expand_units(found, "copies").select("user", "category", "start_at", "end_at", "overlaps")
 
 
+def covered_time(entries: DataFrame) -> DataFrame:
+    """Per user and day: seconds logged, seconds covered by any entry, and gaps in between.
+
+    An entry past midnight counts on each day for its part there; entries that don't end after
+    their start are left out. Entries are first joined by their first second on a day, so at most
+    86,400 rows per user and day are put in order, however often entries are repeated.
+    """
+    start_at = at_seconds("start_date", "start_seconds")
+    last_day = (F.col("end_at") - F.expr("INTERVAL 1 SECOND")).cast("date")
+    days = F.sequence("start_date", last_day, F.expr("INTERVAL 1 DAY"))
+    end_day = F.col("end_at").cast("date")
+    end_seconds = F.hour("end_at") * 3600 + F.minute("end_at") * 60 + F.second("end_at")
+    parts = entries.where(F.col("end_at") > start_at).select(
+        "user", "start_date", "start_seconds", end_day.alias("_end_day"),
+        end_seconds.alias("_end_seconds"), F.explode(days).alias("day")).select(
+        "user", "day",
+        F.when(F.col("day") == F.col("start_date"), F.col("start_seconds")).otherwise(0).alias("a"),
+        F.when(F.col("day") == F.col("_end_day"), F.col("_end_seconds")).otherwise(86_400).alias("b"))
+    starts = parts.groupBy("user", "day", "a").agg(F.max("b").alias("b"),
+                                                   F.sum(F.col("b") - F.col("a")).alias("logged"))
+    before = Window.partitionBy("user", "day").orderBy("a").rowsBetween(Window.unboundedPreceding, -1)
+    new = F.greatest(F.col("b") - F.greatest("a", F.max("b").over(before)), F.lit(0))
+    return (starts.withColumn("new", new.cast("long")).groupBy("user", "day").agg(
+        F.sum("logged").alias("logged_seconds"), F.sum("new").alias("covered_seconds"),
+        (F.max("b") - F.min("a") - F.sum("new")).cast("long").alias("gap_seconds")))
+
+
 # ---------------------------------------------------------------- jobs over a folder
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -346,6 +373,10 @@ def overlapping_entries_job(spark: SparkSession, folder: str) -> DataFrame:
     return overlapping_entries(_entries(spark, folder))
 
 
+def covered_time_job(spark: SparkSession, folder: str) -> DataFrame:
+    return covered_time(_entries(spark, folder))
+
+
 def working_calendar_job(spark: SparkSession, folder: str) -> DataFrame:
     return working_calendar(_entries(spark, folder))
 
@@ -446,6 +477,21 @@ FROM s a JOIN s b ON a."user" = b."user" AND a.i <> b.i AND a.start_at < b.end_a
 GROUP BY a.i
 """
 
+# Counts single seconds.
+COVERED_TIME_SQL = f"""
+WITH e AS (SELECT "user", start_date + to_seconds(start_seconds) AS start_at, end_at FROM ({PARSED_ENTRIES_SQL})),
+d AS (SELECT *, unnest(generate_series(date_trunc('day', start_at), end_at, INTERVAL 1 DAY)) AS midnight
+      FROM e WHERE end_at > start_at),
+p AS (SELECT "user", CAST(midnight AS DATE) AS day,
+             CAST(epoch(greatest(start_at, midnight)) - epoch(midnight) AS BIGINT) AS a,
+             CAST(epoch(least(end_at, midnight + INTERVAL 1 DAY)) - epoch(midnight) AS BIGINT) AS b FROM d),
+l AS (SELECT "user", day, CAST(sum(b - a) AS BIGINT) AS logged_seconds FROM p WHERE b > a GROUP BY 1, 2),
+s AS (SELECT DISTINCT "user", day, unnest(range(a, b)) AS s FROM (SELECT DISTINCT * FROM p)),
+c AS (SELECT "user", day, count(*) AS covered_seconds, max(s) - min(s) + 1 - count(*) AS gap_seconds FROM s GROUP BY 1, 2)
+SELECT l."user", l.day, logged_seconds, covered_seconds, gap_seconds
+FROM l JOIN c ON l."user" IS NOT DISTINCT FROM c."user" AND l.day = c.day
+"""
+
 WORKING_CALENDAR_SQL = f"""
 WITH e AS ({PARSED_ENTRIES_SQL}), d AS (SELECT DISTINCT start_date FROM e)
 SELECT count(*) FILTER (WHERE isodow(start_date) = 5) AS fridays,

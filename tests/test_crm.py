@@ -24,6 +24,8 @@ REPORTS = [
     (crm.events_merge_job, crm.EVENTS_MERGE_SQL, False),
     (crm.client_last_contact_job, crm.CLIENT_LAST_CONTACT_SQL, False),
     (crm.staff_daily_activity_job, crm.STAFF_DAILY_ACTIVITY_SQL, False),
+    (crm.support_report_job, crm.SUPPORT_REPORT_SQL, False),
+    (crm.offer_followup_job, crm.OFFER_FOLLOWUP_SQL, False),
 ]
 
 

@@ -21,6 +21,7 @@ REPORTS = [
     (ts.active_user_count_job, ts.ACTIVE_USER_COUNT_SQL, False),
     (ts.hours_by_weekday_job, ts.HOURS_BY_WEEKDAY_SQL, False),
     (ts.overlapping_entries_job, ts.OVERLAPPING_ENTRIES_SQL, False),
+    (ts.covered_time_job, ts.COVERED_TIME_SQL, False),
     (ts.preview_job, ts.TIMESHEET_PREVIEW_SQL, True),
 ]
 
