@@ -562,6 +562,41 @@ def offer_followup(clients: DataFrame, events: DataFrame, versioned: bool = True
         F.col("last.day").alias("last_contact_day"), "earlier_offers", "next_contact_day")
 
 
+# ---------------------------------------------------------------- client reach
+
+def summarize_reach(events: DataFrame, table_path: str) -> None:
+    """Write, per day and login, a mergeable sketch of the clients reached; NULL is the whole team.
+
+    Every version of an activity counts; repeated rows change nothing. A sketch has at most 16 KB,
+    with a standard error below 1 %.
+    """
+    logins = F.concat(F.array(F.lit(None).cast("string")),
+                      F.coalesce(split_logins(), F.array().cast("array<string>")))
+    (events.where(equals_any_ci("event_type_id", ACTIVITY_TYPES))
+     .select(F.col("event_date").cast("date").alias("day"), F.explode(logins).alias("login"), "client_id")
+     .groupBy("day", "login").agg(F.hll_sketch_agg("client_id", 14).alias("clients"))
+     .write.parquet(table_path))
+
+
+def clients_reached(summaries: DataFrame, start: date, end: date) -> DataFrame:
+    """About how many clients each login and the team reached from ``start`` to ``end``."""
+    return (summaries.where(F.col("day").between(start, end)).groupBy("login")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("clients")).alias("clients")))
+
+
+def rolling_reach(summaries: DataFrame, months: int = 12) -> DataFrame:
+    """The same for the ``months`` up to each month of the log, given by its first day."""
+    last = month_start(summaries.agg(F.max("day")).scalar())
+    by_month = summaries.groupBy(month_start("day").alias("first"), "login").agg(
+        F.hll_union_agg("clients").alias("clients"))
+    until = F.least(F.add_months("first", months - 1), last)
+    return (by_month.withColumn("_last", until)
+            .select("login", "clients", F.explode(F.sequence("first", "_last", F.expr("INTERVAL 1 MONTH")))
+                    .alias("month"))
+            .groupBy("month", "login")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("clients")).alias("clients")))
+
+
 # ---------------------------------------------------------------- jobs over a folder
 
 def _clients(spark: SparkSession, folder: str) -> DataFrame:
@@ -680,6 +715,13 @@ def offer_followup_job(spark: SparkSession, folder: str) -> DataFrame:
     return offer_followup(_clients(spark, folder), _events(spark, folder))
 
 
+def client_reach_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the daily summaries and return the reach of the twelve months up to each month."""
+    path = job_dir(spark, "crm-client-reach")
+    summarize_reach(_events(spark, folder), path)
+    return rolling_reach(spark.read.parquet(path))
+
+
 def staff_scorecard_job(spark: SparkSession, folder: str) -> DataFrame:
     return staff_scorecard(_clients(spark, folder), _events(spark, folder))
 

@@ -205,3 +205,30 @@ def test_filter_follows_the_newest_version(spark):
          row(3, "task", 1)], CRM_EVENTS)
     out = crm.employee_events(clients, events, "mekora", datetime(2025, 1, 1), datetime(2025, 2, 1))
     assert [r.event_id for r in out.collect()] == [2]
+
+
+@pytest.mark.parametrize("folder", table_folders())
+def test_client_reach_is_close_to_the_exact_count(spark, folder, scratch_dir):
+    _, rows = duck_rows(folder, """
+        SELECT DISTINCT CAST(event_date AS DATE), employees_collection, client_id FROM crm_events
+        WHERE lower(event_type_id) IN ('offer', 'visit', 'contact', 'note')""")
+    last = max(12 * day.year + day.month - 1 for day, _, _ in rows)
+    exact, spring = {}, {}
+    for day, staff, client in rows:
+        first = 12 * day.year + day.month - 1
+        for login in {None} | {p.strip(" ").lower() for p in (staff or "").split(",")} - {""}:
+            for month in range(first, min(first + 11, last) + 1):
+                exact.setdefault((month, login), set()).add(client)
+            if datetime(2025, 3, 5).date() <= day <= datetime(2025, 4, 20).date():
+                spring.setdefault(login, set()).add(client)
+    crm.summarize_reach(crm.read_table(spark, folder, "crm_events"), f"{scratch_dir}/days")
+    days = spark.read.parquet(f"{scratch_dir}/days")
+    got = {(12 * r.month.year + r.month.month - 1, r.login): r.clients
+           for r in crm.rolling_reach(days).collect()}
+    part = {r.login: r.clients for r in crm.clients_reached(
+        days, datetime(2025, 3, 5).date(), datetime(2025, 4, 20).date()).collect()}
+    for found, true in ((got, exact), (part, spring)):
+        assert found.keys() == true.keys()
+        for key, clients in true.items():
+            n = len(clients)
+            assert found[key] == n if n < 10 else abs(found[key] - n) <= 0.05 * n
