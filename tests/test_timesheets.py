@@ -116,3 +116,9 @@ def test_overlaps_equal_those_of_all_pairs(spark):
         if n:
             expected.append((*a, n))
     assert got == sorted(expected)
+
+
+def test_overlaps_need_no_join(spark, sf001):
+    # A join may send the totals of all users and days to the driver.
+    plan = ts.overlapping_entries_job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" in plan and "Join" not in plan
