@@ -30,6 +30,8 @@ SEED = 42
 TREES = 100
 # Hash buckets used to draw the held-out share.
 SPLIT_BUCKETS = 1 << 20
+# Training rows per task, about.
+FIT_ROWS = 50_000
 FIRST_PERIOD = date(2024, 10, 1)
 PERIODS = 15
 
@@ -80,9 +82,10 @@ def fit_forest(train: DataFrame, trees: int = TREES, seed: int = SEED, max_depth
 
     Every tree considers all features at each split; codes are plain numbers (not
     categories), so a split may separate any ranges of them. Rows are dealt and sorted by their values:
-    all executors take part, and the same rows give the same model, however they are stored.
+    the same rows give the same model, however they are stored. Every task sends statistics of all
+    nodes, however few rows it has, so the number of tasks follows the number of rows.
     """
-    parts = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = train.count() // FIT_ROWS + 1
     train = (train.select(*FEATURE_COLUMNS, "quantity").repartition(parts, *FEATURE_COLUMNS)
              .sortWithinPartitions(*FEATURE_COLUMNS, "quantity"))
     assembler = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features")

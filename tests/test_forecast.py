@@ -89,3 +89,19 @@ def test_backtest_follows_the_actual_level_without_seeing_it(spark, clean, scrat
 def test_backtest_without_a_past_has_no_rows(spark, clean, scratch_dir):
     fc.backtest(clean, date(2001, 1, 1), scratch_dir + "/none", trees=2)
     assert spark.read.parquet(f"{scratch_dir}/none/months").count() == 0
+
+
+def test_model_does_not_depend_on_the_shuffle_setting(spark):
+    rows = spark.range(300).select(*[((F.col("id") * (i + 3)) % 11).cast("int").alias(c)
+                                     for i, c in enumerate(fc.FEATURE_COLUMNS)],
+                                   (F.col("id") % 7).cast("double").alias("quantity"))
+    setting, found = "spark.sql.shuffle.partitions", []
+    before = spark.conf.get(setting)
+    try:
+        for parts in ("3", "8"):
+            spark.conf.set(setting, parts)
+            model = fc.fit_forest(rows, trees=3, max_depth=3).stages[-1]
+            found.append(model.toDebugString.split("\n", 1)[1])  # without the model's own id
+    finally:
+        spark.conf.set(setting, before)
+    assert found[0] == found[1]
