@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 import zlib
@@ -19,6 +20,10 @@ RECORD_END = BREAK * 2
 VERSION = re.compile(rb"WARC/\d\.\d\r\n")
 NEXT = re.compile(rb"WARC/\d\.\d\r\n|\x1f\x8b\x08")
 GAP = "gap"
+# An empty gzip member. Spark's text writer needs a separator, and this one adds no content.
+EMPTY_MEMBER = gzip.compress(b"", mtime=0)
+# Compressed bytes read at once.
+STEP = 1 << 14
 FIELDS = ("file string, offset long, length long, record_id string, record_type string, "
           "target_uri string, refers_to string, payload_digest string, payload_bytes long, "
           "payload binary, problem string")
@@ -35,18 +40,25 @@ def _fields(**values: Column | str) -> Column:
     return F.concat_ws(BREAK, *lines, F.lit(""))
 
 
+def _compress(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each record as a gzip member of its own."""
+    for frame in frames:
+        yield pd.DataFrame({"value": [gzip.compress(x, 6, mtime=0) for x in frame["value"]]})
+
+
 def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url",
                    html_col: str = "html", least_bytes: int = 1000,
                    records_per_file: int = 5000) -> None:
-    """Write each page as a WARC 1.1 record to files in the new folder ``path``.
+    """Write each page as a WARC 1.1 record to gzip files in the new folder ``path``.
 
     Of pages with the same content of at least ``least_bytes`` bytes, the one with the largest id is
     stored; the others become ``revisit`` records that refer to it. The content's SHA-1 (in
     hexadecimal digits) and size stand in every record. Null content is empty, a null URL is left
-    out; rows that repeat the largest id are all stored. Only digests of repeated content are
-    shuffled. Spark's text writer ends each record with the format's two line breaks and commits
-    whole tasks, so a lost executor leaves no partial file.
+    out; rows that repeat the largest id are all stored. Each record is compressed by itself, so
+    damage to one leaves the others readable. Spark's text writer commits whole tasks, so a lost
+    executor leaves no partial file.
     """
+    ensure_importable(pages.sparkSession)
     html = F.coalesce(F.col(html_col), F.lit(""))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), html.alias("html"),
                         F.sha1(html.cast("binary")).alias("digest"),
@@ -71,9 +83,11 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
                                      "identical-payload-digest"),
         WARC_Payload_Digest=F.concat(F.lit("sha1:"), "digest"), WARC_Payload_Length=F.col("bytes"),
         Content_Type="application/http; msgtype=response", Content_Length=F.octet_length("block"))
-    (rows.withColumn("block", block)
-     .select(F.concat(F.lit(f"WARC/1.1{BREAK}"), head, F.lit(BREAK), "block").alias("value"))
-     .write.option("lineSep", RECORD_END).option("maxRecordsPerFile", records_per_file).text(path))
+    record = F.concat(F.lit(f"WARC/1.1{BREAK}"), head, F.lit(BREAK), "block", F.lit(RECORD_END))
+    (rows.withColumn("block", block).select(record.cast("binary").alias("value"))
+     .mapInPandas(_compress, "value binary").select(F.col("value").cast("string"))
+     .write.option("encoding", "ISO-8859-1").option("lineSep", EMPTY_MEMBER.decode("latin-1"))
+     .option("maxRecordsPerFile", records_per_file).text(path))
 
 
 def _same_digest(stated: str, payload: bytes) -> bool:
@@ -120,14 +134,16 @@ def _record(data: bytes, at: int) -> tuple[dict, int]:
 
 def _member(data: bytes, at: int) -> tuple[bytes, int]:
     """The content of the gzip member that starts at ``at``, and where it ends."""
-    inflate = zlib.decompressobj(31)
+    inflate, parts = zlib.decompressobj(31), []
     try:
-        content = inflate.decompress(memoryview(data)[at:])
+        while not inflate.eof and at < len(data):
+            parts.append(inflate.decompress(data[at: at + STEP]))
+            at = min(at + STEP, len(data))
     except zlib.error as error:
         raise ValueError(f"gzip: {error}") from error
     if not inflate.eof:
         raise ValueError("gzip member without end")
-    return content, len(data) - len(inflate.unused_data)
+    return b"".join(parts), at - len(inflate.unused_data)
 
 
 def read_records(data: bytes) -> Iterator[dict]:

@@ -147,6 +147,18 @@ def test_archives_come_back_with_revisits(spark, scratch_dir):
         assert bytes(rows[f"<urn:page:{page}>"].payload).decode() == (html or "")
 
 
+def test_archives_are_compressed_record_by_record(spark, scratch_dir):
+    pages = [(i, "http://a/", f"<p>{i}</p>" + "text " * 2000) for i in range(20)]
+    path = os.path.join(scratch_dir, "archives")
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), path)
+    files = [file.read_bytes() for file in Path(path).glob("part-*")]
+    assert sum(map(len, files)) < 20_000
+    plain = b"".join(gzip.decompress(data) for data in files)
+    assert [r["record_type"] for r in warc.read_records(plain)] == ["response"] * 20
+    places = [(r.file, r.offset) for r in warc.read_archives(spark, path).collect()]
+    assert len(set(places)) == 20
+
+
 def record(name, payload):
     return (f"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: {name}\r\n"
             f"Content-Length: {len(payload)}\r\n\r\n").encode() + payload + b"\r\n\r\n"
