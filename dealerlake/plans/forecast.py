@@ -32,6 +32,8 @@ TREES = 100
 SPLIT_BUCKETS = 1 << 20
 # Training rows per task, about.
 FIT_ROWS = 50_000
+# Memory for the node statistics of one pass; larger blocks cost more in garbage collection.
+STATISTICS_MB = 64
 FIRST_PERIOD = date(2024, 10, 1)
 PERIODS = 15
 
@@ -83,7 +85,8 @@ def fit_forest(train: DataFrame, trees: int = TREES, seed: int = SEED, max_depth
     Every tree considers all features at each split; codes are plain numbers (not
     categories), so a split may separate any ranges of them. Rows are dealt and sorted by their values:
     the same rows give the same model, however they are stored. Every task sends statistics of all
-    nodes, however few rows it has, so the number of tasks follows the number of rows.
+    nodes, however few rows it has, so the number of tasks follows the number of rows. Each row's
+    node in every tree is kept between passes, so the growing trees are not sent to the tasks.
     """
     parts = train.count() // FIT_ROWS + 1
     train = (train.select(*FEATURE_COLUMNS, "quantity").repartition(parts, *FEATURE_COLUMNS)
@@ -92,7 +95,8 @@ def fit_forest(train: DataFrame, trees: int = TREES, seed: int = SEED, max_depth
     forest = RandomForestRegressor(featuresCol="features", labelCol="quantity",
                                    predictionCol="prediction", numTrees=trees, seed=seed,
                                    maxDepth=max_depth, maxBins=max_bins,
-                                   featureSubsetStrategy="all", minInstancesPerNode=1)
+                                   featureSubsetStrategy="all", minInstancesPerNode=1,
+                                   cacheNodeIds=True, maxMemoryInMB=STATISTICS_MB)
     return Pipeline(stages=[assembler, forest]).fit(train)
 
 

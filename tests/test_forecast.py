@@ -105,3 +105,9 @@ def test_model_does_not_depend_on_the_shuffle_setting(spark):
     finally:
         spark.conf.set(setting, before)
     assert found[0] == found[1]
+
+
+def test_training_does_not_send_the_growing_trees_to_the_tasks(run):
+    forest = run.model.stages[-1]
+    assert forest.getCacheNodeIds() and forest.getNumTrees == fc.TREES
+    assert forest.getMaxDepth() == 14 and forest.getMaxBins() == 128
