@@ -13,12 +13,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dealerlake.operators import forest
 from dealerlake.operators.materialize import materialize
 from dealerlake.plans.market import clean_facts
 from dealerlake.session import job_dir
@@ -30,10 +29,6 @@ SEED = 42
 TREES = 100
 # Hash buckets used to draw the held-out share.
 SPLIT_BUCKETS = 1 << 20
-# Training rows per task, about.
-FIT_ROWS = 50_000
-# Memory for the node statistics of one pass; larger blocks cost more in garbage collection.
-STATISTICS_MB = 64
 FIRST_PERIOD = date(2024, 10, 1)
 PERIODS = 15
 
@@ -83,21 +78,9 @@ def fit_forest(train: DataFrame, trees: int = TREES, seed: int = SEED, max_depth
     """Random-forest regression of ``quantity`` on the feature columns.
 
     Every tree considers all features at each split; codes are plain numbers (not
-    categories), so a split may separate any ranges of them. Rows are dealt and sorted by their values:
-    the same rows give the same model, however they are stored. Every task sends statistics of all
-    nodes, however few rows it has, so the number of tasks follows the number of rows. Each row's
-    node in every tree is kept between passes, so the growing trees are not sent to the tasks.
+    categories), so a split may separate any ranges of them.
     """
-    parts = train.count() // FIT_ROWS + 1
-    train = (train.select(*FEATURE_COLUMNS, "quantity").repartition(parts, *FEATURE_COLUMNS)
-             .sortWithinPartitions(*FEATURE_COLUMNS, "quantity"))
-    assembler = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features")
-    forest = RandomForestRegressor(featuresCol="features", labelCol="quantity",
-                                   predictionCol="prediction", numTrees=trees, seed=seed,
-                                   maxDepth=max_depth, maxBins=max_bins,
-                                   featureSubsetStrategy="all", minInstancesPerNode=1,
-                                   cacheNodeIds=True, maxMemoryInMB=STATISTICS_MB)
-    return Pipeline(stages=[assembler, forest]).fit(train)
+    return PipelineModel([forest.fit(train, FEATURE_COLUMNS, "quantity", trees, seed, max_depth, max_bins)])
 
 
 def regression_metrics(scored: DataFrame, label: str = "quantity",
@@ -161,10 +144,10 @@ class ForecastRun:
         return forecast_sales(self.model, scoring_grid(self.clean), self.codes)
 
     def fit_summary(self) -> DataFrame:
-        forest = self.model.stages[-1]
+        model = self.model.stages[-1]
         spark = self.clean.sparkSession
-        importances = forest.featureImportances.toArray().tolist()
-        rows = [(f, float(v), forest.getNumTrees) for f, v in zip(FEATURE_COLUMNS, importances)]
+        importances = model.featureImportances.toArray().tolist()
+        rows = [(f, float(v), model.getNumTrees) for f, v in zip(FEATURE_COLUMNS, importances)]
         summary = spark.createDataFrame(rows, "feature string, importance double, num_trees int")
         return summary.withColumn("train_rows", F.lit(self.train.count()))
 

@@ -111,3 +111,16 @@ def test_training_does_not_send_the_growing_trees_to_the_tasks(run):
     forest = run.model.stages[-1]
     assert forest.getCacheNodeIds() and forest.getNumTrees == fc.TREES
     assert forest.getMaxDepth() == 14 and forest.getMaxBins() == 128
+
+
+def test_deeper_trees_take_no_more_passes_over_small_tables(spark):
+    rows = spark.range(600).select(*[((F.col("id") * (i + 3)) % 13).cast("int").alias(c)
+                                     for i, c in enumerate(fc.FEATURE_COLUMNS)],
+                                   (F.col("id") % 17).cast("double").alias("quantity"))
+    jobs = []
+    for depth in (2, 10):
+        spark.sparkContext.setJobGroup(f"forest-{depth}", "training")
+        assert fc.fit_forest(rows, trees=3, max_depth=depth).stages[-1].getMaxDepth() == depth
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"forest-{depth}")))
+    spark.sparkContext.setJobGroup("", "")
+    assert jobs[0] == jobs[1] > 0
