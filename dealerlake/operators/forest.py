@@ -2,8 +2,10 @@
 
 Rows are drawn for each tree with replacement (a Poisson weight for every row and tree). While a node
 of a tree holds many rows, every task sums up its own rows and only the sums are brought together.
-Once a node is small enough, its rows meet in one task, which grows everything below it. Spark ML
-instead lets every task send statistics of every node, which takes far longer for deep trees.
+Rows of equal features always stay together in a tree, so they count as one row with the sums of their
+weights and labels. Once a node is small enough, its rows meet in one task, which grows everything
+below it. Spark ML instead lets every task send statistics of every node, which takes far longer for
+deep trees.
 """
 
 from __future__ import annotations
@@ -23,9 +25,12 @@ from dealerlake.session import ensure_importable
 
 # Training rows per task, about.
 FIT_ROWS = 50_000
-# Nodes with at most so many drawn rows are finished by one task.
+# Nodes with at most so many drawn rows of different features are finished by one task.
 NODE_ROWS = 500_000
-BLOCK = "bins binary, label binary, drawn binary, node binary"
+# Some rows of a node, as arrays.
+PART = "tree int, node int, bins binary, weight binary, total binary"
+# Readers hold a whole row group of such arrays in memory, so the groups are small.
+SMALL_GROUPS = {"parquet.block.size": 16 << 20}
 # Of each node: split feature (-1: leaf), last bin that goes left, left child, mean label.
 KINDS = np.int16, np.int16, np.int32, np.float64
 TREE = "tree int, node int, feature binary, bin binary, left binary, value binary, gain array<double>"
@@ -61,16 +66,17 @@ def sums(slot: np.ndarray, slots: int, bins: np.ndarray, sizes: Sequence[int],
             for f, size in enumerate(sizes)]
 
 
-def grow(bins: np.ndarray, label: np.ndarray, weight: np.ndarray, sizes: Sequence[int],
+def grow(bins: np.ndarray, total: np.ndarray, weight: np.ndarray, sizes: Sequence[int],
          depth: int) -> tuple[np.ndarray, ...]:
     """A tree of at most ``depth`` levels of splits, level by level from its root.
 
+    ``total`` has each row's label times its weight, or the sum of these for several rows in one.
     Returns each node's split feature (-1: leaf), last bin that goes left, left child (the right one
     follows it) and mean label, and the gain by feature.
     """
-    slot, slots, first, levels, gains = np.zeros(len(label), int), 1, 0, [], np.zeros(len(sizes))
+    slot, slots, first, levels, gains = np.zeros(len(total), int), 1, 0, [], np.zeros(len(sizes))
     while slots:
-        w, t = (sums(slot, slots, bins, sizes, v) for v in (weight, weight * label))
+        w, t = (sums(slot, slots, bins, sizes, v) for v in (weight, total))
         value = t[0].sum(1) / w[0].sum(1)
         feature, at, gain = best_splits(w, t)
         if len(levels) == depth:
@@ -80,17 +86,16 @@ def grow(bins: np.ndarray, label: np.ndarray, weight: np.ndarray, sizes: Sequenc
         below = 2 * (split.cumsum() - 1)
         levels.append((feature, at, np.where(split, first + slots + below, 0), value))
         kept = split[slot]
-        slot, bins, label, weight = slot[kept], bins[kept], label[kept], weight[kept]
+        slot, bins, total, weight = slot[kept], bins[kept], total[kept], weight[kept]
         right = bins[np.arange(len(slot)), feature[slot]] > at[slot]
         first, slots, slot = first + slots, 2 * int(split.sum()), below[slot] + right
     return *(np.concatenate(x) for x in zip(*levels)), gains
 
 
-def _matrices(block, features: int) -> tuple[np.ndarray, ...]:
-    label = np.frombuffer(block.label)
-    n = len(label)
-    return (np.frombuffer(block.bins, np.int16).reshape(n, features), label,
-            np.frombuffer(block.drawn, np.uint8).reshape(n, -1), np.frombuffer(block.node, np.int32).reshape(n, -1))
+def _arrays(part, features: int) -> tuple[np.ndarray, ...]:
+    """Bins, summed weights and summed labels of a part of a node's rows."""
+    weight = np.frombuffer(part.weight, np.int32)
+    return np.frombuffer(part.bins, np.int16).reshape(len(weight), features), weight, np.frombuffer(part.total)
 
 
 class ForestModel(Model):
@@ -164,55 +169,59 @@ def _cuts(train: DataFrame, features: Sequence[str], label: str, max_bins: int)
     """
     shares = [i / max_bins for i in range(1, max_bins + 1)]
     rows, mean, *found = train.agg(F.count(F.lit(1)), F.avg(label), *[
-        F.when(F.size(F.collect_set(f)) <= max_bins, F.collect_set(f))
-        .otherwise(F.percentile_approx(f, shares)) for f in features]).first()
+        F.when(F.size(F.collect_set(f)) <= max_bins, F.collect_set(f)) for f in features]).first()
+    if many := [i for i, v in enumerate(found) if v is None]:
+        for i, v in zip(many, train.agg(*[F.percentile_approx(features[i], shares) for i in many]).first()):
+            found[i] = v
     values = [np.unique(np.array(v, float)) for v in found]
     return rows, mean, [(v[:-1] + v[1:]) / 2 for v in values]
 
 
-def _split_large(blocks: DataFrame, large: list[tuple[int, int]], sizes: Sequence[int]) -> list:
+def _split_large(parts: DataFrame, large: list[tuple[int, int]], sizes: Sequence[int]) -> list:
     """The best split of each (tree, node) in ``large``, from sums that every task makes of its rows."""
-    starts = np.cumsum([0, *sizes])
+    starts, places = np.cumsum([0, *sizes]), {key: k for k, key in enumerate(large)}
 
     def add(batches):
-        found = np.zeros((len(large), 2, starts[-1]))
+        # Of each node: weights, labels and number of rows by feature and bin.
+        found = {}
         for x in batches:
-            for block in x.itertuples():
-                bins, y, drawn, node = _matrices(block, len(sizes))
-                for k, (t, n) in enumerate(large):
-                    i = np.flatnonzero((node[:, t] == n) & (drawn[:, t] > 0))
-                    at, w = (bins[i] + starts[:-1]).ravel(), drawn[i, t].astype(float)
-                    for into, v in zip(found[k], (w, w * y[i])):
-                        into += np.bincount(at, np.repeat(v, len(sizes)), starts[-1])
-        yield pd.DataFrame({"k": range(len(large)), "sums": [v.tobytes() for v in found]})
+            for part in x.itertuples():
+                if (k := places.get((part.tree, part.node))) is not None:
+                    bins, w, t = _arrays(part, len(sizes))
+                    at, into = (bins + starts[:-1]).ravel(), found.setdefault(k, np.zeros((3, starts[-1])))
+                    for one, v in zip(into, (w, t, np.ones(len(w)))):
+                        one += np.bincount(at, np.repeat(v, len(sizes)), starts[-1])
+        yield pd.DataFrame({"k": list(found), "sums": [v.tobytes() for v in found.values()]})
 
     def choose(key, x):
-        w, t = sum(np.frombuffer(v) for v in x["sums"]).reshape(2, -1)
-        w, t = ([v[None, a:b] for a, b in zip(starts, starts[1:])] for v in (w, t))
+        w, t, n = ([v[None, a:b] for a, b in zip(starts, starts[1:])]
+                   for v in sum(np.frombuffer(v) for v in x["sums"]).reshape(3, -1))
         (f,), (at,), (gain,) = best_splits(w, t)
-        left = w[f][0, :at + 1].sum() if f >= 0 else 0.0
-        return pd.DataFrame([(*key, f, at, t[0].sum() / w[0].sum(), gain, left, w[0].sum() - left)])
+        left = n[f][0, :at + 1].sum() if f >= 0 else 0.0
+        return pd.DataFrame([(*key, f, at, t[0].sum() / w[0].sum(), gain, left, n[0].sum() - left)])
 
-    return (blocks.mapInPandas(add, "k int, sums binary").groupBy("k")
+    return (parts.mapInPandas(add, "k int, sums binary").groupBy("k")
             .applyInPandas(choose, "k int, feature int, bin int, value double, gain double, left double, right double")
             .orderBy("k").collect())
 
 
-def _move(blocks: DataFrame, splits: list[tuple[int, int, int, int]], features: int) -> DataFrame:
-    """Send the rows of each split (tree, node, feature, bin) to its children, those of a leaf to node 0."""
+def _move(parts: DataFrame, splits: dict[tuple[int, int], tuple[int, int]], features: int) -> DataFrame:
+    """Send the rows of each split (tree, node) to its children by feature and bin; those of a leaf are done."""
     def move(batches):
         for x in batches:
             moved = []
-            for block in x.itertuples():
-                bins, _, _, node = _matrices(block, features)
-                after = node.copy()
-                for t, n, f, at in splits:
-                    i = np.flatnonzero(node[:, t] == n)
-                    after[i, t] = 2 * n + (bins[i, f] > at) if f >= 0 else 0
-                moved.append(after.tobytes())
-            yield x.assign(node=moved)
+            for part in x.itertuples(index=False):
+                feature, at = splits.get((part.tree, part.node), (None, None))
+                if feature is None:
+                    moved.append(tuple(part))
+                elif feature >= 0:
+                    bins, w, t = _arrays(part, features)
+                    right = bins[:, feature] > at
+                    moved += [(part.tree, 2 * part.node + side, bins[i].tobytes(), w[i].tobytes(), t[i].tobytes())
+                              for side, i in enumerate((~right, right)) if i.any()]
+            yield pd.DataFrame(moved, columns=x.columns)
 
-    return blocks.mapInPandas(move, BLOCK)
+    return parts.mapInPandas(move, PART)
 
 
 def _joined(top: dict[int, tuple], below: dict[int, tuple]) -> tuple[np.ndarray, ...]:
@@ -252,52 +261,46 @@ def fit(train: DataFrame, features: Sequence[str], label: str, trees: int, seed:
     def draw(batches):
         rng = np.random.default_rng([seed, TaskContext.get().partitionId()])
         for x in batches:
-            bins = np.column_stack([np.searchsorted(c, x[f]) for c, f in zip(cuts, features)])
-            drawn = rng.poisson(1.0, (len(x), trees)).astype(np.uint8)
-            yield pd.DataFrame([(bins.astype(np.int16).tobytes(), x["label"].to_numpy(float).tobytes(),
-                                 drawn.tobytes(), np.ones(drawn.shape, np.int32).tobytes())],
-                               columns=["bins", "label", "drawn", "node"])
-
-    def parts(batches):
-        for x in batches:
-            for block in x.itertuples():
-                bins, y, drawn, node = _matrices(block, len(sizes))
-                found = []
-                for t in range(trees):
-                    at = np.where(drawn[:, t] > 0, node[:, t], 0)
-                    for n in np.unique(at[at > 0]):
-                        i = np.flatnonzero(at == n)
-                        found.append((t, n, bins[i].tobytes(), y[i].tobytes(), drawn[i, t].tobytes()))
-                yield pd.DataFrame(found, columns=["tree", "node", "bins", "label", "drawn"])
+            bins = np.column_stack([np.searchsorted(c, x[f]) for c, f in zip(cuts, features)]).astype(np.int16)
+            drawn = rng.poisson(1.0, (len(x), trees))
+            # The rows are sorted, so those that no split can part stand together.
+            first = np.flatnonzero(np.r_[len(x) > 0, (bins[1:] != bins[:-1]).any(1)])
+            weight = np.add.reduceat(drawn, first).astype(np.int32)
+            total = np.add.reduceat(drawn * x["label"].to_numpy(float)[:, None], first)
+            found = []
+            for t in range(trees):
+                if len(i := np.flatnonzero(weight[:, t])):
+                    found.append((t, 1, bins[first[i]].tobytes(), weight[i, t].tobytes(), total[i, t].tobytes()))
+            yield pd.DataFrame(found, columns=["tree", "node", "bins", "weight", "total"])
 
     def finish(key, x):
-        bins, y, w = (np.frombuffer(b"".join(x[c]), kind) for c, kind in
-                      (("bins", np.int16), ("label", float), ("drawn", np.uint8)))
-        *tree, gain = grow(bins.reshape(len(y), -1), y, w.astype(float), sizes,
+        bins, w, t = (np.frombuffer(b"".join(x[c]), kind) for c, kind in
+                      (("bins", np.int16), ("weight", np.int32), ("total", float)))
+        *tree, gain = grow(bins.reshape(len(w), -1), t, w.astype(float), sizes,
                            max_depth + 1 - int(key[1]).bit_length())
         return pd.DataFrame([(*key, *(a.astype(k).tobytes() for a, k in zip(tree, KINDS)), gain)])
 
-    blocks = (train.select(*features, F.col(label).cast("double").alias("label"))
-              .repartition(rows // FIT_ROWS + 1, *features).sortWithinPartitions(*features, "label")
-              .mapInPandas(draw, BLOCK))
+    parts = (train.select(*features, F.col(label).cast("double").alias("label"))
+             .repartition(rows // FIT_ROWS + 1, *features).sortWithinPartitions(*features, "label")
+             .mapInPandas(draw, PART))
     # Nodes are numbered from 1 at the root; the children of n are 2n and 2n + 1.
     top, below, gains = [{} for _ in range(trees)], [{} for _ in range(trees)], np.zeros((trees, len(sizes)))
-    large = [(t, 1) for t in range(trees)] if rows > node_rows else []
-    if large:
-        blocks = materialize(blocks, "forest-rows")
+    large = []
+    if rows > node_rows and train.select(*features).distinct().count() > node_rows:
+        parts, large = materialize(parts, "forest-rows", **SMALL_GROUPS), [(t, 1) for t in range(trees)]
     while large:
-        splits, children = [], []
-        for (t, n), s in zip(large, _split_large(blocks, large, sizes)):
+        splits, children = {}, []
+        for s in _split_large(parts, large, sizes):
+            t, n = large[s.k]
             feature = s.feature if n.bit_length() <= max_depth else -1
             top[t][n] = feature, s.bin, s.value
-            splits.append((t, n, feature, s.bin))
+            splits[t, n] = feature, s.bin
             if feature >= 0:
                 gains[t, feature] += s.gain
                 children += [(t, 2 * n + k) for k, w in enumerate((s.left, s.right)) if w > node_rows]
-        blocks, large = materialize(_move(blocks, splits, len(sizes)), "forest-rows"), children
+        parts, large = materialize(_move(parts, splits, len(sizes)), "forest-rows", **SMALL_GROUPS), children
 
-    grown = (blocks.mapInPandas(parts, "tree int, node int, bins binary, label binary, drawn binary")
-             .repartition(trees, "tree", "node").groupBy("tree", "node").applyInPandas(finish, TREE))
+    grown = parts.repartition(trees, "tree", "node").groupBy("tree", "node").applyInPandas(finish, TREE)
     for r in grown.collect():
         below[r.tree][r.node] = tuple(np.frombuffer(v, k) for v, k in zip(r[2:6], KINDS))
         gains[r.tree] += r.gain

@@ -14,6 +14,21 @@ def test_large_nodes_are_split_as_small_ones(spark):
     assert split.transform(both).where("abs(prediction - p) > 1e-9").count() == 0
 
 
+def test_equal_features_count_as_one_row_with_their_sums(spark, monkeypatch):
+    # Made-up rows: 140 different features, each 30 times with different labels.
+    rows = spark.range(4200).select((F.col("id") % 7).alias("a"), (F.col("id") % 20).alias("b"),
+                                    (F.col("id") % 11 + F.col("id") % 7).alias("y"))
+    written = []
+    monkeypatch.setattr(forest, "materialize", lambda df, *a, **k: written.append(df) or df.localCheckpoint())
+    whole = forest.fit(rows, ["a", "b"], "y", 3, 1, 8, 128, node_rows=140)
+    assert not written  # the different rows fit one task, however many copies there are
+    split = forest.fit(rows, ["a", "b"], "y", 3, 1, 8, 128, node_rows=30)
+    assert len(written) > 2 and whole.totalNumNodes == split.totalNumNodes > 3
+    assert np.allclose(whole.featureImportances, split.featureImportances)
+    both = whole.transform(rows).withColumnRenamed("prediction", "p")
+    assert split.transform(both).where("abs(prediction - p) > 1e-9").count() == 0
+
+
 def test_rows_that_no_split_can_part_end_in_one_leaf(spark):
     rows = spark.range(300).select(F.lit(1).alias("a"), (F.col("id") % 2).alias("y"))
     for node_rows in (1000, 50):
